@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from paddock.functions.scalars import joined_name, race_timestamp
 from paddock.operators.latest import (accept_deliveries, all_not_null, keep_lowest,
                                       latest_listing, latest_per_key)
+from paddock.operators.versions import delivery_calendar, versions
 from paddock.sources.feeds import (DEFAULT_ENVIRONMENT, DEFAULT_SOURCE, FEEDS, FeedSpec,
                                    read_landed)
 
@@ -67,11 +68,12 @@ def validated_fact_rows(raw: DataFrame, spec: FeedSpec,
     return accept_deliveries(kept, spec.key)
 
 
-def shape_fact(rows: DataFrame, spec: FeedSpec, load_time: Column, source: str) -> DataFrame:
+def shape_fact(rows: DataFrame, spec: FeedSpec, load_time: Column, source: str,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [F.col(c).alias(_renamed(spec, c)) for c in spec.schema.fieldNames()
             if c not in spec.dropped]
     return rows.select(*cols, load_time.alias("ingestion_date"),
-                       F.lit(source).alias("data_source"), F.col("file_date"))
+                       F.lit(source).alias("data_source"), F.col("file_date"), *keep)
 
 
 def fact_state(raw: DataFrame, spec: FeedSpec, as_of: str | None = None,
@@ -107,7 +109,7 @@ def latest_dimension_rows(raw: DataFrame, spec: FeedSpec, as_of: str | None = No
 
 
 def shape_dimension(rows: DataFrame, spec: FeedSpec, load_time: Column, source: str,
-                    environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
+                    environment: str = DEFAULT_ENVIRONMENT, keep: tuple[str, ...] = ()) -> DataFrame:
     lineage = [load_time.alias("ingestion_date"), F.lit(source).alias("data_source"),
                F.col("file_date")]
     if spec.name == "circuits":
@@ -115,21 +117,22 @@ def shape_dimension(rows: DataFrame, spec: FeedSpec, load_time: Column, source:
             F.col("circuitId").alias("circuit_id"), F.col("circuitRef").alias("circuit_ref"),
             "name", "location", "country", F.col("lat").alias("latitude"),
             F.col("lng").alias("longitude"), F.col("alt").alias("altitude"),
-            *lineage, F.lit(environment).alias("environment"))
+            *lineage, F.lit(environment).alias("environment"), *keep)
     if spec.name == "races":
         return rows.select(
             F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
             F.col("circuitId").alias("circuit_id"), "name", load_time.alias("ingestion_date"),
-            race_timestamp("date", "time").alias("race_timestamp"))
+            race_timestamp("date", "time").alias("race_timestamp"), *keep)
     if spec.name == "constructors":
         return rows.select(
             F.col("constructorId").alias("constructor_id"),
-            F.col("constructorRef").alias("constructor_ref"), "name", "nationality", *lineage)
+            F.col("constructorRef").alias("constructor_ref"), "name", "nationality", *lineage,
+            *keep)
     if spec.name == "drivers":
         return rows.select(
             F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"),
             "number", "code", joined_name("name.forename", "name.surname").alias("name"),
-            "dob", "nationality", *lineage)
+            "dob", "nationality", *lineage, *keep)
     raise ValueError(f"{spec.name} is not a dimension feed")
 
 
@@ -142,6 +145,37 @@ def dimension_state(raw: DataFrame, spec: FeedSpec, as_of: str | None = None,
     return shape_dimension(rows, spec, lt, source, environment)
 
 
+# ---------------------------------------------------------------------------
+# Versions over the delivery calendar
+# ---------------------------------------------------------------------------
+
+def dimension_versions(raw: DataFrame, spec: FeedSpec, calendar: DataFrame,
+                       as_of: str | None, load_time: Column, source: str = DEFAULT_SOURCE,
+                       environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
+    """Processed dimension rows with the runs they are valid in.
+
+    Each listing of an id replaces the id's earlier rows, so a listed row is
+    valid from its delivery until the id's next listing.
+    """
+    rows = up_to(raw, as_of)
+    if spec.null_key_filter:
+        rows = rows.where(all_not_null(spec.null_key_filter))
+    listed = versions(rows.distinct(), spec.key, calendar)
+    keep = ("valid_from", "valid_to") if spec.name != "races" else (
+        "file_date", "valid_from", "valid_to")
+    if spec.name == "races":
+        return shape_dimension(listed, spec, load_time, source, environment, keep)
+    return shape_dimension(listed, spec, load_time, source, environment, keep)
+
+
+def fact_versions(raw: DataFrame, spec: FeedSpec, calendar: DataFrame, as_of: str | None,
+                  load_time: Column, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Processed fact rows of every accepted delivery with the runs they are valid in."""
+    accepted, _ = validated_fact_rows(raw, spec, as_of)
+    listed = versions(accepted, spec.key, calendar)
+    return shape_fact(listed, spec, load_time, source, ("valid_from", "valid_to"))
+
+
 # ---------------------------------------------------------------------------
 # The layer
 # ---------------------------------------------------------------------------
@@ -199,6 +233,20 @@ class ProcessedLayer:
             return fact_state(raw, spec, self.as_of, lt, self.source)
         return dimension_state(raw, spec, self.as_of, lt, self.source, self.environment)
 
+    def calendar(self, feeds: tuple[str, ...]) -> DataFrame:
+        """Delivery numbers over the deliveries of ``feeds`` up to ``as_of``."""
+        dates = up_to(self.feeds.delivery_dates(feeds), self.as_of)
+        return delivery_calendar(dates)
+
+    def versions(self, feed: str, calendar: DataFrame) -> DataFrame:
+        spec = FEEDS[feed]
+        raw = self.feeds.raw(feed)
+        lt = self._load_time()
+        if spec.kind == "fact":
+            return fact_versions(raw, spec, calendar, self.as_of, lt, self.source)
+        return dimension_versions(raw, spec, calendar, self.as_of, lt, self.source,
+                                  self.environment)
+
     def results_replaced(self) -> DataFrame:
         return replaced_results_state(self.feeds.raw("results"), self.as_of,
                                       self._load_time(), self.source)
