@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import position_points
 from paddock.operators.ranking import rank_in_group
-from paddock.plans.processed import ProcessedLayer, load_time_value, processed_layer
+from paddock.plans.processed import (CIRCUITS_STATE_SQL, CONSTRUCTORS_STATE_SQL,
+                                     DRIVERS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
+                                     ProcessedLayer, load_time_value, processed_layer)
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -134,3 +136,51 @@ def calculated_race_results(spark, folder: str) -> DataFrame:
 
 __all__ = ["race_results", "standings", "driver_standings", "driver_standings_by_team",
            "constructor_standings", "calculated_results", "load_time_value"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feeds registered under their names)
+# ---------------------------------------------------------------------------
+
+# Presentation race results over the current processed tables (without created_date).
+RACE_RESULTS_SQL = f"""
+WITH res AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}), ci AS ({CIRCUITS_STATE_SQL}),
+     dr AS ({DRIVERS_STATE_SQL}), co AS ({CONSTRUCTORS_STATE_SQL})
+SELECT res.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
+       ci.location AS circuit_location, dr.name AS driver_name, dr.number AS driver_number,
+       dr.nationality AS driver_nationality, co.name AS team, res.grid, res.fastest_lap,
+       res.time AS race_time, res.points, res.position, res.file_date
+FROM res JOIN ra ON res.race_id = ra.race_id JOIN ci ON ra.circuit_id = ci.circuit_id
+     JOIN dr ON res.driver_id = dr.driver_id JOIN co ON res.constructor_id = co.constructor_id
+"""
+
+
+def _standings_sql(group: str) -> str:
+    return f"""
+WITH rr AS ({RACE_RESULTS_SQL})
+SELECT race_year, {group}, sum(points)::DOUBLE AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       (rank() OVER (PARTITION BY race_year
+                     ORDER BY sum(points) DESC, count(*) FILTER (WHERE position = 1) DESC))::INTEGER
+           AS rank
+FROM rr GROUP BY race_year, {group}
+"""
+
+
+# Season standings per driver and nationality.
+DRIVER_STANDINGS_SQL = _standings_sql("driver_name, driver_nationality")
+# Season standings per driver, nationality and team.
+DRIVER_STANDINGS_BY_TEAM_SQL = _standings_sql("driver_name, driver_nationality, team")
+# Season standings per team name.
+CONSTRUCTOR_STANDINGS_SQL = _standings_sql("team")
+
+# Era-neutral scores, full rebuild.
+CALCULATED_RESULTS_SQL = f"""
+WITH res AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}),
+     dr AS ({DRIVERS_STATE_SQL}), co AS ({CONSTRUCTORS_STATE_SQL})
+SELECT ra.race_year, co.name AS team_name, dr.name AS driver_name, res.position, res.points,
+       (11 - res.position)::INTEGER AS calculated_points
+FROM res JOIN dr ON res.driver_id = dr.driver_id JOIN co ON res.constructor_id = co.constructor_id
+     JOIN ra ON res.race_id = ra.race_id
+WHERE res.position <= 10
+"""

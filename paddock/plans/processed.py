@@ -281,3 +281,93 @@ def processed_layer(spark: SparkSession, folder: str, as_of: str | None = None,
                     source: str = DEFAULT_SOURCE) -> ProcessedLayer:
     """The processed layer over raw feeds landed as Parquet in ``folder``."""
     return ProcessedLayer(FeedTables(spark, folder), as_of, load_time, source)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feeds registered under their names)
+# ---------------------------------------------------------------------------
+
+# Processed results after every delivery, merge mode.
+RESULTS_STATE_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM results
+    WHERE resultId IS NOT NULL AND raceId IS NOT NULL AND driverId IS NOT NULL),
+lowest AS (
+    SELECT * FROM kept
+    QUALIFY resultId = min(resultId) OVER (PARTITION BY file_date, raceId, driverId)),
+rejected AS (
+    SELECT DISTINCT file_date FROM (
+        SELECT file_date FROM lowest GROUP BY file_date, resultId, raceId
+        HAVING count(*) > 1)),
+accepted AS (
+    SELECT * FROM lowest WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+latest AS (
+    SELECT * FROM accepted
+    QUALIFY file_date = max(file_date) OVER (PARTITION BY resultId, raceId))
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, grid, position,
+       positionText AS position_text, positionOrder AS position_order, points, laps, time,
+       milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, file_date
+FROM latest
+"""
+
+# Processed lap times after every delivery.
+LAP_TIMES_STATE_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM lap_times
+    WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
+rejected AS (
+    SELECT DISTINCT file_date FROM (
+        SELECT file_date FROM kept GROUP BY file_date, raceId, driverId, lap
+        HAVING count(*) > 1)),
+accepted AS (
+    SELECT * FROM kept WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+latest AS (
+    SELECT * FROM accepted
+    QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId, driverId, lap))
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date
+FROM latest
+"""
+
+# Processed drivers after every delivery.
+DRIVERS_STATE_SQL = """
+WITH listed AS (SELECT DISTINCT * FROM drivers WHERE driverId IS NOT NULL),
+latest AS (
+    SELECT * FROM listed QUALIFY file_date = max(file_date) OVER (PARTITION BY driverId))
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, code,
+       name.forename || ' ' || name.surname AS name, dob, nationality, file_date
+FROM latest
+"""
+
+# Processed races after every delivery.
+RACES_STATE_SQL = """
+WITH listed AS (SELECT DISTINCT * FROM races WHERE raceId IS NOT NULL),
+latest AS (
+    SELECT * FROM listed QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId))
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       CASE WHEN regexp_full_match(time, '\\d{2}:\\d{2}:\\d{2}')
+            THEN try_strptime(strftime(date, '%Y-%m-%d') || ' ' || time, '%Y-%m-%d %H:%M:%S')
+       END AS race_timestamp
+FROM latest
+"""
+
+# Processed circuits after every delivery.
+CIRCUITS_STATE_SQL = """
+WITH listed AS (SELECT DISTINCT * FROM circuits WHERE circuitId IS NOT NULL),
+latest AS (
+    SELECT * FROM listed QUALIFY file_date = max(file_date) OVER (PARTITION BY circuitId))
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+       lat AS latitude, lng AS longitude, alt AS altitude, file_date
+FROM latest
+"""
+
+# Processed constructors after every delivery.
+CONSTRUCTORS_STATE_SQL = """
+WITH listed AS (SELECT DISTINCT * FROM constructors WHERE constructorId IS NOT NULL),
+latest AS (
+    SELECT * FROM listed QUALIFY file_date = max(file_date) OVER (PARTITION BY constructorId))
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality,
+       file_date
+FROM latest
+"""
