@@ -25,7 +25,7 @@ from paddock.operators.latest import (accept_deliveries, all_not_null, keep_lowe
                                       latest_listing, latest_per_key)
 from paddock.operators.versions import delivery_calendar, versions
 from paddock.sources.feeds import (DEFAULT_ENVIRONMENT, DEFAULT_SOURCE, FEEDS, FeedSpec,
-                                   read_landed)
+                                   read_delivered, read_landed)
 
 
 def up_to(raw: DataFrame, as_of: str | None) -> DataFrame:
@@ -145,6 +145,16 @@ def dimension_state(raw: DataFrame, spec: FeedSpec, as_of: str | None = None,
     return shape_dimension(rows, spec, lt, source, environment)
 
 
+def processed_columns(spark: SparkSession, feed: str) -> list[str]:
+    """Column order of a processed table (planned on an empty frame, no job runs)."""
+    spec = FEEDS[feed]
+    empty = spark.createDataFrame([], spec.with_file_date())
+    lt = F.current_timestamp()
+    shaped = (shape_fact(empty, spec, lt, "") if spec.kind == "fact"
+              else shape_dimension(empty, spec, lt, ""))
+    return shaped.columns
+
+
 # ---------------------------------------------------------------------------
 # Versions over the delivery calendar
 # ---------------------------------------------------------------------------
@@ -182,16 +192,22 @@ def fact_versions(raw: DataFrame, spec: FeedSpec, calendar: DataFrame, as_of: st
 
 @dataclass
 class FeedTables:
-    """Raw feeds landed as Parquet tables ``<folder>/<feed>.parquet``."""
+    """Raw feeds: landed Parquet tables ``<folder>/<feed>.parquet``, or, with
+    ``delivered=True``, delivery folders ``<folder>/<feed>/file_date=<d>/`` in
+    each feed's own file format."""
 
     spark: SparkSession
     folder: str
+    delivered: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, feed: str) -> DataFrame:
         if feed not in self._cache:
-            self._cache[feed] = read_landed(self.spark, f"{self.folder}/{feed}.parquet",
-                                            FEEDS[feed])
+            if self.delivered:
+                df = read_delivered(self.spark, f"{self.folder}/{feed}", FEEDS[feed])
+            else:
+                df = read_landed(self.spark, f"{self.folder}/{feed}.parquet", FEEDS[feed])
+            self._cache[feed] = df
         return self._cache[feed]
 
     def last_delivery(self, feeds: tuple[str, ...] = tuple(FEEDS)) -> str:

@@ -242,7 +242,9 @@ def write_delivered(df: DataFrame, feed_dir: str, spec: FeedSpec, mode: str = "e
     cols = spec.schema.fieldNames()
     writer_df = df.select(*cols, "file_date")
     if spec.file_format in ("csv_header", "csv_folder"):
+        # Text is written exactly as delivered: no trimming of surrounding spaces.
         (writer_df.write.mode(mode).partitionBy("file_date")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(feed_dir, header=spec.file_format == "csv_header"))
     elif spec.file_format == "json_lines":
         writer_df.write.mode(mode).partitionBy("file_date").json(feed_dir)
