@@ -125,3 +125,16 @@ def global_temp_view(df: DataFrame, name: str) -> None:
 def permanent_view(spark: SparkSession, name: str, query: str) -> None:
     """A view stored in the catalog; its query may only read catalog tables."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def clear_partitions(spark: SparkSession, path: str, partition_col: str, values: Sequence,
+                     data_schema) -> None:
+    """Empty the given partitions of a table, so they no longer read back.
+
+    Dynamic partition overwrite leaves a partition alone when the new data
+    has no rows for it; a change that removes a partition's last row
+    therefore overwrites that partition's folder with no rows.
+    """
+    empty = spark.createDataFrame([], data_schema)
+    for v in values:
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
