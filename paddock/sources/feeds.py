@@ -188,7 +188,8 @@ FACTS = ("results", "pit_stops", "lap_times", "qualifying")
 
 def read_landed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """Read a landed Parquet copy of a feed (all deliveries, with file_date)."""
-    return spark.read.schema(spec.with_file_date()).parquet(path)
+    schema = spec.with_file_date()
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
