@@ -27,16 +27,9 @@ class DuplicateSourceKey(ValueError):
     """Several source rows share one merge key."""
 
 
-def _key_cond(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (target[k] == source[k])
-    return cond
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched rows, insert new ones, keep the rest."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -53,7 +46,7 @@ def append_rows(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def replace_groups(target: DataFrame, source: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace every target row of each group present in the source."""
-    kept = target.join(source.select(*by).distinct(), list(by), "left_anti")
+    kept = target.join(source.select(*by).distinct(), list(by), "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
