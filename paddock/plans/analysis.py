@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import lap_time_ms, minute_time_ms
-from paddock.plans.processed import ProcessedLayer, processed_layer
+from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL, RACES_STATE_SQL,
+                                     RESULTS_STATE_SQL, ProcessedLayer, processed_layer)
 
 
 def _races(layer: ProcessedLayer) -> DataFrame:
@@ -293,3 +294,68 @@ def driver_career_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 def team_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
     layer = processed_layer(spark, folder)
     return team_reliability(layer.results(), layer.races())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feeds registered under their names)
+# ---------------------------------------------------------------------------
+
+# Per race and car lap summary.
+LAP_TIME_SUMMARY_SQL = f"""
+WITH l AS ({LAP_TIMES_STATE_SQL})
+SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS fastest_ms,
+       avg(milliseconds) AS mean_ms, sum(milliseconds)::BIGINT AS total_ms,
+       min(lap) FILTER (WHERE milliseconds = (SELECT min(l2.milliseconds) FROM l l2
+                        WHERE l2.race_id = l.race_id AND l2.driver_id = l.driver_id))
+           AS fastest_lap
+FROM l GROUP BY race_id, driver_id
+"""
+
+# Places gained and lost between consecutive laps.
+POSITION_CHANGES_SQL = f"""
+WITH l AS ({LAP_TIMES_STATE_SQL}),
+d AS (
+    SELECT cur.race_id, cur.driver_id, prev.position - cur.position AS d
+    FROM l cur JOIN l prev ON prev.race_id = cur.race_id AND prev.driver_id = cur.driver_id
+         AND prev.lap = cur.lap - 1
+    WHERE prev.position IS NOT NULL AND cur.position IS NOT NULL)
+SELECT k.race_id, k.driver_id,
+       coalesce(sum(d.d) FILTER (WHERE d.d > 0), 0)::BIGINT AS places_gained,
+       coalesce(sum(-d.d) FILTER (WHERE d.d < 0), 0)::BIGINT AS places_lost,
+       count(d.d) AS lap_pairs
+FROM (SELECT DISTINCT race_id, driver_id FROM l) k
+LEFT JOIN d ON d.race_id = k.race_id AND d.driver_id = k.driver_id
+GROUP BY k.race_id, k.driver_id
+"""
+
+# Average and best grid-to-finish gain per season and driver.
+GRID_TO_FINISH_GAIN_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL})
+SELECT ra.race_year, r.driver_id, count(*) AS races, avg(r.grid - r.position) AS avg_gain,
+       max(r.grid - r.position) AS best_gain
+FROM r JOIN ra ON r.race_id = ra.race_id
+WHERE r.position IS NOT NULL AND r.grid > 0
+GROUP BY ra.race_year, r.driver_id
+"""
+
+# Entries, retirements and retirement rate per season and team.
+TEAM_RELIABILITY_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL})
+SELECT ra.race_year, r.constructor_id, count(*) AS entries,
+       count(*) FILTER (WHERE r.position_text = 'R') AS retirements,
+       (count(*) FILTER (WHERE r.position_text = 'R'))::DOUBLE / count(*) AS retirement_rate
+FROM r JOIN ra ON r.race_id = ra.race_id
+GROUP BY ra.race_year, r.constructor_id
+"""
+
+# Career totals per driver.
+DRIVER_CAREER_SUMMARY_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}),
+dr AS (SELECT driver_id, max(name) AS name FROM ({DRIVERS_STATE_SQL}) GROUP BY driver_id)
+SELECT r.driver_id, dr.name, min(ra.race_year) AS first_season, max(ra.race_year) AS last_season,
+       count(DISTINCT r.race_id) AS starts, count(*) FILTER (WHERE r.position = 1) AS wins,
+       count(*) FILTER (WHERE r.position <= 3) AS podiums, sum(r.points)::DOUBLE AS points,
+       count(*) FILTER (WHERE r.position IS NULL) AS unclassified
+FROM r JOIN ra ON r.race_id = ra.race_id LEFT JOIN dr ON r.driver_id = dr.driver_id
+GROUP BY r.driver_id, dr.name
+"""

@@ -12,7 +12,7 @@ from paddock.functions.scalars import name_token
 from paddock.operators.latest import latest_listing
 from paddock.operators.ranking import rank_in_group
 from paddock.plans import presentation as pres
-from paddock.plans.processed import processed_layer
+from paddock.plans.processed import CIRCUITS_STATE_SQL, RACES_STATE_SQL, processed_layer
 
 DEFAULT_SEASONS = (2019, 2020)
 JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "full": "full"}
@@ -277,3 +277,50 @@ def oldest_drivers_by_nationality_report(spark: SparkSession, folder: str) -> Da
 def driver_season_summary_report(spark: SparkSession, folder: str,
                                  seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
     return driver_season_summary(_race_results(spark, folder), seasons)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feeds registered under their names)
+# ---------------------------------------------------------------------------
+
+# Race results of seasons 2019 and 2020.
+RESULTS_IN_SEASONS_SQL = f"""
+WITH rr AS ({pres.RACE_RESULTS_SQL})
+SELECT race_id, race_year, driver_name, team, points, position FROM rr
+WHERE race_year IN (2019, 2020)
+"""
+
+# Distinct seasons of race results.
+DISTINCT_SEASONS_SQL = f"""
+WITH rr AS ({pres.RACE_RESULTS_SQL}) SELECT DISTINCT race_year FROM rr
+"""
+
+# Circuits hosting a race of 2020.
+CIRCUITS_USED_SQL = f"""
+WITH ra AS ({RACES_STATE_SQL}), ci AS ({CIRCUITS_STATE_SQL})
+SELECT circuit_id, name, location, country FROM ci
+WHERE circuit_id IN (SELECT circuit_id FROM ra WHERE race_year = 2020)
+"""
+
+# Circuits hosting no race of 2020.
+CIRCUITS_UNUSED_SQL = f"""
+WITH ra AS ({RACES_STATE_SQL}), ci AS ({CIRCUITS_STATE_SQL})
+SELECT circuit_id, name, location, country FROM ci
+WHERE NOT EXISTS (SELECT 1 FROM ra WHERE ra.race_year = 2020 AND ra.circuit_id = ci.circuit_id)
+"""
+
+# Races of 2019-2021 up to round 5, or of 2026.
+RACES_IN_WINDOW_SQL = f"""
+WITH ra AS ({RACES_STATE_SQL})
+SELECT race_id, race_year, round, circuit_id, name, race_timestamp FROM ra
+WHERE (race_year BETWEEN 2019 AND 2021 AND round <= 5) OR race_year = 2026
+"""
+
+# Points, distinct race names and points rank per driver in 2019 and 2020.
+DRIVER_SEASON_SUMMARY_SQL = f"""
+WITH rr AS ({pres.RACE_RESULTS_SQL})
+SELECT race_year, driver_name, sum(points)::DOUBLE AS total_points,
+       count(DISTINCT race_name) AS number_of_races,
+       (rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC))::INTEGER AS driver_rank
+FROM rr WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name
+"""

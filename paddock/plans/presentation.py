@@ -142,14 +142,22 @@ __all__ = ["race_results", "standings", "driver_standings", "driver_standings_by
 # Reference SQL (DuckDB, over the raw feeds registered under their names)
 # ---------------------------------------------------------------------------
 
-# Presentation race results over the current processed tables (without created_date).
+# The latest delivery date over all eight feeds, as a scalar subquery.
+LAST_DELIVERY_SQL = """(SELECT max(file_date) FROM (
+    SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races
+    UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers
+    UNION ALL SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+    UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))"""
+
+# Presentation race results over the current processed tables.
 RACE_RESULTS_SQL = f"""
 WITH res AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}), ci AS ({CIRCUITS_STATE_SQL}),
      dr AS ({DRIVERS_STATE_SQL}), co AS ({CONSTRUCTORS_STATE_SQL})
 SELECT res.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
        ci.location AS circuit_location, dr.name AS driver_name, dr.number AS driver_number,
        dr.nationality AS driver_nationality, co.name AS team, res.grid, res.fastest_lap,
-       res.time AS race_time, res.points, res.position, res.file_date
+       res.time AS race_time, res.points, res.position, res.file_date,
+       ({LAST_DELIVERY_SQL} || ' 00:00:00')::TIMESTAMP AS created_date
 FROM res JOIN ra ON res.race_id = ra.race_id JOIN ci ON ra.circuit_id = ci.circuit_id
      JOIN dr ON res.driver_id = dr.driver_id JOIN co ON res.constructor_id = co.constructor_id
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.feeds import FACTS, FEEDS
-from paddock.plans.processed import FeedTables, processed_layer
+from paddock.plans.processed import RESULTS_STATE_SQL, FeedTables, processed_layer
 
 # The first delivery carries all history up to and including this date.
 FIRST_DELIVERY = "2021-03-21"
@@ -125,3 +125,52 @@ def orphan_results_report(spark: SparkSession, folder: str) -> DataFrame:
     layer = processed_layer(spark, folder)
     return orphan_results(layer.results(), layer.feeds)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feeds registered under their names)
+# ---------------------------------------------------------------------------
+
+# Rows and races per delivery still present in processed results.
+DELIVERY_LOAD_AUDIT_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL})
+SELECT file_date, count(*) AS result_rows, count(DISTINCT race_id) AS races FROM r
+GROUP BY file_date
+"""
+
+# Processed results naming an unknown race, driver or team.
+ORPHAN_RESULTS_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL})
+SELECT result_id, race_id, driver_id, constructor_id, file_date,
+       CASE WHEN race_id NOT IN (SELECT raceId FROM races WHERE raceId IS NOT NULL) THEN 'race'
+            WHEN driver_id NOT IN (SELECT driverId FROM drivers WHERE driverId IS NOT NULL)
+                THEN 'driver'
+            ELSE 'team' END AS missing
+FROM r
+WHERE race_id NOT IN (SELECT raceId FROM races WHERE raceId IS NOT NULL)
+   OR driver_id NOT IN (SELECT driverId FROM drivers WHERE driverId IS NOT NULL)
+   OR constructor_id NOT IN (SELECT constructorId FROM constructors
+                             WHERE constructorId IS NOT NULL)
+"""
+
+# Fact rows delivered after their race's own week.
+LATE_ARRIVALS_SQL = """
+WITH race_date AS (
+    SELECT raceId, arg_max(date, file_date || strftime(date, '%Y-%m-%d')) AS date
+    FROM races WHERE raceId IS NOT NULL GROUP BY raceId),
+due AS (
+    SELECT raceId,
+           CASE WHEN date <= DATE '2021-03-21' THEN DATE '2021-03-21'
+                ELSE date + ((7 - dayofweek(date)) % 7)::INTEGER END AS due
+    FROM race_date),
+facts AS (
+    SELECT 'results' AS feed, raceId, file_date FROM results
+    UNION ALL SELECT 'pit_stops', raceId, file_date FROM pit_stops
+    UNION ALL SELECT 'lap_times', raceId, file_date FROM lap_times
+    UNION ALL SELECT 'qualifying', raceId, file_date FROM qualifying)
+SELECT f.feed, f.raceId AS race_id, f.file_date, count(*) AS rows,
+       ((f.file_date::DATE - d.due) // 7)::INTEGER AS weeks_late
+FROM facts f JOIN due d ON f.raceId = d.raceId
+WHERE f.file_date::DATE > d.due
+GROUP BY f.feed, f.raceId, f.file_date, d.due
+"""
