@@ -91,7 +91,7 @@ def written_versions(writes: DataFrame, key: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
-                        quarantine: bool) -> DataFrame:
+                        quarantine: bool, touching: DataFrame | None = None) -> DataFrame:
     """Stored standings after every delivery's recomputation of its touched seasons.
 
     For each delivery t and season y it touched, the season is recomputed
@@ -99,8 +99,11 @@ def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
     stored row with the same key.  With ``quarantine`` computed rows sharing
     a key (namesakes of different nationality) are set aside.  Per key the
     stored row is the one of the last recomputation that produced it.
+    ``touching`` limits the recomputations to the deliveries of those writes
+    (a backlog), while the season rows still come from every write.
     """
-    touched = writes.select("race_year", F.col("run").alias("t")).distinct()
+    touched = (writes if touching is None else touching).select(
+        "race_year", F.col("run").alias("t")).distinct()
     vers = written_versions(writes, ["race_id", "driver_name"])
     # One row per touched (season, delivery): bounded by the calendar, so broadcast.
     state = vers.join(F.broadcast(touched), "race_year").where(valid_at(F.col("t")))

@@ -60,3 +60,27 @@ def test_refresh_calculated_race_results(spark, odd_dir, replay):
     want_rows = sorted((tuple(_norm(v[c]) for c in cols) + (v["updated"],)
                         for v in want.values()), key=repr)
     assert got_rows == want_rows
+
+
+def test_stored_refresh_in_backlogs_equals_one_plan(spark, odd_dir):
+    import tempfile
+
+    from paddock.plans import presentation_store as PS
+    from paddock.plans.processed import FeedTables
+
+    feeds = FeedTables(spark, odd_dir)
+    dates = sorted(r[0] for r in feeds.delivery_dates().collect())
+    load_time = f"{dates[-1]} 00:00:00"
+    store = PS.refresh_presentation(spark, feeds, tempfile.mkdtemp(prefix="paddock-pres-"),
+                                    dates, load_time, batch=20)
+    expected = {
+        "race_results": refresh.race_results_refresh(spark, odd_dir, load_time=load_time),
+        "driver_standings": refresh.refresh_driver_standings(spark, odd_dir),
+        "constructor_standings": refresh.refresh_constructor_standings(spark, odd_dir),
+        "calculated_race_results": refresh.refresh_calculated_race_results(
+            spark, odd_dir, load_time=load_time),
+    }
+    for table, want in expected.items():
+        got = store.read(table)
+        want = want.select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table
