@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import lap_time_ms, minute_time_ms
 from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL, RACES_STATE_SQL,
-                                     RESULTS_STATE_SQL, ProcessedLayer, processed_layer)
-
-
-def _races(layer: ProcessedLayer) -> DataFrame:
-    return layer.races().select("race_id", "race_year", "round", "circuit_id")
+                                     RESULTS_STATE_SQL, processed_layer)
 
 
 # ---------------------------------------------------------------------------

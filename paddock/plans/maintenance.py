@@ -16,8 +16,9 @@ from paddock.plans.processed import (FeedTables, dimension_state, fact_state, lo
                                      shape_fact, validated_fact_rows)
 from paddock.session import work_dir
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
-from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, clear_partitions, race_range,
-                                    read_table, rewrite_partitions, touched_values, write_table)
+from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, clear_partitions,
+                                    create_table_if_missing, race_range, read_table,
+                                    rewrite_partitions, touched_values, write_table)
 
 RESULT_BRIEF = ("result_id", "race_id", "driver_id", "position", "points", "file_date")
 
@@ -199,9 +200,11 @@ def driver_change_merge(spark: SparkSession, folder: str, take: int = 20) -> Dat
             (MERGE_DAYS[1], day_rows([(6, 15)], True)),
             (MERGE_DAYS[2], day_rows([(1, 5), (16, 20)], True))]
     path = work_dir(spark, "drivers-merge")
-    write_table(spark.createDataFrame([], MERGE_TARGET_SCHEMA), path, "errorifexists")
+    create_table_if_missing(spark, path, MERGE_TARGET_SCHEMA)
     for day, rows in days:
         target = read_table(spark, path)
+        if target is None:
+            target = spark.createDataFrame([], MERGE_TARGET_SCHEMA)
         nxt = merge_driver_changes(target, rows, day)
         path = work_dir(spark, "drivers-merge")
         write_table(nxt, path, "errorifexists")

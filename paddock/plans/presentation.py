@@ -17,7 +17,7 @@ from paddock.functions.scalars import position_points
 from paddock.operators.ranking import rank_in_group
 from paddock.plans.processed import (CIRCUITS_STATE_SQL, CONSTRUCTORS_STATE_SQL,
                                      DRIVERS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
-                                     ProcessedLayer, load_time_value, processed_layer)
+                                     ProcessedLayer, processed_layer)
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -49,7 +49,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 def race_results_from_layer(layer: ProcessedLayer) -> DataFrame:
     return race_results(layer.results(), layer.races(), layer.circuits(), layer.drivers(),
-                        layer.constructors(), layer._load_time())
+                        layer.constructors(), layer.load_time_column())
 
 
 def standings(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -134,10 +134,6 @@ def calculated_race_results(spark, folder: str) -> DataFrame:
                               layer.constructors())
 
 
-__all__ = ["race_results", "standings", "driver_standings", "driver_standings_by_team",
-           "constructor_standings", "calculated_results", "load_time_value"]
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw feeds registered under their names)
 # ---------------------------------------------------------------------------

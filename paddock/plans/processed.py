@@ -171,10 +171,9 @@ def dimension_versions(raw: DataFrame, spec: FeedSpec, calendar: DataFrame,
     if spec.null_key_filter:
         rows = rows.where(all_not_null(spec.null_key_filter))
     listed = versions(rows.distinct(), spec.key, calendar)
+    # Processed races drop file_date; the versions keep it for their joins.
     keep = ("valid_from", "valid_to") if spec.name != "races" else (
         "file_date", "valid_from", "valid_to")
-    if spec.name == "races":
-        return shape_dimension(listed, spec, load_time, source, environment, keep)
     return shape_dimension(listed, spec, load_time, source, environment, keep)
 
 
@@ -236,7 +235,8 @@ class ProcessedLayer:
     source: str = DEFAULT_SOURCE
     environment: str = DEFAULT_ENVIRONMENT
 
-    def _load_time(self) -> Column:
+    def load_time_column(self) -> Column:
+        """The load time stamped on this layer's rows."""
         if self.load_time is None and self.as_of is None:
             self.as_of = self.feeds.last_delivery()
         return load_time_value(self.load_time, self.as_of)
@@ -244,7 +244,7 @@ class ProcessedLayer:
     def table(self, feed: str) -> DataFrame:
         spec = FEEDS[feed]
         raw = self.feeds.raw(feed)
-        lt = self._load_time()
+        lt = self.load_time_column()
         if spec.kind == "fact":
             return fact_state(raw, spec, self.as_of, lt, self.source)
         return dimension_state(raw, spec, self.as_of, lt, self.source, self.environment)
@@ -257,7 +257,7 @@ class ProcessedLayer:
     def versions(self, feed: str, calendar: DataFrame) -> DataFrame:
         spec = FEEDS[feed]
         raw = self.feeds.raw(feed)
-        lt = self._load_time()
+        lt = self.load_time_column()
         if spec.kind == "fact":
             return fact_versions(raw, spec, calendar, self.as_of, lt, self.source)
         return dimension_versions(raw, spec, calendar, self.as_of, lt, self.source,
@@ -265,7 +265,7 @@ class ProcessedLayer:
 
     def results_replaced(self) -> DataFrame:
         return replaced_results_state(self.feeds.raw("results"), self.as_of,
-                                      self._load_time(), self.source)
+                                      self.load_time_column(), self.source)
 
     def circuits(self) -> DataFrame:
         return self.table("circuits")

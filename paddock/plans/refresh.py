@@ -67,7 +67,7 @@ def race_results_writes(layer: ProcessedLayer) -> DataFrame:
     rows = rows.where(F.col("driver_name").isNotNull())
     pair = Window.partitionBy("run", "race_id", "driver_name")
     rows = rows.withColumn("_n", F.count(F.lit(1)).over(pair)).where(F.col("_n") == 1).drop("_n")
-    created = layer._load_time()
+    created = layer.load_time_column()
     return rows.select(*[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
                        created.alias("created_date"), "run")
 
@@ -222,4 +222,4 @@ def refresh_calculated_race_results(spark: SparkSession, folder: str,
                                     as_of: str | None = None, load_time=None) -> DataFrame:
     layer = processed_layer(spark, folder, as_of=as_of, load_time=load_time)
     segments, _ = score_segments(layer)
-    return merged_scores(segments, layer._load_time())
+    return merged_scores(segments, layer.load_time_column())

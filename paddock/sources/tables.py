@@ -138,3 +138,20 @@ def clear_partitions(spark: SparkSession, path: str, partition_col: str, values:
     empty = spark.createDataFrame([], data_schema)
     for v in values:
         empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
+
+
+def create_table_if_missing(spark: SparkSession, path: str, schema: str,
+                            partition_by: Sequence[str] | str | None = None) -> DataFrame:
+    """An empty typed table at ``path`` unless one is stored there already."""
+    current = read_table(spark, path)
+    if current is not None:
+        return current
+    write_table(spark.createDataFrame([], schema), path, "overwrite", partition_by)
+    return spark.read.schema(schema).parquet(path)
+
+
+def create_table_as(spark: SparkSession, name: str, query: str, path: str | None = None) -> DataFrame:
+    """Materialise a query as a catalog table (CREATE TABLE ... AS SELECT)."""
+    location = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet{location} AS {query}")
+    return spark.table(name)
