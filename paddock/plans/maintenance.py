@@ -18,26 +18,37 @@ from paddock.session import work_dir
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
 from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, clear_partitions,
                                     create_table_if_missing, race_range, read_table,
-                                    rewrite_partitions, touched_values, write_table)
+                                    read_table_or_empty, rewrite_partitions, touched_values,
+                                    write_table)
 
 RESULT_BRIEF = ("result_id", "race_id", "driver_id", "position", "points", "file_date")
 
 
+_RESULTS_SCHEMAS: dict[str, object] = {}
+
+
 def store_results(spark: SparkSession, state: DataFrame) -> str:
     """Store processed results laid out by race range; returns the path."""
     path = work_dir(spark, "results")
-    write_table(state.withColumn(RACE_RANGE_COLUMN, race_range("race_id")), path,
-                "errorifexists", RACE_RANGE_COLUMN)
+    laid_out = state.withColumn(RACE_RANGE_COLUMN, race_range("race_id"))
+    write_table(laid_out, path, "errorifexists", RACE_RANGE_COLUMN)
+    # An empty state writes no data files; remember the schema to read it back.
+    _RESULTS_SCHEMAS[path] = laid_out.select(
+        *[c for c in laid_out.columns if c != RACE_RANGE_COLUMN], RACE_RANGE_COLUMN).schema
     return path
 
 
+def _target(spark: SparkSession, path: str) -> DataFrame:
+    return read_table_or_empty(spark, path, _RESULTS_SCHEMAS[path])
+
+
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).drop(RACE_RANGE_COLUMN)
+    return _target(spark, path).drop(RACE_RANGE_COLUMN)
 
 
 def update_in_place(spark: SparkSession, path: str, cond, assignments) -> None:
     """UPDATE … WHERE on a stored table: only partitions with a matching row are rewritten."""
-    target = read_table(spark, path)
+    target = _target(spark, path)
     touched = touched_values(target.where(cond), RACE_RANGE_COLUMN)
     if not touched:
         return
@@ -48,14 +59,14 @@ def update_in_place(spark: SparkSession, path: str, cond, assignments) -> None:
 
 def delete_in_place(spark: SparkSession, path: str, cond) -> None:
     """DELETE … WHERE on a stored table; partitions left empty are cleared."""
-    target = read_table(spark, path)
+    target = _target(spark, path)
     touched = touched_values(target.where(F.coalesce(cond, F.lit(False))), RACE_RANGE_COLUMN)
     if not touched:
         return
     current = target.where(F.col(RACE_RANGE_COLUMN).isin(touched))
     nxt = C.delete_where(current, cond)
     rewrite_partitions(spark, path, nxt, RACE_RANGE_COLUMN, "delete")
-    remaining = set(touched_values(read_table(spark, path)
+    remaining = set(touched_values(_target(spark, path)
                                    .where(F.col(RACE_RANGE_COLUMN).isin(touched)),
                                    RACE_RANGE_COLUMN))
     emptied = [v for v in touched if v not in remaining]
@@ -65,7 +76,7 @@ def delete_in_place(spark: SparkSession, path: str, cond) -> None:
 
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys, how: str) -> None:
     """Keyed merge of ``source`` into a stored table: ``upsert`` or ``insert_missing``."""
-    target = read_table(spark, path)
+    target = _target(spark, path)
     change = align_to(source.withColumn(RACE_RANGE_COLUMN, race_range("race_id")), target)
     touched = touched_values(change, RACE_RANGE_COLUMN)
     if not touched:
@@ -76,7 +87,7 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, keys, how: str
 
 
 def append_into(spark: SparkSession, path: str, source: DataFrame) -> None:
-    target = read_table(spark, path)
+    target = _target(spark, path)
     change = align_to(source.withColumn(RACE_RANGE_COLUMN, race_range("race_id")), target)
     write_table(change, path, "append", RACE_RANGE_COLUMN)
 

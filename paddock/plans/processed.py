@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import joined_name, race_timestamp
-from paddock.operators.latest import (accept_deliveries, all_not_null, keep_lowest,
+from paddock.operators.latest import (all_not_null, conflicting_deliveries, keep_lowest,
                                       latest_listing, latest_per_key)
 from paddock.operators.versions import delivery_calendar, versions
 from paddock.sources.feeds import (DEFAULT_ENVIRONMENT, DEFAULT_SOURCE, FEEDS, FeedSpec,
@@ -61,11 +61,22 @@ def validated_fact_rows(raw: DataFrame, spec: FeedSpec,
     delivery in which one key still holds differing rows is rejected whole.
     Returns (accepted rows, rejected deliveries).
     """
-    rows = up_to(raw, as_of).repartition("raceId")
-    kept = rows.where(all_not_null(spec.null_key_filter)).distinct()
+    valid = up_to(raw, as_of).where(all_not_null(spec.null_key_filter))
+    kept = valid.repartition("raceId").distinct()
+    # The conflict check runs on row fingerprints (two independent hashes of
+    # every column, 96 bits), so its shuffle carries a few narrow columns
+    # instead of whole rows.  A false match would need two different rows of
+    # one key and delivery to collide in both hashes.
+    cols = spec.schema.fieldNames()
+    group_cols = ["file_date", *spec.key] + (["driverId"] if spec.name == "results" else [])
+    prints = valid.select(*dict.fromkeys(group_cols), F.xxhash64(*cols).alias("_h1"),
+                          F.hash(*cols).alias("_h2")).distinct()
     if spec.name == "results":
         kept = keep_lowest(kept, ("file_date", "raceId", "driverId"), "resultId")
-    return accept_deliveries(kept, spec.key)
+        prints = keep_lowest(prints, ("file_date", "raceId", "driverId"), "resultId")
+    rejected = conflicting_deliveries(prints, spec.key)
+    accepted = kept.join(F.broadcast(rejected), "file_date", "left_anti")
+    return accepted, rejected
 
 
 def shape_fact(rows: DataFrame, spec: FeedSpec, load_time: Column, source: str,

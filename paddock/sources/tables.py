@@ -71,7 +71,11 @@ def stage(df: DataFrame, spark: SparkSession, partition_by: Sequence[str] | str
     write_table(df, path, "errorifexists", partition_by)
     staged = read_table(spark, path)
     if staged is None:
-        raise RuntimeError(f"staged data at {path} cannot be read")
+        # No rows were written, so no data file holds the schema.
+        cols = [c for c in df.columns if c not in ([partition_by] if isinstance(partition_by, str)
+                                                    else list(partition_by or []))]
+        return spark.createDataFrame([], df.select(*cols, *[c for c in df.columns
+                                                             if c not in cols]).schema)
     return staged
 
 
@@ -155,3 +159,9 @@ def create_table_as(spark: SparkSession, name: str, query: str, path: str | None
     location = f" LOCATION '{path}'" if path else ""
     spark.sql(f"CREATE TABLE {name} USING parquet{location} AS {query}")
     return spark.table(name)
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stored table, or an empty frame of ``schema`` when nothing readable is stored."""
+    df = read_table(spark, path)
+    return df if df is not None else spark.createDataFrame([], schema)
