@@ -90,6 +90,22 @@ def written_versions(writes: DataFrame, key: list[str]) -> DataFrame:
 # Standings recomputed for touched seasons
 # ---------------------------------------------------------------------------
 
+def _season_standings(state: DataFrame, group: list[str], key: list[str],
+                      quarantine: bool) -> DataFrame:
+    """Standings of each (delivery t, season) state; namesakes set aside if asked."""
+    agg = (state.groupBy("t", "race_year", *group)
+           .agg(F.sum("points").alias("total_points"),
+                F.count(F.when(F.col("position") == 1, True)).alias("wins")))
+    season = Window.partitionBy("t", "race_year").orderBy(F.col("total_points").desc(),
+                                                          F.col("wins").desc())
+    ranked = agg.withColumn("rank", F.rank().over(season))
+    if quarantine:
+        dup = Window.partitionBy("t", "race_year", *key)
+        ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(dup)).where(
+            F.col("_n") == 1).drop("_n")
+    return ranked
+
+
 def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
                         quarantine: bool, touching: DataFrame | None = None) -> DataFrame:
     """Stored standings after every delivery's recomputation of its touched seasons.
@@ -101,22 +117,30 @@ def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
     stored row is the one of the last recomputation that produced it.
     ``touching`` limits the recomputations to the deliveries of those writes
     (a backlog), while the season rows still come from every write.
+
+    A season's rows do not change after its last touch, so most keys take
+    their row from the standings at that touch.  Only seasons where some key
+    that ever occurred is missing or set aside at the last touch are
+    recomputed at every touch; elsewhere the work is one pass over the
+    season's rows rather than one per touching delivery.
     """
     touched = (writes if touching is None else touching).select(
         "race_year", F.col("run").alias("t")).distinct()
     vers = written_versions(writes, ["race_id", "driver_name"])
-    # One row per touched (season, delivery): bounded by the calendar, so broadcast.
-    state = vers.join(F.broadcast(touched), "race_year").where(valid_at(F.col("t")))
-    agg = (state.groupBy("t", "race_year", *group)
-           .agg(F.sum("points").alias("total_points"),
-                F.count(F.when(F.col("position") == 1, True)).alias("wins")))
-    season = Window.partitionBy("t", "race_year").orderBy(F.col("total_points").desc(),
-                                                          F.col("wins").desc())
-    ranked = agg.withColumn("rank", F.rank().over(season))
-    if quarantine:
-        dup = Window.partitionBy("t", "race_year", *key)
-        ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(dup)).where(
-            F.col("_n") == 1).drop("_n")
+    # Touched (season, delivery) pairs and seasons are bounded by the calendar: broadcast.
+    last_touch = touched.groupBy("race_year").agg(F.max("t").alias("t"))
+    at_last = vers.join(F.broadcast(last_touch), "race_year").where(valid_at(F.col("t")))
+    final = _season_standings(at_last, group, key, quarantine)
+    ever = vers.join(F.broadcast(last_touch.select("race_year")), "race_year").select(
+        "race_year", *key).distinct()
+    kept = final.select(*[F.col(c).alias(f"_k_{c}") for c in ["race_year", *key]])
+    missing = ever.join(kept, [ever[c].eqNullSafe(kept[f"_k_{c}"]) for c in ["race_year", *key]],
+                        "left_anti")
+    gap_seasons = missing.select("race_year").distinct()
+    every = touched.join(F.broadcast(gap_seasons), "race_year")
+    state = vers.join(F.broadcast(every), "race_year").where(valid_at(F.col("t")))
+    full = _season_standings(state, group, key, quarantine)
+    ranked = final.join(F.broadcast(gap_seasons), "race_year", "left_anti").unionByName(full)
     last = Window.partitionBy("race_year", *key)
     return (ranked.withColumn("_last", F.max("t").over(last))
             .where(F.col("t") == F.col("_last"))
