@@ -83,3 +83,5 @@ def test_ingest_delivery_twice_gives_the_same_report(spark, delivered):
     again = loader.ingest_delivery(spark, delivered, root, last)
     _same(first, again)
     assert first.count() == len(FEEDS)
+    declared = loader.layer_report(delivered, last).where(F.col("file_date") == last)
+    _same(first, declared)
