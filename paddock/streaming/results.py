@@ -157,7 +157,6 @@ def run_results_upsert(spark: SparkSession, feed_dir: str, root: str, checkpoint
     return handler
 
 
-
 def season_points(partials: DataFrame, races: DataFrame) -> DataFrame:
     """Season points and wins per driver from the per race and driver totals."""
     return (partials.join(races.select("race_id", "race_year"), "race_id")
