@@ -22,7 +22,7 @@ from paddock.sources.tables import read_table, write_table
 
 DRIVER_COLUMNS = ("driver_id", "driver_ref", "number", "code", "name", "dob", "nationality",
                   "data_source", "file_date")
-# The demo look-back: version 3 and an instant in the first season of deliveries.
+# Default look-back: version 3, and an instant in the first season of deliveries.
 DEFAULT_VERSION = 3
 DEFAULT_INSTANT = "2021-06-23 15:40:33"
 
