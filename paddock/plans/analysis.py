@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import lap_time_ms, minute_time_ms
-from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL, RACES_STATE_SQL,
-                                     RESULTS_STATE_SQL, processed_layer)
+from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL,
+                                     PIT_STOPS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
+                                     processed_layer)
 
 
 # ---------------------------------------------------------------------------
@@ -355,3 +356,33 @@ SELECT r.driver_id, dr.name, min(ra.race_year) AS first_season, max(ra.race_year
 FROM r JOIN ra ON r.race_id = ra.race_id LEFT JOIN dr ON r.driver_id = dr.driver_id
 GROUP BY r.driver_id, dr.name
 """
+
+# Stops, total and longest stop time and first stop lap per race and car.
+PIT_STOP_SUMMARY_SQL = f"""
+WITH p AS ({PIT_STOPS_STATE_SQL})
+SELECT race_id, driver_id, count(*) AS stops, sum(milliseconds)::BIGINT AS total_stop_ms,
+       max(milliseconds) AS longest_stop_ms, min(lap) AS first_stop_lap
+FROM p GROUP BY race_id, driver_id
+"""
+
+# Winner and gap to second place per race.
+RACE_WINNER_MARGINS_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}),
+w AS (SELECT race_id, arg_min(driver_id, result_id) AS winner_id,
+             arg_min(milliseconds, result_id) AS winner_ms
+      FROM r WHERE position = 1 GROUP BY race_id),
+s AS (SELECT race_id, arg_min(milliseconds, result_id) AS second_ms
+      FROM r WHERE position = 2 GROUP BY race_id)
+SELECT w.race_id, ra.race_year, w.winner_id, w.winner_ms, s.second_ms - w.winner_ms AS margin_ms
+FROM w LEFT JOIN s ON w.race_id = s.race_id LEFT JOIN ra ON w.race_id = ra.race_id
+"""
+
+# Fastest lap ever per circuit, ties to the lowest race, driver and lap.
+CIRCUIT_LAP_RECORDS_SQL = f"""
+WITH l AS ({LAP_TIMES_STATE_SQL}), ra AS ({RACES_STATE_SQL}),
+j AS (SELECT ra.circuit_id, l.milliseconds, l.race_id, ra.race_year, l.driver_id, l.lap
+      FROM l JOIN ra ON l.race_id = ra.race_id WHERE l.milliseconds IS NOT NULL)
+SELECT circuit_id, milliseconds AS record_ms, race_id, race_year, driver_id, lap FROM j
+QUALIFY row_number() OVER (PARTITION BY circuit_id
+                           ORDER BY milliseconds, race_id, driver_id, lap, race_year) = 1
+"""

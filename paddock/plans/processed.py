@@ -387,3 +387,22 @@ SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name,
        file_date
 FROM latest
 """
+
+# Processed pit stops after every delivery.
+PIT_STOPS_STATE_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM pit_stops
+    WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL),
+rejected AS (
+    SELECT DISTINCT file_date FROM (
+        SELECT file_date FROM kept GROUP BY file_date, raceId, driverId, stop
+        HAVING count(*) > 1)),
+accepted AS (
+    SELECT * FROM kept WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+latest AS (
+    SELECT * FROM accepted
+    QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId, driverId, stop))
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds,
+       file_date
+FROM latest
+"""

@@ -15,6 +15,9 @@ CASES = [
     (A.grid_to_finish_gain_report, A.GRID_TO_FINISH_GAIN_SQL),
     (A.team_reliability_report, A.TEAM_RELIABILITY_SQL),
     (A.driver_career_summary_report, A.DRIVER_CAREER_SUMMARY_SQL),
+    (A.pit_stop_summary_report, A.PIT_STOP_SUMMARY_SQL),
+    (A.race_winner_margins_report, A.RACE_WINNER_MARGINS_SQL),
+    (A.circuit_lap_records_report, A.CIRCUIT_LAP_RECORDS_SQL),
     (E.results_in_seasons_report, E.RESULTS_IN_SEASONS_SQL),
     (E.distinct_seasons_report, E.DISTINCT_SEASONS_SQL),
     (E.circuits_used_report, E.CIRCUITS_USED_SQL),
