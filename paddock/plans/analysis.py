@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import lap_time_ms, minute_time_ms
 from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL,
-                                     PIT_STOPS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
-                                     processed_layer)
+                                     PIT_STOPS_STATE_SQL, QUALIFYING_STATE_SQL, RACES_STATE_SQL,
+                                     RESULTS_STATE_SQL, processed_layer)
 
 
 # ---------------------------------------------------------------------------
@@ -386,3 +386,56 @@ SELECT circuit_id, milliseconds AS record_ms, race_id, race_year, driver_id, lap
 QUALIFY row_number() OVER (PARTITION BY circuit_id
                            ORDER BY milliseconds, race_id, driver_id, lap, race_year) = 1
 """
+
+# Laps whose median time is above 1.3 times the race's median lap.
+NEUTRALISED_LAPS_SQL = f"""
+WITH l AS ({LAP_TIMES_STATE_SQL}),
+rm AS (SELECT race_id, median(milliseconds)::DOUBLE AS race_median_ms FROM l GROUP BY race_id),
+lm AS (SELECT race_id, lap, count(*) AS cars, median(milliseconds)::DOUBLE AS lap_median_ms
+       FROM l GROUP BY race_id, lap)
+SELECT lm.race_id, lm.lap, lm.cars, lm.lap_median_ms, rm.race_median_ms
+FROM lm JOIN rm ON lm.race_id = rm.race_id WHERE lm.lap_median_ms > 1.3 * rm.race_median_ms
+"""
+
+# Stops longer than three times the race's median stop.
+PIT_STOP_ANOMALIES_SQL = f"""
+WITH p AS ({PIT_STOPS_STATE_SQL}),
+m AS (SELECT race_id, median(milliseconds)::DOUBLE AS race_median_ms FROM p GROUP BY race_id)
+SELECT p.race_id, p.driver_id, p.stop, p.lap, p.milliseconds, m.race_median_ms,
+       p.milliseconds / m.race_median_ms AS ratio
+FROM p JOIN m ON p.race_id = m.race_id WHERE p.milliseconds > 3 * m.race_median_ms
+"""
+
+# Running points total per driver through each season.
+CHAMPIONSHIP_PROGRESSION_SQL = f"""
+WITH r AS ({RESULTS_STATE_SQL}), ra AS ({RACES_STATE_SQL}),
+per_race AS (
+    SELECT ra.race_year, r.driver_id, r.race_id, ra.round, sum(r.points)::DOUBLE AS points
+    FROM r JOIN ra ON r.race_id = ra.race_id GROUP BY ra.race_year, r.driver_id, r.race_id, ra.round)
+SELECT race_year, driver_id, race_id, round, points,
+       sum(points) OVER (PARTITION BY race_year, driver_id ORDER BY round, race_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM per_race
+"""
+
+# Qualifying session times in milliseconds and each car's best.
+QUALIFYING_BEST_TIMES_SQL = f"""
+WITH q AS ({QUALIFYING_STATE_SQL}),
+ms AS (
+    SELECT qualify_id, race_id, driver_id,
+           CASE WHEN regexp_full_match(q1, '\\d+:\\d{{2}}\\.\\d{{3}}') THEN
+               (split_part(q1, ':', 1)::BIGINT * 60000
+                + split_part(split_part(q1, ':', 2), '.', 1)::BIGINT * 1000
+                + split_part(q1, '.', 2)::BIGINT)::INTEGER END AS q1_ms,
+           CASE WHEN regexp_full_match(q2, '\\d+:\\d{{2}}\\.\\d{{3}}') THEN
+               (split_part(q2, ':', 1)::BIGINT * 60000
+                + split_part(split_part(q2, ':', 2), '.', 1)::BIGINT * 1000
+                + split_part(q2, '.', 2)::BIGINT)::INTEGER END AS q2_ms,
+           CASE WHEN regexp_full_match(q3, '\\d+:\\d{{2}}\\.\\d{{3}}') THEN
+               (split_part(q3, ':', 1)::BIGINT * 60000
+                + split_part(split_part(q3, ':', 2), '.', 1)::BIGINT * 1000
+                + split_part(q3, '.', 2)::BIGINT)::INTEGER END AS q3_ms
+    FROM q)
+SELECT qualify_id, race_id, driver_id, q1_ms, q2_ms, q3_ms, least(q1_ms, q2_ms, q3_ms) AS best_ms
+FROM ms
+"""

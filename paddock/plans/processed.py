@@ -406,3 +406,20 @@ SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, mill
        file_date
 FROM latest
 """
+
+# Processed qualifying after every delivery.
+QUALIFYING_STATE_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM qualifying WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL),
+rejected AS (
+    SELECT DISTINCT file_date FROM (
+        SELECT file_date FROM kept GROUP BY file_date, qualifyId, raceId HAVING count(*) > 1)),
+accepted AS (
+    SELECT * FROM kept WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+latest AS (
+    SELECT * FROM accepted
+    QUALIFY file_date = max(file_date) OVER (PARTITION BY qualifyId, raceId))
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, position, q1, q2, q3, file_date
+FROM latest
+"""

@@ -18,6 +18,10 @@ CASES = [
     (A.pit_stop_summary_report, A.PIT_STOP_SUMMARY_SQL),
     (A.race_winner_margins_report, A.RACE_WINNER_MARGINS_SQL),
     (A.circuit_lap_records_report, A.CIRCUIT_LAP_RECORDS_SQL),
+    (A.neutralised_laps_report, A.NEUTRALISED_LAPS_SQL),
+    (A.pit_stop_anomalies_report, A.PIT_STOP_ANOMALIES_SQL),
+    (A.championship_progression_report, A.CHAMPIONSHIP_PROGRESSION_SQL),
+    (A.qualifying_best_times_report, A.QUALIFYING_BEST_TIMES_SQL),
     (E.results_in_seasons_report, E.RESULTS_IN_SEASONS_SQL),
     (E.distinct_seasons_report, E.DISTINCT_SEASONS_SQL),
     (E.circuits_used_report, E.CIRCUITS_USED_SQL),
