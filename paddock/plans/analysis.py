@@ -439,3 +439,33 @@ ms AS (
 SELECT qualify_id, race_id, driver_id, q1_ms, q2_ms, q3_ms, least(q1_ms, q2_ms, q3_ms) AS best_ms
 FROM ms
 """
+
+# Head-to-head qualifying record of teammates.
+TEAMMATE_QUALIFYING_DUELS_SQL = f"""
+WITH q AS ({QUALIFYING_STATE_SQL}),
+b AS (SELECT race_id, constructor_id, driver_id, min(position) AS position FROM q
+      WHERE position IS NOT NULL GROUP BY race_id, constructor_id, driver_id)
+SELECT a.constructor_id, a.driver_id, m.driver_id AS teammate_id, count(*) AS duels,
+       count(*) FILTER (WHERE a.position < m.position) AS wins
+FROM b a JOIN b m ON a.race_id = m.race_id AND a.constructor_id = m.constructor_id
+     AND a.driver_id <> m.driver_id
+GROUP BY a.constructor_id, a.driver_id, m.driver_id
+"""
+
+# Raw lap rows whose time text is unreadable or disagrees with milliseconds.
+LAP_TIME_TEXT_CHECK_SQL = """
+WITH t AS (
+    SELECT raceId AS race_id, driverId AS driver_id, lap, time, milliseconds, file_date,
+           CASE WHEN regexp_full_match(time, '\\d+:\\d{2}\\.\\d{3}') THEN
+                    split_part(time, ':', 1)::BIGINT * 60000
+                    + split_part(split_part(time, ':', 2), '.', 1)::BIGINT * 1000
+                    + split_part(time, '.', 2)::BIGINT
+                WHEN regexp_full_match(time, '\\d+:\\d{2}:\\d{2}\\.\\d{3}') THEN
+                    split_part(time, ':', 1)::BIGINT * 3600000
+                    + split_part(time, ':', 2)::BIGINT * 60000
+                    + split_part(split_part(time, ':', 3), '.', 1)::BIGINT * 1000
+                    + split_part(time, '.', 2)::BIGINT
+           END AS text_ms
+    FROM lap_times)
+SELECT * FROM t WHERE text_ms IS NULL OR (milliseconds IS NOT NULL AND milliseconds <> text_ms)
+"""

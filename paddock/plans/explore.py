@@ -12,7 +12,8 @@ from paddock.functions.scalars import name_token
 from paddock.operators.latest import latest_listing
 from paddock.operators.ranking import rank_in_group
 from paddock.plans import presentation as pres
-from paddock.plans.processed import CIRCUITS_STATE_SQL, RACES_STATE_SQL, processed_layer
+from paddock.plans.processed import (CIRCUITS_STATE_SQL, DRIVERS_STATE_SQL, RACES_STATE_SQL,
+                                     processed_layer)
 
 DEFAULT_SEASONS = (2019, 2020)
 JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "full": "full"}
@@ -324,3 +325,36 @@ SELECT race_year, driver_name, sum(points)::DOUBLE AS total_points,
        (rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC))::INTEGER AS driver_rank
 FROM rr WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name
 """
+
+# Drivers ranked by age within each nationality, oldest first, undated last.
+OLDEST_DRIVERS_BY_NATIONALITY_SQL = f"""
+WITH d AS ({DRIVERS_STATE_SQL})
+SELECT driver_id, name, nationality, dob,
+       (rank() OVER (PARTITION BY nationality ORDER BY dob ASC NULLS LAST))::INTEGER AS age_rank
+FROM d
+"""
+
+# The 2020 races joined to all circuits, full outer join.
+RACES_WITH_CIRCUITS_SQL = f"""
+WITH ra AS ({RACES_STATE_SQL}), ci AS ({CIRCUITS_STATE_SQL})
+SELECT coalesce(ci.circuit_id, r.circuit_id) AS circuit_id, ci.name AS circuit_name,
+       ci.location, ci.country, r.race_id, r.name AS race_name, r.round
+FROM (SELECT * FROM ra WHERE race_year = 2020) r FULL JOIN ci ON r.circuit_id = ci.circuit_id
+"""
+
+# Points, drivers and races per nationality with at least ten drivers.
+NATIONALITY_POINTS_SQL = f"""
+WITH rr AS ({pres.RACE_RESULTS_SQL})
+SELECT driver_nationality, count(DISTINCT driver_name) AS drivers,
+       sum(points)::DOUBLE AS total_points, count(DISTINCT race_id) AS races
+FROM rr GROUP BY driver_nationality HAVING count(DISTINCT driver_name) >= 10
+"""
+
+# Whole-table measures of race results and the youngest driver's birth date.
+RESULTS_OVERVIEW_SQL = f"""
+WITH rr AS ({pres.RACE_RESULTS_SQL}), d AS ({DRIVERS_STATE_SQL})
+SELECT count(*) AS result_rows, count(position) AS positions, count(DISTINCT race_name) AS races,
+       sum(points)::DOUBLE AS total_points, avg(points) AS avg_points,
+       (SELECT max(dob) FROM d) AS latest_dob
+FROM rr
+"""

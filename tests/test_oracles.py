@@ -22,6 +22,12 @@ CASES = [
     (A.pit_stop_anomalies_report, A.PIT_STOP_ANOMALIES_SQL),
     (A.championship_progression_report, A.CHAMPIONSHIP_PROGRESSION_SQL),
     (A.qualifying_best_times_report, A.QUALIFYING_BEST_TIMES_SQL),
+    (A.teammate_qualifying_duels_report, A.TEAMMATE_QUALIFYING_DUELS_SQL),
+    (A.lap_time_text_check_report, A.LAP_TIME_TEXT_CHECK_SQL),
+    (E.oldest_drivers_by_nationality_report, E.OLDEST_DRIVERS_BY_NATIONALITY_SQL),
+    (E.races_with_circuits_report, E.RACES_WITH_CIRCUITS_SQL),
+    (E.nationality_points_report, E.NATIONALITY_POINTS_SQL),
+    (E.results_overview_report, E.RESULTS_OVERVIEW_SQL),
     (E.results_in_seasons_report, E.RESULTS_IN_SEASONS_SQL),
     (E.distinct_seasons_report, E.DISTINCT_SEASONS_SQL),
     (E.circuits_used_report, E.CIRCUITS_USED_SQL),
