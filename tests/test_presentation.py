@@ -16,6 +16,8 @@ from tests.frames import assert_same_rows
     ("races", proc.RACES_STATE_SQL),
     ("circuits", proc.CIRCUITS_STATE_SQL),
     ("constructors", proc.CONSTRUCTORS_STATE_SQL),
+    ("pit_stops", proc.PIT_STOPS_STATE_SQL),
+    ("qualifying", proc.QUALIFYING_STATE_SQL),
 ])
 def test_processed_state_matches_reference(spark, small_dir, duck_small, feed, sql):
     layer = proc.processed_layer(spark, small_dir)
