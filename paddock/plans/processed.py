@@ -200,6 +200,10 @@ class FeedTables:
     delivered: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Feed times carry no zone; every job reads and writes them as UTC.
+        self.spark.conf.set("spark.sql.session.timeZone", "UTC")
+
     def raw(self, feed: str) -> DataFrame:
         if feed not in self._cache:
             if self.delivered:
