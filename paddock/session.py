@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +50,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that stage data, keep state or cut lineage write below it, never to
     a machine-local temporary folder, so that a lost executor's work can be
-    recomputed or read by another one.
+    recomputed or read by another one.  Only a session whose tasks all run in
+    this process may go without the setting; it gets a temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -57,6 +60,9 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
