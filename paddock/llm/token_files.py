@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,12 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
+        # The tokenizer lower-cases, and splits letters from what follows them.
+        if word.isascii():
+            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                return self[word[:-1]] + self[word[-1]]
+            if word.isalpha() and not word.islower():
+                return self[word.lower()]
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         out = np.array(ids, dtype="<u4").tobytes()
         if len(self) < CACHED_WORDS:
@@ -106,6 +113,12 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@cache
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(tokenizer)
+
+
 def write_shards(docs: DataFrame, tokenizer: str, end_id: int, planes: int = 4) -> DataFrame:
     """Encode all texts in ascending order of doc_id and store them as shards.
 
@@ -113,7 +126,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, planes: int = 4)
     token ids come before it there.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordEncoder(model.value), np.array([end_id], dtype="<u4").tobytes()
+        words, end = word_encoder(model.value), np.array([end_id], dtype="<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, texts, n = [], [], 0
 
