@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paddock.session import work_dir
@@ -56,3 +58,15 @@ def small_side(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def pieces(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``size`` bytes in all, or a single longer one."""
+    first, total = 0, 0
+    for i, text in enumerate(batch["text"]):
+        total += len(text.as_buffer()) if text.is_valid else 0
+        if total >= size:
+            yield batch.slice(first, i + 1 - first)
+            first, total = i + 1, 0
+    if first < batch.num_rows:
+        yield batch.slice(first)

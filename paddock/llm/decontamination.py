@@ -26,12 +26,13 @@ HEADER = ""
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows as arrays of words, each with the items that have it."""
+    """Distinct windows as arrays of words, each with a number and the items that have it."""
     words = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return (words.select("item_id", F.explode(F.transform(
         starts, lambda at: F.slice("words", at, window))).alias("phrase"))
-        .groupBy("phrase").agg(F.collect_set("item_id").alias("items")))
+        .groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+        .withColumn("window", F.monotonically_increasing_id()))
 
 
 def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -39,15 +40,15 @@ def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     A window with a term that no document has cannot occur and is left out.
     """
-    terms = windows.select("phrase", F.posexplode("phrase").alias("offset", "term"))
+    terms = windows.select("window", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = staged(terms.select("term").distinct(), "benchmark-terms")
     counts = (docs.select(F.explode(words_of(F.col("text"))).alias("term"))
               .join(small_side(vocabulary), "term").groupBy("term").agg(F.count("*").alias("n")))
-    ranked = terms.join(counts, "term", "left").groupBy("phrase").agg(
+    ranked = terms.join(counts, "term", "left").groupBy("window").agg(
         F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("ranked"))
     # Nulls sort first, so a term without documents shows there.
     return ranked.where(F.col("ranked")[0]["n"].isNotNull()).select(
-        "phrase", F.col("ranked")[0]["term"].alias("first"), F.col("ranked")[0]["offset"].alias("first_at"),
+        "window", F.col("ranked")[0]["term"].alias("first"), F.col("ranked")[0]["offset"].alias("first_at"),
         F.get("ranked", F.lit(1))["term"].alias("second"), F.get("ranked", F.lit(1))["offset"].alias("second_at"))
 
 
@@ -78,19 +79,19 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
     lists, wanted = postings.where(F.col("term") != HEADER), small_side(rarest)
     one = (lists.join(wanted, lists["term"] == wanted["first"])
-           .select("phrase", "doc_id", "tie", "second", (F.col("place") - F.col("first_at")).alias("start")))
+           .select("window", "doc_id", "tie", "second", (F.col("place") - F.col("first_at")).alias("start")))
     two = (lists.join(wanted, lists["term"] == wanted["second"])
-           .select("phrase", "doc_id", "tie", (F.col("place") - F.col("second_at")).alias("other")))
+           .select("window", "doc_id", "tie", (F.col("place") - F.col("second_at")).alias("other")))
     # Starts are compared in cells as wide as the play, each with its neighbours.
     cells = F.floor(F.col("start") / (slop + 1))
     near = F.explode(F.array(*[cells + i for i in ((-1, 0, 1) if slop else (0,))]))
     both = one.where("second is not null").withColumn("cell", near).alias("a").join(
         two.withColumn("cell", F.floor(F.col("other") / (slop + 1))).alias("b"),
-        F.expr("a.phrase = b.phrase and a.doc_id <=> b.doc_id and a.tie = b.tie and a.cell = b.cell")
+        F.expr("a.window = b.window and a.doc_id <=> b.doc_id and a.tie = b.tie and a.cell = b.cell")
         & (F.abs(F.col("start") - F.col("other")) <= slop))
-    found = both.select("a.phrase", "a.doc_id", "a.tie", "start").union(
-        one.where("second is null").select("phrase", "doc_id", "tie", "start"))
-    candidates = staged(found.groupBy("doc_id", "tie").agg(
+    found = both.select("a.window", "a.doc_id", "a.tie", "start").union(
+        one.where("second is null").select("window", "doc_id", "tie", "start"))
+    candidates = staged(found.join(small_side(windows.select("window", "phrase")), "window").groupBy("doc_id", "tie").agg(
         F.collect_set(F.struct("phrase", "start")).alias("found"))
         .withColumnsRenamed({"doc_id": "found_id", "tie": "found_tie"}), "candidates")
 

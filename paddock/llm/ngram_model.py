@@ -24,12 +24,13 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import lower_ascii, read_table, staged
+from .common import lower_ascii, pieces, read_table, staged
 
 DISCOUNT = 0.75
 END = b""
@@ -183,11 +184,18 @@ def add_level(trie: Trie, counts: np.ndarray, parents: np.ndarray, words: np.nda
         f"rest_code{level}": rest_code, f"rest{level}": rests}), chance
 
 
+class Places(dict):
+    """The place of each common word in the vocabulary; -1 for all others."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
+
+
 @lru_cache(maxsize=1)
-def _shared(model) -> tuple[dict[bytes, int], Trie, np.ndarray]:
+def _shared(model) -> tuple[Places, Trie, np.ndarray]:
     """One vocabulary and trie for all tasks of a Python worker."""
     words, content, chances = model.value
-    return {word: i for i, word in enumerate(words)}, Trie.load(content), chances
+    return Places(zip(words, range(len(words)))), Trie.load(content), chances
 
 
 class _ByValue:
@@ -213,10 +221,10 @@ class _Received:
 _restored = _Received
 
 
-def _tokens(texts: pa.Array, places: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, places: Places) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
     """Tokens of each text, the places of all of them in the vocabulary, and where texts start."""
     lists = [(text.as_py() or b"").lower().split() + [END] for text in texts]
-    ids = np.fromiter((places.get(word, -1) for words in lists for word in words), dtype=np.int64)
+    ids = np.fromiter(map(places.__getitem__, chain.from_iterable(lists)), dtype=np.int64)
     return lists, ids, np.cumsum([0] + [len(words) for words in lists])
 
 
@@ -225,15 +233,19 @@ def _count_next(docs: DataFrame, model: _ByValue) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, trie, _ = _shared(model)
         for batch in batches:
-            _, ids, starts = _tokens(batch["text"], places)
-            *_, nodes = trie.contexts(ids, starts[:-1])
-            before = np.concatenate([[-1], nodes[:-1]])
-            before[starts[:-1]] = -1
-            # An n-gram can only be frequent if the one without its first token is.
-            ok = (before >= 0) & (nodes >= 0)
-            keys, first, n = np.unique(before[ok] << 32 | ids[ok], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[ok][first]), pa.array(n)],
-                                             names=["key", "shorter", "n"])
+            keys, shorter = [], []
+            for piece in pieces(batch):
+                _, ids, starts = _tokens(piece["text"], places)
+                *_, nodes = trie.contexts(ids, starts[:-1])
+                before = np.concatenate([[-1], nodes[:-1]])
+                before[starts[:-1]] = -1
+                # An n-gram can only be frequent if the one without its first token is.
+                ok = (before >= 0) & (nodes >= 0)
+                keys.append(before[ok] << 32 | ids[ok])
+                shorter.append(nodes[ok])
+            found, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(np.concatenate(shorter)[first]), pa.array(n)], names=["key", "shorter", "n"])
 
     return (docs.select(F.col("text").cast("binary")).mapInArrow(count, "key long, shorter long, n long")
             .groupBy("key").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")))
@@ -272,7 +284,7 @@ def score_documents(docs: DataFrame, trains: Column, least_share: float = 1e-6,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, trie, singles = _shared(model)
         singles = np.append(singles, 0.0)  # for rare tokens, at -1: their part follows
-        for batch in batches:
+        for batch in chain.from_iterable(map(pieces, batches)):
             lists, ids, starts = _tokens(batch["text"], places)
             extra, single = trie.extra(ids, starts[:-1])
             base = singles[ids]

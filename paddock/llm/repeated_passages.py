@@ -21,12 +21,11 @@ other; equal rows are copies of each other; repeats inside one text don't count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
 from .common import read_table, small_side, staged, text_hash
@@ -55,10 +54,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def compact_windows(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(keys: np.ndarray, bits: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First, smallest and last place of each compact window of ``least`` places or more.
 
-    ``keys`` are distinct.  The smallest keys of all runs of ``least`` places are the
+    The lowest ``bits`` bits of a key are its place, so keys are distinct.  The smallest keys of all runs of ``least`` places are the
     tree nodes that are wide enough; minima over runs of doubling lengths then tell
     how far each one reaches.
     """
@@ -68,7 +67,9 @@ def compact_windows(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
         minima.append(np.minimum(last[:-half], last[half:]))
     level = least.bit_length() - 1
     runs = np.minimum(minima[level][:len(keys) - least + 1], minima[level][least - (1 << level):])
-    smallest = np.flatnonzero(np.isin(keys, np.unique(runs)))
+    wide = np.zeros(len(keys), dtype=bool)
+    wide[(runs & np.uint64((1 << bits) - 1)).astype(np.int64)] = True
+    smallest = np.flatnonzero(wide)
     first, last = smallest.copy(), smallest + 1
     for level in range(len(minima) - 1, -1, -1):
         size, table = 1 << level, minima[level]
@@ -81,7 +82,7 @@ def compact_windows(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
 
 def _signatures(texts: list[list[bytes]], hashes: WordHashes, least: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For many texts at once: text number, signature, place, first and last shingle of each window."""
-    words = np.fromiter((hashes[w] for text in texts for w in text), dtype=np.uint64)
+    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), dtype=np.uint64)
     ends = np.cumsum([len(text) for text in texts])
     starts = np.concatenate([[0], ends[:-1]])
     n = len(words) - SHINGLE + 1
@@ -89,11 +90,11 @@ def _signatures(texts: list[list[bytes]], hashes: WordHashes, least: int) -> Ite
     # Shingles that run into the next text are smaller than all others, and so end every window.
     across = (ends[:-1, None] - np.arange(1, SHINGLE)).ravel()
     places = np.arange(n, dtype=np.uint64)
-    bits = np.uint64(max(n, 2).bit_length())
+    bits = max(n, 2).bit_length()
     for factor in FACTORS[SHINGLE:]:
-        keys = mixed(shingles * factor) >> (bits + np.uint64(1)) << bits | places | np.uint64(1 << 63)
+        keys = mixed(shingles * factor) >> np.uint64(bits + 1) << np.uint64(bits) | places | np.uint64(1 << 63)
         keys[across] = places[across]
-        first, at, last = compact_windows(keys, least)
+        first, at, last = compact_windows(keys, bits, least)
         real = (keys[at] >= np.uint64(1 << 63)) & (at + APART <= last)
         first, at, last = first[real], at[real], last[real]
         text = np.searchsorted(ends, at, side="right")
@@ -165,19 +166,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     links = staged(links.groupBy("tie", "source", "shift").agg(
         F.min("first").alias("first"), (F.max("last") + SHINGLE).alias("end")), "links")
 
-    @pandas_udf("first_word int, n_words int, equal double")
-    def verify(a: pd.Series, b: pd.Series, shift: pd.Series, first: pd.Series, end: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([longest_match(x.lower().split(), y.lower().split(), *rest)
-                             for x, y, *rest in zip(a, b, shift, first, end)],
-                            columns=["first_word", "n_words", "equal"])
-
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i in range(batch.num_rows):
+                tie, source, shift, first, end, a, b = (column[i].as_py() for column in batch.columns)
+                match = longest_match(a.lower().split(), b.lower().split(), shift, first, end)
+                if match[1] >= least_words:
+                    rows.append((tie, source, shift, *match))
+            names = ["tie", "source", "shift", "first_word", "n_words", "equal"]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
+
+    schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("shift", pa.int32()),
+                        ("first_word", pa.int32()), ("n_words", pa.int32()), ("equal", pa.float64())])
     named = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary"))
     linked = staged(links.select("tie").union(links.select("source")).distinct(), "linked-texts")
     texts = staged(named.join(small_side(linked), "tie").dropDuplicates(["tie"]).select("tie", "text"), "texts")
     found = (links.join(texts.withColumnRenamed("text", "a"), "tie")
              .join(texts.select(F.col("tie").alias("source"), F.col("text").alias("b")), "source")
-             .select("tie", "source", "shift", verify("a", "b", "shift", "first", "end").alias("match"))
-             .select("tie", "source", "shift", "match.*").where(F.col("n_words") >= least_words))
+             .select("tie", "source", "shift", "first", "end", "a", "b").mapInArrow(
+        verify, "tie long, source long, shift int, first_word int, n_words int, equal double"))
     found = staged(found, "passages")
     own = found.groupBy("source", (F.col("first_word") - F.col("shift")).alias("first_word")).agg(
         F.max("n_words").alias("n_words")).select(
