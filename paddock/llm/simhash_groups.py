@@ -84,22 +84,25 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Each document's fingerprint and component: the smallest doc_id it is linked to."""
+    """Each document's fingerprint and component: the smallest doc_id it is linked to.
+
+    Where ids repeat, two components can share one; ``group`` tells them apart.
+    """
     found = staged(fingerprints(docs, shingle), "fingerprints")
     prints = staged(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-prints")
     linked = components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     group = F.coalesce("component", "fingerprint")
     grouped = prints.join(linked, "fingerprint", "left").select("fingerprint", "least", group.alias("group"))
     ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    names = staged(grouped.join(ids, "group").select("fingerprint", "component_id"), "print-groups")
-    return found.join(names, "fingerprint").select("doc_id", "tie", "fingerprint", "component_id")
+    names = staged(grouped.join(ids, "group").select("fingerprint", "group", "component_id"), "print-groups")
+    return found.join(names, "fingerprint").select("doc_id", "tie", "fingerprint", "group", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near-duplicates: the one with the smallest id of each group stays."""
     groups = simhash_groups(docs, shingle, max_bits)
     first = F.min(F.struct("doc_id", "tie"))
-    kept = staged(groups.groupBy("component_id").agg(first.alias("kept"))
+    kept = staged(groups.groupBy("group").agg(first.alias("kept"))
                   .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.tie").alias("kept_tie")), "kept")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        docs["doc_id"].alias("id"), text_hash(docs["text"]).alias("tie"))
