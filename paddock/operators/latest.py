@@ -42,12 +42,13 @@ def latest_listing(df: DataFrame, key: Sequence[str], order_col: str = "file_dat
             .distinct())
 
 
-def keep_lowest(df: DataFrame, group: Sequence[str], order_col: str) -> DataFrame:
-    """Keep, per group, the rows holding the group's least ``order_col``."""
-    w = Window.partitionBy(*group)
-    return (df.withColumn("_least", F.min(order_col).over(w))
-            .where(F.col(order_col) == F.col("_least"))
-            .drop("_least"))
+def keep_lowest(df: DataFrame, group: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Keep one row per group: the least by ``order_cols``, NULL before any value.
+
+    Order by every column that may differ, so that the same row stays at each run.
+    """
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    return df.withColumn("_place", F.row_number().over(w)).where(F.col("_place") == 1).drop("_place")
 
 
 def conflicting_deliveries(rows: DataFrame, key: Sequence[str],

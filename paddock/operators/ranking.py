@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import work_dir
+
 
 def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                   name: str = "rank") -> DataFrame:
@@ -27,8 +29,9 @@ def global_rank(df: DataFrame, order_col: str, name: str = "rank",
     land in the same partition), numbered inside each sorted partition, and
     offset by the row counts of the partitions before them; only one count
     per partition reaches the Spark driver.  The tie rank is the least
-    position among equal values, taken over the range partitioning that is
-    already in place, so no further shuffle is needed.
+    position among equal values.  The numbered rows are written to the shared
+    folder once: range boundaries come from a sample, so two runs of the same
+    plan could draw them differently and number rows against each other.
     """
     key = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_first()
     spark = df.sparkSession
@@ -37,6 +40,9 @@ def global_rank(df: DataFrame, order_col: str, name: str = "rank",
     numbered = (ranged
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
+    path = work_dir(spark, "ranks")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
                                           F.min("_mid").alias("_first"))
     offsets = counts.select(

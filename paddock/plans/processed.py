@@ -56,16 +56,21 @@ def validated_fact_rows(raw: DataFrame, spec: FeedSpec,
                         as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-delivery validation of a fact feed.
 
-    Rows with a NULL key part are set aside, exact repeats count once, and
-    for results only the lowest result id of a race and driver stays.  A
-    delivery in which one key still holds differing rows is rejected whole.
+    Rows with a NULL key part are set aside and exact repeats count once.  A
+    delivery in which one key still holds differing rows is rejected whole,
+    except for results: there one row stays for each race and driver, the one
+    with the lowest result id, and then one for each result id and race.  So a
+    clash costs no more than the rows that clash.
     Returns (accepted rows, rejected deliveries).
     """
     rows = up_to(raw, as_of).repartition("raceId")
-    kept = rows.where(all_not_null(spec.null_key_filter)).distinct()
-    if spec.name == "results":
-        kept = keep_lowest(kept, ("file_date", "raceId", "driverId"), "resultId")
-    return accept_deliveries(kept, spec.key)
+    kept = rows.where(all_not_null(spec.null_key_filter))
+    if spec.name != "results":
+        return accept_deliveries(kept.distinct(), spec.key)
+    columns = spec.schema.fieldNames()
+    kept = keep_lowest(kept, ("file_date", "raceId", "driverId"), columns)
+    kept = keep_lowest(kept, ("file_date", "raceId", "resultId"), ["driverId", *columns])
+    return kept, kept.select("file_date").limit(0)
 
 
 def shape_fact(rows: DataFrame, spec: FeedSpec, load_time: Column, source: str,
@@ -310,17 +315,20 @@ def processed_layer(spark: SparkSession, folder: str, as_of: str | None = None,
 # Processed results after every delivery, merge mode.
 RESULTS_STATE_SQL = """
 WITH kept AS (
-    SELECT DISTINCT * FROM results
+    SELECT * FROM results
     WHERE resultId IS NOT NULL AND raceId IS NOT NULL AND driverId IS NOT NULL),
-lowest AS (
+per_driver AS (
     SELECT * FROM kept
-    QUALIFY resultId = min(resultId) OVER (PARTITION BY file_date, raceId, driverId)),
-rejected AS (
-    SELECT DISTINCT file_date FROM (
-        SELECT file_date FROM lowest GROUP BY file_date, resultId, raceId
-        HAVING count(*) > 1)),
+    QUALIFY row_number() OVER (
+        PARTITION BY file_date, raceId, driverId
+        ORDER BY resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+                 position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST,
+                 points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST,
+                 fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+                 fastestLapSpeed NULLS FIRST, statusId NULLS FIRST) = 1),
 accepted AS (
-    SELECT * FROM lowest WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+    SELECT * FROM per_driver
+    QUALIFY row_number() OVER (PARTITION BY file_date, raceId, resultId ORDER BY driverId) = 1),
 latest AS (
     SELECT * FROM accepted
     QUALIFY file_date = max(file_date) OVER (PARTITION BY resultId, raceId))
