@@ -90,6 +90,12 @@ def written_versions(writes: DataFrame, key: list[str]) -> DataFrame:
 # Standings recomputed for touched seasons
 # ---------------------------------------------------------------------------
 
+def _in_touched_seasons(vers: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each version once for every delivery ``t`` that touched its season; NULL is a season too."""
+    seasons = F.broadcast(touched.withColumnRenamed("race_year", "_season"))
+    return vers.join(seasons, F.col("race_year").eqNullSafe(F.col("_season"))).drop("_season")
+
+
 def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
                         quarantine: bool, touching: DataFrame | None = None) -> DataFrame:
     """Stored standings after every delivery's recomputation of its touched seasons.
@@ -106,7 +112,7 @@ def refreshed_standings(writes: DataFrame, group: list[str], key: list[str],
         "race_year", F.col("run").alias("t")).distinct()
     vers = written_versions(writes, ["race_id", "driver_name"])
     # One row per touched (season, delivery): bounded by the calendar, so broadcast.
-    state = vers.join(F.broadcast(touched), "race_year").where(valid_at(F.col("t")))
+    state = _in_touched_seasons(vers, touched).where(valid_at(F.col("t")))
     agg = (state.groupBy("t", "race_year", *group)
            .agg(F.sum("points").alias("total_points"),
                 F.count(F.when(F.col("position") == 1, True)).alias("wins")))
@@ -127,7 +133,7 @@ def standings_collisions(writes: DataFrame) -> DataFrame:
     """Namesake collisions set aside by the driver standings refresh, per delivery."""
     touched = writes.select("race_year", F.col("run").alias("t")).distinct()
     vers = written_versions(writes, ["race_id", "driver_name"])
-    state = vers.join(F.broadcast(touched), "race_year").where(valid_at(F.col("t")))
+    state = _in_touched_seasons(vers, touched).where(valid_at(F.col("t")))
     groups = state.select("t", "race_year", "driver_name", "driver_nationality").distinct()
     return (groups.groupBy("t", "race_year", "driver_name")
             .agg(F.count(F.lit(1)).alias("nationalities"))

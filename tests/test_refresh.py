@@ -29,6 +29,10 @@ def _norm(v):
     return v
 
 
+def _nulls_last(row):
+    return [(v is None, v) for v in row]
+
+
 def test_race_results_refresh(spark, odd_dir, replay):
     want, _ = race_results_refresh(replay)
     got = refresh.race_results_refresh(spark, odd_dir)
@@ -46,8 +50,8 @@ def test_race_results_refresh(spark, odd_dir, replay):
 def test_refreshed_standings(spark, odd_dir, replay, group, key, quarantine, job):
     want = refresh_standings(replay, group, key, quarantine)
     cols = ["race_year", *group, "total_points", "wins", "rank"]
-    got = sorted(tuple(_norm(r[c]) for c in cols) for r in job(spark, odd_dir).collect())
-    assert got == sorted(tuple(_norm(x) for x in v) for v in want.values())
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in job(spark, odd_dir).collect()), key=_nulls_last)
+    assert got == sorted((tuple(_norm(x) for x in v) for v in want.values()), key=_nulls_last)
 
 
 def test_refresh_calculated_race_results(spark, odd_dir, replay):
