@@ -60,11 +60,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def pieces(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about ``size`` bytes in all, or a single longer one."""
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose values in ``column`` have about ``size`` bytes in all, or a single longer one."""
     first, total = 0, 0
-    for i, text in enumerate(batch["text"]):
-        total += len(text.as_buffer()) if text.is_valid else 0
+    for i, value in enumerate(batch[column]):
+        total += len(value.as_buffer()) if value.is_valid else 0
         if total >= size:
             yield batch.slice(first, i + 1 - first)
             first, total = i + 1, 0

@@ -117,15 +117,20 @@ class Trie:
         children = self.a[f"words{level}"]
         if not len(asked) or not len(children):
             return found
-        nodes, back = np.unique(parents[asked], return_inverse=True)
-        low, end = self.pointers[level][nodes][back], self.pointers[level][nodes + 1][back]
-        high, word = end.copy(), words[asked]
+        # Each distinct pair is searched once; a node's pairs stand together.
+        pairs, back = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
+        nodes, word = pairs >> 32, pairs & 0xFFFFFFFF
+        first = np.flatnonzero(np.diff(nodes, prepend=-1))
+        times = np.diff(np.append(first, len(nodes)))
+        low = np.repeat(self.pointers[level][nodes[first]], times)
+        end = np.repeat(self.pointers[level][nodes[first] + 1], times)
+        high = end.copy()
         while (open_ := low < high).any():
             middle = (low + high) >> 1
             less = open_ & (children[np.minimum(middle, len(children) - 1)] < word)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
         hit = (low < end) & (children[np.minimum(low, len(children) - 1)] == word)
-        found[asked[hit]] = low[hit]
+        found[asked] = np.where(hit, low, -1)[back]
         return found
 
     def contexts(self, ids: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -192,21 +197,29 @@ class Places(dict):
 
 
 @lru_cache(maxsize=1)
-def _shared(model) -> tuple[Places, Trie, np.ndarray]:
-    """One vocabulary and trie for all tasks of a Python worker."""
-    words, content, chances = model.value
-    return Places(zip(words, range(len(words)))), Trie.load(content), chances
+def _built(build, model):
+    """What ``build`` makes of a broadcast value, once for all tasks of a Python worker."""
+    return build(*model.value)
+
+
+def _vocabulary(words: list[bytes]) -> Places:
+    return Places(zip(words, range(len(words))))
+
+
+def _model(content: bytes, singles: np.ndarray) -> tuple[Trie, np.ndarray]:
+    # One more value for rare tokens, at -1: their part comes from the table of all counts.
+    return Trie.load(content), np.append(singles, 0.0)
 
 
 class _ByValue:
-    """A broadcast model that workers recognise by its number."""
+    """A broadcast value that workers recognise by its number."""
 
     def __init__(self, spark: SparkSession, *parts):
         self.sent = spark.sparkContext.broadcast(parts)
         self.key = self.sent._jbroadcast.id()
 
     def __reduce__(self):
-        return _restored, (self.sent, self.key)
+        return _Received, (self.sent, self.key)
 
 
 class _Received:
@@ -218,58 +231,79 @@ class _Received:
     __eq__ = lambda self, other: self.key == other.key
 
 
-_restored = _Received
+def encode_documents(docs: DataFrame, trains: Column, words: list[bytes]) -> DataFrame:
+    """Each text as the places of its tokens in the vocabulary, and its rare tokens with their counts.
+
+    Texts are split once, here; all later passes read the places.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _built(_vocabulary, vocabulary)
+        for batch in chain.from_iterable(map(pieces, batches)):
+            ids, rare = [], []
+            for text in batch["text"]:
+                tokens = (text.as_py() or b"").lower().split() + [END]
+                found = np.fromiter(map(places.__getitem__, tokens), dtype="<i4", count=len(tokens))
+                ids.append(found.tobytes())
+                others = Counter(tokens[i] for i in np.flatnonzero(found < 0))
+                rare.append([{"word": w.decode(), "times": n} for w, n in others.items()])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc_id"], batch["held_out"], pa.array(ids, pa.binary()),
+                 pa.array(rare, pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))],
+                names=["row", "doc_id", "held_out", "ids", "rare"])
+
+    vocabulary = _ByValue(docs.sparkSession, words)
+    return staged(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), (~trains).alias("held_out"),
+        F.col("text").cast("binary")).mapInArrow(
+        encode, "row long, doc_id long, held_out boolean, ids binary, rare array<struct<word:string,times:long>>"),
+        "encoded-texts")
 
 
-def _tokens(texts: pa.Array, places: Places) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Tokens of each text, the places of all of them in the vocabulary, and where texts start."""
-    lists = [(text.as_py() or b"").lower().split() + [END] for text in texts]
-    ids = np.fromiter(map(places.__getitem__, chain.from_iterable(lists)), dtype=np.int64)
-    return lists, ids, np.cumsum([0] + [len(words) for words in lists])
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all texts in a row, and where each text starts; the end comes last."""
+    ids = [np.frombuffer(text.as_buffer(), "<i4") for text in texts]
+    return np.concatenate(ids).astype(np.int64), np.cumsum([0] + [len(x) for x in ids])
 
 
-def _count_next(docs: DataFrame, model: _ByValue) -> DataFrame:
+def _count_next(encoded: DataFrame, model: _ByValue) -> DataFrame:
     """Counts of n-grams one longer than the trie's: context node, token, node without the first token."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, trie, _ = _shared(model)
+        trie, _ = _built(_model, model)
         for batch in batches:
-            keys, shorter = [], []
-            for piece in pieces(batch):
-                _, ids, starts = _tokens(piece["text"], places)
+            for piece in pieces(batch, "ids"):
+                ids, starts = _joined(piece["ids"])
                 *_, nodes = trie.contexts(ids, starts[:-1])
                 before = np.concatenate([[-1], nodes[:-1]])
                 before[starts[:-1]] = -1
                 # An n-gram can only be frequent if the one without its first token is.
                 ok = (before >= 0) & (nodes >= 0)
-                keys.append(before[ok] << 32 | ids[ok])
-                shorter.append(nodes[ok])
-            found, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(np.concatenate(shorter)[first]), pa.array(n)], names=["key", "shorter", "n"])
+                found, first, n = np.unique(before[ok] << 32 | ids[ok], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(nodes[ok][first]), pa.array(n)], names=["key", "shorter", "n"])
 
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(count, "key long, shorter long, n long")
+    return (encoded.select("ids").mapInArrow(count, "key long, shorter long, n long")
             .groupBy("key").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")))
 
 
 def score_documents(docs: DataFrame, trains: Column, least_share: float = 1e-6, order: int = ORDER) -> DataFrame:
     """Log10 probability of each text, with that of its single tokens, learned where ``trains``."""
     spark = docs.sparkSession
-    training = docs.where(trains).select("text")
     tokens = F.concat(F.array_remove(F.split(F.coalesce(lower_ascii(F.col("text")), F.lit("")), r"[\x20\x09-\x0D]+"), ""),
                       F.array(F.lit("")))
-    counts = staged(training.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n")),
-                    "token-counts")
+    counts = staged(docs.where(trains).select(F.explode(tokens).alias("word")).groupBy("word")
+                    .agg(F.count("*").alias("n")), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = total + 0.5 * (distinct + 1)
     least = max(1.0, least_share * total)
     common = counts.where(F.col("n") >= least).select(F.col("word").cast("binary"), "n").toPandas()
     words, n = [bytes(w) for w in common["word"]], common["n"].to_numpy(dtype=np.int64)
     singles = np.log10((n + 0.5) / whole)
+    encoded = encode_documents(docs, trains, words)
 
     trie, level_counts, chance = Trie({}), n, 10 ** singles
     for _ in range(2, order + 1):
-        model = _ByValue(spark, words, trie.dump(), singles)
-        found = _count_next(training, model).where(F.col("n") >= max(least, 2)).toPandas()
+        model = _ByValue(spark, trie.dump(), singles)
+        found = _count_next(encoded.where(~F.col("held_out")), model).where(F.col("n") >= max(least, 2)).toPandas()
         key = found["key"].to_numpy(dtype=np.int64)
         if not len(key):
             break
@@ -279,36 +313,30 @@ def score_documents(docs: DataFrame, trains: Column, least_share: float = 1e-6,
         trie, chance = add_level(trie, level_counts, parents, last, seen,
                                  chance[found["shorter"].to_numpy(dtype=np.int64)[rows]])
         level_counts = seen
-    model = _ByValue(spark, words, trie.dump(), singles)
+    model = _ByValue(spark, trie.dump(), singles)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, trie, singles = _shared(model)
-        singles = np.append(singles, 0.0)  # for rare tokens, at -1: their part follows
-        for batch in chain.from_iterable(map(pieces, batches)):
-            lists, ids, starts = _tokens(batch["text"], places)
-            extra, single = trie.extra(ids, starts[:-1])
-            base = singles[ids]
-            sums = lambda x: np.add.reduceat(x, starts[:-1]) if len(lists) else x
-            rare = [Counter(words[i] for i in np.flatnonzero(ids[a:b] < 0))
-                    for words, a, b in zip(lists, starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([
-                batch["row"], batch["doc_id"], batch["held_out"], pa.array(np.diff(starts)),
-                pa.array(sums((ids >= 0).astype(np.int64))), pa.array(sums(base)),
-                pa.array(sums(extra + np.where(single, base, 0.0))),
-                pa.array([[{"word": w.decode(), "times": t} for w, t in r.items()] for r in rare],
-                         pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
-
-    parts = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
-                               (~trains).alias("held_out"), F.col("text").cast("binary")).mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-               "score double, rare array<struct<word:string,times:long>>"), "scores")
+        trie, singles = _built(_model, model)
+        for batch in batches:
+            for piece in pieces(batch, "ids"):
+                ids, starts = _joined(piece["ids"])
+                extra, single = trie.extra(ids, starts[:-1])
+                base = singles[ids]
+                # Every text has an end token, so none is empty.
+                sums = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
+                yield pa.RecordBatch.from_arrays(
+                    [piece["row"], piece["doc_id"], piece["held_out"], pa.array(np.diff(starts)),
+                     sums((ids >= 0).astype(np.int64)), sums(base), sums(extra + np.where(single, base, 0.0))],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+
+    parts = encoded.select("row", "doc_id", "held_out", "ids").mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
     # Rare tokens are no hot keys; each document brings one row for each.
-    rare = (parts.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
+    rare = (encoded.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / whole)).alias("rare_base"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known")))
     more = F.coalesce("rare_base", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
         (F.col("score") + more).alias("score"))
