@@ -21,7 +21,9 @@ other; equal rows are copies of each other; repeats inside one text don't count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +135,7 @@ def longest_match(a: list[bytes], b: list[bytes], shift: int, start: int, end: i
     start, end = max(start, 0, shift), min(end, len(a), len(b) + shift)
     if end - start < SHINGLE:
         return 0, 0, 0.0
-    equal = np.fromiter((x == y for x, y in zip(a[start:end], b[start - shift:end - shift])), dtype=np.int64)
+    equal = np.fromiter(map(eq, a[start:end], b[start - shift:end - shift]), dtype=np.int64)
     sums = np.concatenate([[0], np.cumsum(equal)])
     same = sums[SHINGLE:] - sums[:-SHINGLE] == SHINGLE
     # A run is good while equal shingles outnumber the others eight to one.
@@ -164,17 +166,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                      F.least("last", F.col("rep.last") + shift).alias("last"))
              .where(F.col("last") - F.col("first") + SHINGLE >= least_words))
     links = staged(links.groupBy("tie", "source", "shift").agg(
-        F.min("first").alias("first"), (F.max("last") + SHINGLE).alias("end")), "links")
+        F.min("first").alias("first"), (F.max("last") + SHINGLE).alias("end"))
+        .groupBy("tie", "source").agg(F.collect_list(F.struct("shift", "first", "end")).alias("spans")), "links")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = lru_cache(maxsize=16)(lambda text: text.lower().split())
+        names = ["tie", "source", "shift", "first_word", "n_words", "equal"]
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
-                tie, source, shift, first, end, a, b = (column[i].as_py() for column in batch.columns)
-                match = longest_match(a.lower().split(), b.lower().split(), shift, first, end)
-                if match[1] >= least_words:
-                    rows.append((tie, source, shift, *match))
-            names = ["tie", "source", "shift", "first_word", "n_words", "equal"]
+                tie, source, spans, a, b = (column[i].as_py() for column in batch.columns)
+                for span in spans:
+                    match = longest_match(words(a), words(b), span["shift"], span["first"], span["end"])
+                    if match[1] >= least_words:
+                        rows.append((tie, source, span["shift"], *match))
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
 
     schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("shift", pa.int32()),
@@ -182,9 +187,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     named = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary"))
     linked = staged(links.select("tie").union(links.select("source")).distinct(), "linked-texts")
     texts = staged(named.join(small_side(linked), "tie").dropDuplicates(["tie"]).select("tie", "text"), "texts")
-    found = (links.join(texts.withColumnRenamed("text", "a"), "tie")
-             .join(texts.select(F.col("tie").alias("source"), F.col("text").alias("b")), "source")
-             .select("tie", "source", "shift", "first", "end", "a", "b").mapInArrow(
+    # The last join leaves the pairs of one text together, so that it is split once.
+    found = (links.join(texts.select(F.col("tie").alias("source"), F.col("text").alias("b")), "source")
+             .join(texts.withColumnRenamed("text", "a"), "tie")
+             .select("tie", "source", "spans", "a", "b").mapInArrow(
         verify, "tie long, source long, shift int, first_word int, n_words int, equal double"))
     found = staged(found, "passages")
     own = found.groupBy("source", (F.col("first_word") - F.col("shift")).alias("first_word")).agg(
@@ -195,12 +201,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     # Back from texts to documents; whole texts that several documents share are passages too.
     ids = staged(named.select("doc_id", "tie", F.size(F.split(F.trim(F.col("text").cast("string")), r"[\x20\x09-\x0D]+"))
                               .alias("size")), "document-texts")
-    least = ids.groupBy("tie").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies"))
+    # Written first, so that Spark can split a source that very many passages share.
+    least = staged(ids.groupBy("tie").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies")), "sources")
     copies = (ids.join(least.where("copies > 1"), "tie").where(F.col("size") >= least_words)
               .select("doc_id", F.lit(0).alias("first_word"), F.col("size").alias("n_words"), "source_id",
                       F.lit(1.0).alias("equal")))
     sources = least.select(F.col("tie").alias("source"), "source_id")
-    return (passages.join(sources, "source").join(ids, "tie")
+    return (passages.join(small_side(sources), "source").join(ids, "tie")
             .select("doc_id", "first_word", "n_words", "source_id", "equal").union(copies))
 
 
