@@ -1,18 +1,17 @@
 """Streaming loads of the results feed with Structured Streaming.
 
-Delivery files are read as a file stream.  Every micro-batch is first
-landed, keyed by its batch id, so a batch replayed after a failure replaces
-its own landed rows instead of adding them again.  A delivery is applied
-once it is complete: rows arrive in delivery order, so a delivery is
-complete when rows of a later one have landed, or when the source is
-drained.  Applying runs the same validated, compacted upsert as the batch
-loader; applied deliveries are recorded, and re-applying one leaves the same
-rows, so a stop between the two steps is harmless.  The stream's checkpoint
-records consumed files, and together these make each delivery count once.
-
-With ``season_points`` the job also keeps per race and driver totals of
-points and wins: each applied change adds its new rows and retracts the
-rows it replaces, so a resent race moves points instead of doubling them.
+Delivery files are read as a file stream.  Every micro-batch is first landed,
+keyed by its batch id, so a batch replayed after a failure replaces its own
+landed rows instead of adding them again.  Then the race ranges that the batch
+touches are derived anew from all their landed rows and overwritten.
+
+The stored rows depend on nothing but the landed ones.  So the order in which
+files arrive doesn't matter, a late file counts like any other, and a stop
+between any two writes is mended when the batch is replayed.
+
+With ``season_points`` the job also keeps totals of points and wins per race and
+driver.  They come from the same rows as the results, so a resent race moves
+points instead of doubling them.
 """
 
 from __future__ import annotations
@@ -22,10 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans.loader import ProcessedStore
-from paddock.plans.processed import FeedTables, load_time_value
+from paddock.plans.processed import fact_state, load_time_value, processed_columns
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
-from paddock.sources.tables import read_table, stage, write_table
+from paddock.sources.tables import (RACE_RANGE_COLUMN, overwrite_partitions, race_range, read_table,
+                                    stage, touched_values)
 
 RESULT_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position",
                          "points", "file_date")
@@ -42,7 +41,7 @@ def results_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: in
 
 @dataclass
 class DeliveryUpserter:
-    """foreachBatch handler that lands rows and applies complete deliveries."""
+    """foreachBatch handler that lands rows and renews the race ranges they touch."""
 
     spark: SparkSession
     root: str
@@ -54,82 +53,44 @@ class DeliveryUpserter:
         return f"{self.root}/landing"
 
     @property
-    def log_path(self) -> str:
-        return f"{self.root}/applied"
+    def results_path(self) -> str:
+        return f"{self.root}/results"
 
     @property
     def partials_path(self) -> str:
         return f"{self.root}/season_partials"
 
-    def store(self) -> ProcessedStore:
-        # A fresh file listing of the landed rows on every call.
-        return ProcessedStore(self.spark, f"{self.root}/processed",
-                              FeedTables(self.spark, self.landing), self.source)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{self.landing}/results.parquet"))
-        self.apply(drained=False)
-
-    def _applied(self) -> set[str]:
-        log = read_table(self.spark, self.log_path)
-        return set() if log is None else {r[0] for r in log.select("file_date").collect()}
-
-    def apply(self, drained: bool) -> list[str]:
-        """Apply every complete delivery not applied yet; returns them."""
-        landed_df = read_table(self.spark, f"{self.landing}/results.parquet")
-        if landed_df is None:
-            return []
-        # One row per delivery: the landed calendar is small.
-        landed = sorted(r[0] for r in landed_df.select("file_date").distinct().collect()
-                        if r[0] is not None)
-        applied = self._applied()
-        pending = [d for d in landed if d not in applied]
-        complete = pending if drained else [d for d in pending if d < landed[-1]]
-        if not complete:
-            return []
-        store = self.store()
-        load_time = f"{complete[-1]} 00:00:00"
+        overwrite_partitions(
+            batch.withColumns({RACE_RANGE_COLUMN: race_range("raceId"), "batch_id": F.lit(batch_id)}),
+            self.landing, ["batch_id", RACE_RANGE_COLUMN])
+        landed = read_table(self.spark, self.landing)
+        if landed is None:
+            return
+        arrived = landed.where((F.col("batch_id") == batch_id) & F.col(RACE_RANGE_COLUMN).isNotNull())
+        ranges = touched_values(arrived, RACE_RANGE_COLUMN)
+        if not ranges:
+            return
+        rows = landed.where(F.col(RACE_RANGE_COLUMN).isin(ranges)).select(*batch.columns)
+        last = arrived.agg(F.max("file_date")).first()[0]
+        state = fact_state(rows, FEEDS["results"], load_time=load_time_value(None, last), source=self.source)
+        # Both tables are written from one staged copy.
+        state = stage(state.withColumn(RACE_RANGE_COLUMN, race_range("race_id")), self.spark,
+                      RACE_RANGE_COLUMN, "stream-results")
+        overwrite_partitions(state, self.results_path, RACE_RANGE_COLUMN)
         if self.season_points:
-            self._retract_and_add(store, complete, load_time)
-        store.load_feed("results", complete, load_time)
-        write_table(self.spark.createDataFrame([(d,) for d in complete], "file_date string"),
-                    self.log_path, "append")
-        return complete
-
-    def _retract_and_add(self, store: ProcessedStore, deliveries: list[str],
-                         load_time: str) -> None:
-        change = store.fact_change("results", deliveries, load_time_value(load_time, None))
-        keys = list(FEEDS["results"].processed_key)
-        current = store.read("results")
-        new = change.select(*PARTIAL_KEY, F.col("points").cast("double").alias("points"),
-                            F.when(F.col("position") == 1, 1).otherwise(0).alias("wins"))
-        parts = [new]
-        if current is not None:
-            old = current.join(change.select(*keys), keys, "left_semi").select(
-                *PARTIAL_KEY, (-F.col("points").cast("double")).alias("points"),
-                F.when(F.col("position") == 1, -1).otherwise(0).alias("wins"))
-            parts.append(old)
-        delta = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        delta = delta.groupBy(*PARTIAL_KEY).agg(F.sum("points").alias("points"),
-                                                F.sum("wins").alias("wins"))
-        # Materialise before the results table is rewritten underneath it.
-        delta = stage(delta, self.spark, None, "season-delta")
-        totals = read_table(self.spark, self.partials_path)
-        if totals is None:
-            nxt = delta
-        else:
-            nxt = (totals.unionByName(delta).groupBy(*PARTIAL_KEY)
-                   .agg(F.sum("points").alias("points"), F.sum("wins").alias("wins")))
-        staged = stage(nxt, self.spark, None, "season-partials")
-        write_table(staged, self.partials_path, "overwrite")
+            totals = state.groupBy(RACE_RANGE_COLUMN, *PARTIAL_KEY).agg(
+                F.sum(F.col("points").cast("double")).alias("points"),
+                F.count_if(F.col("position") == 1).alias("wins"))
+            overwrite_partitions(totals, self.partials_path, RACE_RANGE_COLUMN)
 
     def results(self) -> DataFrame | None:
-        return self.store().read("results")
+        stored = read_table(self.spark, self.results_path)
+        return None if stored is None else stored.select(*processed_columns(self.spark, "results"))
 
     def partials(self) -> DataFrame | None:
-        return read_table(self.spark, self.partials_path)
+        stored = read_table(self.spark, self.partials_path)
+        return None if stored is None else stored.drop(RACE_RANGE_COLUMN)
 
 
 def run_results_upsert(spark: SparkSession, feed_dir: str, root: str, checkpoint: str,
@@ -147,7 +108,6 @@ def run_results_upsert(spark: SparkSession, feed_dir: str, root: str, checkpoint
     if stop_after_batches is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        handler.apply(drained=True)
     else:
         query = writer.trigger(processingTime="0 seconds").start()
         while query.isActive and (query.lastProgress is None

@@ -69,3 +69,33 @@ def test_live_positions_stream(spark, tiny, raw_root):
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "last_lap",
         "position", "laps_seen")
     _same(sink.table(), expected)
+
+
+def test_late_files_and_replayed_batches_leave_the_batch_result(spark, tiny):
+    """The first delivery's second half lands last, and each write may be followed by a stop."""
+    raw = FeedTables(spark, tiny).raw("results")
+    first = raw.agg(F.min("file_date")).first()[0]
+    late = (F.col("file_date") == first) & (F.coalesce("resultId", F.lit(0)) % 2 == 1)
+    handler = results.DeliveryUpserter(spark, tempfile.mkdtemp(prefix="paddock-late-"), season_points=True)
+    handler(raw.where(~late), 0)
+    whole, results.overwrite_partitions = results.overwrite_partitions, None
+    try:
+        for writes in (1, 2):
+            done = []
+
+            def stops(*args):
+                if len(done) == writes:
+                    raise InterruptedError
+                done.append(whole(*args))
+
+            results.overwrite_partitions = stops
+            with pytest.raises(InterruptedError):
+                handler(raw.where(late), 1)
+    finally:
+        results.overwrite_partitions = whole
+    handler(raw.where(late), 1)
+    layer = processed_layer(spark, tiny)
+    _same(handler.results().select(*results.RESULT_STREAM_COLUMNS),
+          layer.results().select(*results.RESULT_STREAM_COLUMNS))
+    assert handler.partials().agg(F.sum("points")).first()[0] == pytest.approx(
+        layer.results().agg(F.sum(F.col("points").cast("double"))).first()[0])
