@@ -17,8 +17,8 @@ row, everything is ``und``.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,72 +33,75 @@ LETTER_RUN = r"[\p{L}\p{M}]+"
 LONGEST_RUN = 5
 UNKNOWN = "und"
 CACHED_WORDS = 200_000
+WORDS_AT_ONCE = 1 << 16
 
 
 class WordModel:
-    """Log frequencies of words and character runs, one column for each language."""
+    """Log frequencies of words and character runs: rows of one table, a column for each language."""
 
     def __init__(self, counts: pd.DataFrame):
         """``counts`` has the columns lang, word and n."""
         self.languages = sorted(counts["lang"].unique())
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        words = defaultdict(lambda: np.zeros(len(place)))
-        runs = [defaultdict(lambda: np.zeros(len(place))) for _ in range(LONGEST_RUN)]
-        for lang, word, n in counts[["lang", "word", "n"]].itertuples(index=False):
-            words[word][place[lang]] += n
-            for length in range(1, LONGEST_RUN + 1):
-                for run in self.runs_of(word, length):
-                    runs[length - 1][run][place[lang]] += n
-        self.words, self.runs = self.logs(words), [self.logs(x) for x in runs]
-
-    @staticmethod
-    def logs(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """Log frequencies with half a sighting added, so that none is zero."""
-        if not counts:
-            return {}
-        table = np.stack(list(counts.values())) + 0.5
-        return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
+        lang = counts["lang"].map({name: i for i, name in enumerate(self.languages)}).to_numpy(dtype=np.int64)
+        n = counts["n"].to_numpy(dtype=np.float64)
+        self.rows: list[dict[str, int]] = []
+        self.table = np.zeros((0, len(self.languages)), dtype=np.float32)
+        self._add([[word] for word in counts["word"]], lang, n)
+        for length in range(LONGEST_RUN, 0, -1):
+            self._add([self.runs_of(word, length) for word in counts["word"]], lang, n)
+
+    def _add(self, keys: list[list[str]], lang: np.ndarray, n: np.ndarray) -> None:
+        """Add rows for the keys of every word: half a sighting more each, so that none is zero."""
+        rows, width = {}, len(self.languages)
+        at = np.array([rows.setdefault(key, len(rows)) for some in keys for key in some], dtype=np.int64)
+        times = np.array([len(some) for some in keys], dtype=np.int64)
+        counts = np.bincount(at * width + np.repeat(lang, times), np.repeat(n, times), len(rows) * width)
+        counts = counts.reshape(len(rows), width) + 0.5
+        self.rows.append({key: row + len(self.table) for key, row in rows.items()})
+        self.table = np.concatenate([self.table, np.log(counts / counts.sum(axis=0)).astype(np.float32)])
 
     @staticmethod
     def runs_of(word: str, length: int) -> list[str]:
         edged = f"<{word}>" if length > 1 else word
         return [edged[i:i + length] for i in range(len(edged) - length + 1)]
 
-    def word_scores(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return known
-        for length in range(LONGEST_RUN, 0, -1):
-            known = self.runs[length - 1]
+    def rows_of(self, word: str) -> tuple[int, ...]:
+        """Rows whose mean scores a word: its own, or those of its longest known runs."""
+        words, *runs = self.rows
+        if (known := words.get(word)) is not None:
+            return (known,)
+        for length, known in zip(range(LONGEST_RUN, 0, -1), runs):
             if found := [known[run] for run in self.runs_of(word, length) if run in known]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
-
-    def predictor(self):
-        """A function from a text to its language and score; it remembers recent words."""
-        table, places = np.zeros((CACHED_WORDS, len(self.languages)), dtype=np.float32), {}
-
-        def place(word: str) -> int:
-            if len(places) == CACHED_WORDS:
-                places.clear()
-            table[len(places)] = self.word_scores(word)
-            return places.setdefault(word, len(places))
-
-        def predict(text: str | None) -> tuple[str, float]:
-            words = LETTERS.findall(text.lower()) if text else []
-            if not words or not self.languages:
-                return UNKNOWN, 0.0
-            total = np.zeros(len(self.languages))
-            for at in range(0, len(words), CACHED_WORDS // 2):
-                some = words[at:at + CACHED_WORDS // 2]
-                if len(places) + len(some) > CACHED_WORDS:
-                    places.clear()
-                total += table[[places[w] if w in places else place(w) for w in some]].sum(
-                    axis=0, dtype=np.float64)
-            share = np.exp(total - total.max())
-            best = int(share.argmax())
-            return self.languages[best], float(share[best] / share.sum())
-
-        return predict
+                return tuple(found)
+        return ()
+
+
+class Predictor(dict):
+    """Tells a text's language and score; it remembers the rows of recent words."""
+
+    def __init__(self, model: WordModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        return self.setdefault(word, self.model.rows_of(word))
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        words = LETTERS.findall(text.lower()) if text else []
+        languages = self.model.languages
+        if not words or not languages:
+            return UNKNOWN, 0.0
+        total = np.zeros(len(languages))
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            rows = [self[word] for word in words[at:at + WORDS_AT_ONCE]]
+            sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
+            flat = np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=int(sizes.sum()))
+            total += np.repeat(1 / np.maximum(sizes, 1), sizes) @ self.model.table[flat]
+        share = np.exp(total - total.max())
+        best = int(share.argmax())
+        return languages[best], float(share[best] / share.sum())
 
 
 def fit(labelled: DataFrame, docs_per_language: int = 2_000, words_per_language: int = 30_000) -> WordModel:
@@ -125,13 +128,13 @@ def fit(labelled: DataFrame, docs_per_language: int = 2_000, words_per_language:
 
 def predict_language(model: WordModel, spark: SparkSession):
     """A column function: text to a struct of lang and score."""
-    shared = spark.sparkContext.broadcast(model)
+    # A worker keeps what it was sent, and so the words that its earlier tasks looked up.
+    shared = spark.sparkContext.broadcast(Predictor(model))
 
     @pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        one = shared.value.predictor()
         for texts in batches:
-            yield pd.DataFrame([one(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict
 
