@@ -24,6 +24,8 @@ comes first; equal rows are all written; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -87,23 +89,34 @@ class WordEncoder(dict):
     """Ids of a text as little-endian 32-bit integers, looked up word by word.
 
     The tokenizer never joins characters across blanks, so a text's ids are those
-    of its words in a row.  Most words repeat, and each is encoded once.
+    of its words in a row.  Most words repeat, and each is encoded once.  Words of
+    Latin letters, digits and common marks skip the tokenizer's general splitter:
+    it cuts them into runs of letters, single digits and runs of marks.
     """
 
+    PIECES = re.compile(r"[^\W\d_]+|\d|[\W_]+")
+
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        # An apostrophe can start a suffix, and "<" a special token.
+        marks = [c for c in string.punctuation + string.digits if c not in "'<"]
+        letters = [chr(i) for i in range(0x250) if chr(i).isalpha()]
+        lowered = {c: self.tokenizer.normalizer.normalize_str(c) for c in letters + marks}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(low)[0][0] for c, low in lowered.items() if len(low) == 1}
+        self.simple = frozenset(map(chr, self.spelling))
 
     def __missing__(self, word: str) -> bytes:
-        # The tokenizer lower-cases, and splits letters from what follows them.
-        if word.isascii():
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                return self[word[:-1]] + self[word[-1]]
-            if word.isalpha() and not word.islower():
-                return self[word.lower()]
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if self.simple.issuperset(word):
+            ids = [token.id for piece in self.PIECES.findall(word)
+                   for token in self.model.tokenize(piece.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         out = np.array(ids, dtype="<u4").tobytes()
         if len(self) < CACHED_WORDS:
             self[word] = out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -230,3 +231,12 @@ def test_token_files_hold_every_document(odd_docs, no_docs):
         assert r.start == place
         place += r.n_tokens
     assert token_files.written_documents(no_docs).count() == 0
+
+
+def test_words_are_encoded_as_the_tokenizer_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.word_encoder(file.read())
+    for text in ("İstanbul ĲSSEL ŉa ǅ ſtraße ΣΑΣ naïve éa ẞ", "it's DON'T we'll '' _a_b 12ab3 ²x½ ª º µm x_1",
+                 "<|endoftext|>. a<|startoftext|>b a-b--c...d $5.00 a@b.c", "\t a\r\nb c\x0bd\x1ce\x85f", "0٣a", ""):
+        ids = np.frombuffer(encoder.ids(text), "<u4").tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
