@@ -42,7 +42,7 @@ HEADER = struct.Struct("<4sIIQ")
 MAGIC = b"PLN1"
 BLOCK_IDS = 1 << 16
 SHARD_IDS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 SHARDS = ("part int, first long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, "
           "content binary")
 
@@ -113,11 +113,11 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if self.simple.issuperset(word):
-            ids = [token.id for piece in self.PIECES.findall(word)
-                   for token in self.model.tokenize(piece.translate(self.spelling))]
+            pieces = (word,) if word.isalpha() else self.PIECES.findall(word)
+            ids = [token.id for piece in pieces for token in self.model.tokenize(piece.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        out = np.array(ids, dtype="<u4").tobytes()
+        out = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < CACHED_WORDS:
             self[word] = out
         return out
