@@ -130,22 +130,32 @@ def index_windows(docs: DataFrame, least_words: int) -> DataFrame:
         windows, "tie long, signature long, at int, first int, last int")
 
 
+def longest_run(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """First and last of the longest run of equal shingles that is similar enough.
+
+    ``a`` and ``b`` are their places in two texts, rising in both.  Nine times the equal
+    shingles must reach four times all shingles that both texts have in the run.
+    """
+    gain = 9 * np.arange(len(a)) - 4 * (a + b)
+    # For each end, the earliest start whose gain is not larger.
+    start = np.searchsorted(-np.minimum.accumulate(gain), -gain - 1)
+    last = int(np.argmax(np.minimum(a - a[start], b - b[start])))
+    return int(start[last]), last
+
+
 def longest_match(a: list[bytes], b: list[bytes], shift: int, start: int, end: int) -> tuple[int, int, float]:
-    """Start in ``a``, words and share of equal shingles of the best run of aligned words."""
+    """Start in ``a``, words and share of equal shingles of the longest run of aligned words."""
     start, end = max(start, 0, shift), min(end, len(a), len(b) + shift)
     if end - start < SHINGLE:
         return 0, 0, 0.0
     equal = np.fromiter(map(eq, a[start:end], b[start - shift:end - shift]), dtype=np.int64)
     sums = np.concatenate([[0], np.cumsum(equal)])
-    same = sums[SHINGLE:] - sums[:-SHINGLE] == SHINGLE
-    # A run is good while equal shingles outnumber the others eight to one.
-    gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -8))])
-    low = np.minimum.accumulate(gain)
-    stop = int(np.argmax(gain - low))
-    begin = int(np.argmin(gain[:stop + 1]))
-    if stop == begin:
+    same = start + np.flatnonzero(sums[SHINGLE:] - sums[:-SHINGLE] == SHINGLE)
+    if not len(same):
         return 0, 0, 0.0
-    return start + begin, stop - begin + SHINGLE - 1, float(same[begin:stop].mean())
+    first, last = longest_run(same, same - shift)
+    size = int(same[last] - same[first]) + 1
+    return int(same[first]), size + SHINGLE - 1, (last - first + 1) / size
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:

@@ -166,6 +166,22 @@ def test_passages_shared_by_documents(odd_docs, no_docs):
     assert repeated_passages.repeated_passages(no_docs).count() == 0
 
 
+def shared(spark, *texts):
+    """Passages of texts with made-up words, given as lists."""
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id long, text string")
+    return {(r.doc_id, r.first_word, r.n_words) for r in repeated_passages.repeated_passages(docs).collect()}
+
+
+def made_up(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_a_passage_may_have_a_changed_word(spark):
+    passage = made_up("p", 80)
+    changed = passage[:40] + ["other"] + passage[41:]
+    assert shared(spark, made_up("a", 9) + passage, changed + made_up("b", 30)) == {(0, 9, 80), (1, 0, 80)}
+
+
 def test_languages_of_unseen_documents(odd_docs, no_docs):
     model = language_id.fit(odd_docs.where("doc_id % 2 = 0"))
     predict = language_id.predict_language(model, odd_docs.sparkSession)
