@@ -143,19 +143,31 @@ def longest_run(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return int(start[last]), last
 
 
-def longest_match(a: list[bytes], b: list[bytes], shift: int, start: int, end: int) -> tuple[int, int, float]:
-    """Start in ``a``, words and share of equal shingles of the longest run of aligned words."""
+def similar_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """All separate runs of at least ``least`` shingles, each the longest in what the others leave."""
+    runs, open_ = [], [(0, len(a))]
+    while open_:
+        low, high = open_.pop()
+        if high == low or min(a[high - 1] - a[low], b[high - 1] - b[low]) + 1 < least:
+            continue
+        first, last = (low + k for k in longest_run(a[low:high], b[low:high]))
+        if min(a[last] - a[first], b[last] - b[first]) + 1 >= least:
+            runs.append((first, last))
+            open_ += [(low, first), (last + 1, high)]
+    return runs
+
+
+def matches(a: list[bytes], b: list[bytes], shift: int, start: int, end: int, least: int) -> list[tuple[int, int, float]]:
+    """Start in ``a``, words and share of equal shingles of each run of aligned words."""
     start, end = max(start, 0, shift), min(end, len(a), len(b) + shift)
     if end - start < SHINGLE:
-        return 0, 0, 0.0
+        return []
     equal = np.fromiter(map(eq, a[start:end], b[start - shift:end - shift]), dtype=np.int64)
     sums = np.concatenate([[0], np.cumsum(equal)])
     same = start + np.flatnonzero(sums[SHINGLE:] - sums[:-SHINGLE] == SHINGLE)
-    if not len(same):
-        return 0, 0, 0.0
-    first, last = longest_run(same, same - shift)
-    size = int(same[last] - same[first]) + 1
-    return int(same[first]), size + SHINGLE - 1, (last - first + 1) / size
+    sizes = [(first, last, int(same[last] - same[first]) + 1)
+             for first, last in similar_runs(same, same - shift, least)]
+    return [(int(same[first]), size + SHINGLE - 1, (last - first + 1) / size) for first, last, size in sizes]
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -187,9 +199,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             for i in range(batch.num_rows):
                 tie, source, spans, a, b = (column[i].as_py() for column in batch.columns)
                 for span in spans:
-                    match = longest_match(words(a), words(b), span["shift"], span["first"], span["end"])
-                    if match[1] >= least_words:
-                        rows.append((tie, source, span["shift"], *match))
+                    rows += [(tie, source, span["shift"], *match) for match in matches(
+                        words(a), words(b), span["shift"], span["first"], span["end"], least_words - SHINGLE + 1)]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
 
     schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("shift", pa.int32()),

@@ -182,6 +182,12 @@ def test_a_passage_may_have_a_changed_word(spark):
     assert shared(spark, made_up("a", 9) + passage, changed + made_up("b", 30)) == {(0, 9, 80), (1, 0, 80)}
 
 
+def test_all_passages_of_two_texts_are_found(spark):
+    opening, ending = made_up("o", 90), made_up("e", 80)
+    found = shared(spark, opening + made_up("a", 20) + ending, opening + made_up("b", 20) + ending)
+    assert found == {(doc, *place) for doc in (0, 1) for place in ((0, 90), (110, 80))}
+
+
 def test_languages_of_unseen_documents(odd_docs, no_docs):
     model = language_id.fit(odd_docs.where("doc_id % 2 = 0"))
     predict = language_id.predict_language(model, odd_docs.sparkSession)
