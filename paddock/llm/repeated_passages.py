@@ -4,8 +4,9 @@ Shingles of five words are hashed by several functions.  For one function, the
 shingle with the smallest hash stands for every subsequence around it in which no
 smaller one occurs: these *compact windows* are the nodes of the Cartesian tree over
 the hashes.  All windows of at least ``least_words`` words are indexed under their
-smallest hash, joined with the shingle a little further on, so that a common phrase
-alone groups nothing.  Within a group every window is compared with one
+smallest hash, joined once with the shingle a little before and once with the one a
+little further on, so that a common phrase alone groups nothing; one of the two always
+lies inside the passage.  Within a group every window is compared with one
 representative, never with all others; where two windows overlap when laid over each
 other, the words themselves decide.
 
@@ -33,7 +34,7 @@ from xxhash import xxh64_intdigest
 from .common import read_table, small_side, staged, text_hash
 
 SHINGLE = 5
-# The second shingle of a signature starts this many words after the first.
+# The second shingle of a signature starts this many words before or after the first.
 APART = 12
 FUNCTIONS = 4
 WORDS_AT_ONCE = 1 << 17
@@ -97,11 +98,13 @@ def _signatures(texts: list[list[bytes]], hashes: WordHashes, least: int) -> Ite
         keys = mixed(shingles * factor) >> np.uint64(bits + 1) << np.uint64(bits) | places | np.uint64(1 << 63)
         keys[across] = places[across]
         first, at, last = compact_windows(keys, bits, least)
-        real = (keys[at] >= np.uint64(1 << 63)) & (at + APART <= last)
-        first, at, last = first[real], at[real], last[real]
-        text = np.searchsorted(ends, at, side="right")
-        signature = mixed(shingles[at] * factor + mixed(shingles[at + APART]))
-        yield text, signature.view(np.int64), at - starts[text], first - starts[text], last - starts[text]
+        real = keys[at] >= np.uint64(1 << 63)
+        for apart in (-APART, APART):
+            inside = real & (first <= at + apart) & (at + apart <= last)
+            low, place, high = first[inside], at[inside], last[inside]
+            text = np.searchsorted(ends, place, side="right")
+            signature = mixed(shingles[place] * factor + mixed(shingles[place + apart] + np.uint64(APART + apart)))
+            yield text, signature.view(np.int64), place - starts[text], low - starts[text], high - starts[text]
 
 
 def index_windows(docs: DataFrame, least_words: int) -> DataFrame:

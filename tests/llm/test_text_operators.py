@@ -188,6 +188,23 @@ def test_all_passages_of_two_texts_are_found(spark):
     assert found == {(doc, *place) for doc in (0, 1) for place in ((0, 90), (110, 80))}
 
 
+def test_every_exact_passage_shares_a_signature():
+    # Each hash function alone must find all of them.
+    hashes, missed = repeated_passages.WordHashes(), Counter()
+    for i in range(300):
+        passage = made_up(f"p{i}x", 50)
+        texts = [[w.encode() for w in made_up("a", 70) + passage], [w.encode() for w in passage + made_up("b", 70)]]
+        found = list(repeated_passages._signatures(texts, hashes, 46))
+        for k in range(0, len(found), len(found) // repeated_passages.FUNCTIONS):
+            signatures = [set(), set()]
+            for text, signature, at, *_ in found[k:k + len(found) // repeated_passages.FUNCTIONS]:
+                for side, start in enumerate((70, 0)):
+                    ours = (text == side) & (at >= start) & (at < start + 46)
+                    signatures[side] |= set(signature[ours].tolist())
+            missed[k] += not signatures[0] & signatures[1]
+    assert not any(missed.values())
+
+
 def test_languages_of_unseen_documents(odd_docs, no_docs):
     model = language_id.fit(odd_docs.where("doc_id % 2 = 0"))
     predict = language_id.predict_language(model, odd_docs.sparkSession)
