@@ -7,11 +7,11 @@ the hashes.  All windows of at least ``least_words`` words are indexed under the
 smallest hash, joined once with the shingle a little before and once with the one a
 little further on, so that a common phrase alone groups nothing; one of the two always
 lies inside the passage.  Within a group every window is compared with one
-representative, never with all others; where two windows overlap when laid over each
-other, the words themselves decide.
+representative, never with all others.  From the common shingle on, the equal shingles
+of both texts are followed in either direction, past changed, inserted and missing words.
 
-A passage counts where at least 8 of 9 aligned shingles are equal, which is a
-similarity of 0.8 of the two sets.
+A passage counts where the equal shingles are at least 8 of 9 of those that the two
+texts have there on average, which is a similarity of 0.8 of the two sets.
 
 Equal texts are one text to the index, and all their documents get its passages.
 
@@ -21,10 +21,10 @@ other; equal rows are copies of each other; repeats inside one text don't count.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +83,19 @@ def compact_windows(keys: np.ndarray, bits: int, least: int) -> tuple[np.ndarray
     return first, smallest, last - 1
 
 
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each run of five words."""
+    n = len(words) - SHINGLE + 1
+    return mixed(sum(words[i:i + n] * FACTORS[i] for i in range(SHINGLE)))
+
+
 def _signatures(texts: list[list[bytes]], hashes: WordHashes, least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For many texts at once: text number, signature, place, first and last shingle of each window."""
+    """For many texts at once: text number, signature and place of the smallest shingle of each window."""
     words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), dtype=np.uint64)
     ends = np.cumsum([len(text) for text in texts])
     starts = np.concatenate([[0], ends[:-1]])
-    n = len(words) - SHINGLE + 1
-    shingles = mixed(sum(words[i:i + n] * FACTORS[i] for i in range(SHINGLE)))
+    shingles = shingle_hashes(words)
+    n = len(shingles)
     # Shingles that run into the next text are smaller than all others, and so end every window.
     across = (ends[:-1, None] - np.arange(1, SHINGLE)).ravel()
     places = np.arange(n, dtype=np.uint64)
@@ -101,14 +107,14 @@ def _signatures(texts: list[list[bytes]], hashes: WordHashes, least: int) -> Ite
         real = keys[at] >= np.uint64(1 << 63)
         for apart in (-APART, APART):
             inside = real & (first <= at + apart) & (at + apart <= last)
-            low, place, high = first[inside], at[inside], last[inside]
+            place = at[inside]
             text = np.searchsorted(ends, place, side="right")
             signature = mixed(shingles[place] * factor + mixed(shingles[place + apart] + np.uint64(APART + apart)))
-            yield text, signature.view(np.int64), place - starts[text], low - starts[text], high - starts[text]
+            yield text, signature.view(np.int64), place - starts[text]
 
 
 def index_windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """signature, tie (the text), at, first and last for all compact windows."""
+    """signature, tie (the text) and place of the smallest shingle of all compact windows."""
     least = least_words - SHINGLE + 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,15 +128,14 @@ def index_windows(docs: DataFrame, least_words: int) -> DataFrame:
                     ties.append(tie)
                     size += len(words)
                 if texts and (size >= WORDS_AT_ONCE or i == batch.num_rows - 1):
-                    for text_no, *columns in _signatures(texts, hashes, least):
+                    for text_no, signature, at in _signatures(texts, hashes, least):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.array(ties)[text_no]), pa.array(columns[0]),
-                             *(pa.array(c.astype(np.int32)) for c in columns[1:])],
-                            names=["tie", "signature", "at", "first", "last"])
+                            [pa.array(np.array(ties)[text_no]), pa.array(signature), pa.array(at.astype(np.int32))],
+                            names=["tie", "signature", "at"])
                     texts, ties, size = [], [], 0
 
     return docs.select(text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary")).mapInArrow(
-        windows, "tie long, signature long, at int, first int, last int")
+        windows, "tie long, signature long, at int")
 
 
 def longest_run(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
@@ -160,17 +165,80 @@ def similar_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, in
     return runs
 
 
-def matches(a: list[bytes], b: list[bytes], shift: int, start: int, end: int, least: int) -> list[tuple[int, int, float]]:
-    """Start in ``a``, words and share of equal shingles of each run of aligned words."""
-    start, end = max(start, 0, shift), min(end, len(a), len(b) + shift)
-    if end - start < SHINGLE:
-        return []
-    equal = np.fromiter(map(eq, a[start:end], b[start - shift:end - shift]), dtype=np.int64)
-    sums = np.concatenate([[0], np.cumsum(equal)])
-    same = start + np.flatnonzero(sums[SHINGLE:] - sums[:-SHINGLE] == SHINGLE)
-    sizes = [(first, last, int(same[last] - same[first]) + 1)
-             for first, last in similar_runs(same, same - shift, least)]
-    return [(int(same[first]), size + SHINGLE - 1, (last - first + 1) / size) for first, last, size in sizes]
+class Shingles:
+    """The shingles of a text, in order and sorted."""
+
+    def __init__(self, text: bytes, hashes: WordHashes):
+        words = text.lower().split()
+        self.all = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
+        self.order = np.argsort(self.all, kind="stable")
+        self.sorted = self.all[self.order]
+
+
+def longest_rising(values: np.ndarray) -> np.ndarray:
+    """Places of the longest strictly rising subsequence."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    ends, places, before = [], [], []
+    for k, value in enumerate(values.tolist()):
+        at = bisect_left(ends, value)
+        before.append(places[at - 1] if at else -1)
+        ends[at:at + 1], places[at:at + 1] = [value], [k]
+    kept = [places[-1]]
+    while before[kept[-1]] >= 0:
+        kept.append(before[kept[-1]])
+    return np.array(kept[::-1])
+
+
+def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tuple[int, int, int, int, float]]:
+    """Start and words in ``a``, the same in ``b``, and share of equal shingles of each common passage.
+
+    ``seeds`` are places of equal shingles in both; each passage holds one of them.
+    """
+    low, high = (np.searchsorted(b.sorted, a.all, side=side) for side in ("left", "right"))
+    common = np.flatnonzero(low < high)
+    low, high = low[common], high[common]
+    several = np.flatnonzero(high - low > 1)
+    size = len(b.all) + 1
+    if len(several):
+        # Sorted by shingle, then by place.
+        keys = np.searchsorted(b.sorted, b.sorted) * size + b.order
+    found = set()
+    # Different shingles may, if very rarely, share a signature.
+    seeds = seeds[a.all[seeds[:, 0]] == b.all[seeds[:, 1]]]
+    while len(seeds):
+        at, source_at = seeds[0]
+        places = b.order[low]
+        if len(several):
+            # Of equal shingles, the one nearest to where the seed's shift leads.
+            wanted = np.clip(common[several] - at + source_at, 0, size - 1)
+            after = np.searchsorted(keys, low[several] * size + wanted)
+            right = b.order[np.minimum(after, high[several] - 1)]
+            left = b.order[np.maximum(after - 1, low[several])]
+            places[several] = np.where(abs(left - wanted) < abs(right - wanted), left, right)
+        fits = np.flatnonzero(np.sign(common - at) == np.sign(places - source_at))
+        fits = fits[longest_rising(places[fits])]
+        ours, theirs = common[fits], places[fits]
+        on = np.searchsorted(ours, seeds[:, 0])
+        held = np.minimum(on, len(ours) - 1)
+        passed = (ours[held] == seeds[:, 0]) & (theirs[held] == seeds[:, 1])
+        for first, last in similar_runs(ours, theirs, least):
+            if ((first <= on) & (on <= last) & passed).any():
+                sizes = [int(x[last] - x[first]) + 1 for x in (ours, theirs)]
+                found.add((int(ours[first]), sizes[0] + SHINGLE - 1, int(theirs[first]), sizes[1] + SHINGLE - 1,
+                           2 * (last - first + 1) / sum(sizes)))
+        passed[0] = True
+        seeds = seeds[~passed]
+    return found
+
+
+def same_signature(windows: DataFrame) -> DataFrame:
+    """Windows with the one that stands for their signature: tie, source, and both places as one seed."""
+    groups = windows.groupBy("signature").agg(F.min(F.struct("tie", "at")).alias("rep"), F.max("tie").alias("other"))
+    groups = staged(groups.where(F.col("rep.tie") != F.col("other")).select("signature", "rep"), "groups")
+    seed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("rep.at")
+    return (windows.join(small_side(groups), "signature").where(F.col("tie") != F.col("rep.tie"))
+            .select("signature", "tie", "at", F.col("rep.tie").alias("source"), seed.alias("seed")))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -180,45 +248,33 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     row of its own, with itself as the source.
     """
     windows = staged(index_windows(docs, least_words), "windows")
-    groups = windows.groupBy("signature").agg(
-        F.min(F.struct("tie", "at", "first", "last")).alias("rep"), F.max("tie").alias("other"))
-    groups = staged(groups.where(F.col("rep.tie") != F.col("other")).select("signature", "rep"), "groups")
-    # Laid over each other, two windows share what both reach on either side.
-    shift = F.col("at") - F.col("rep.at")
-    links = (windows.join(small_side(groups), "signature").where(F.col("tie") != F.col("rep.tie"))
-             .select("tie", F.col("rep.tie").alias("source"), shift.alias("shift"),
-                     F.greatest("first", F.col("rep.first") + shift).alias("first"),
-                     F.least("last", F.col("rep.last") + shift).alias("last"))
-             .where(F.col("last") - F.col("first") + SHINGLE >= least_words))
-    links = staged(links.groupBy("tie", "source", "shift").agg(
-        F.min("first").alias("first"), (F.max("last") + SHINGLE).alias("end"))
-        .groupBy("tie", "source").agg(F.collect_list(F.struct("shift", "first", "end")).alias("spans")), "links")
+    links = staged(same_signature(windows).groupBy("tie", "source").agg(F.collect_set("seed").alias("seeds")), "links")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = lru_cache(maxsize=16)(lambda text: text.lower().split())
-        names = ["tie", "source", "shift", "first_word", "n_words", "equal"]
+        hashes = WordHashes()
+        shingles = lru_cache(maxsize=16)(lambda text: Shingles(text, hashes))
         for batch in batches:
             rows = []
-            for i in range(batch.num_rows):
-                tie, source, spans, a, b = (column[i].as_py() for column in batch.columns)
-                for span in spans:
-                    rows += [(tie, source, span["shift"], *match) for match in matches(
-                        words(a), words(b), span["shift"], span["first"], span["end"], least_words - SHINGLE + 1)]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
-
-    schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("shift", pa.int32()),
-                        ("first_word", pa.int32()), ("n_words", pa.int32()), ("equal", pa.float64())])
+            for tie, source, seeds, a, b in zip(*batch.columns):
+                seeds = seeds.values.to_numpy()
+                found = matches(shingles(a.as_py()), shingles(b.as_py()),
+                                np.stack([seeds >> 32, seeds & 0xFFFFFFFF], axis=1), least_words - SHINGLE + 1)
+                rows += [(tie.as_py(), source.as_py(), *match) for match in found]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("first_word", pa.int32()), ("n_words", pa.int32()),
+                        ("source_word", pa.int32()), ("source_words", pa.int32()), ("equal", pa.float64())])
     named = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary"))
     linked = staged(links.select("tie").union(links.select("source")).distinct(), "linked-texts")
     texts = staged(named.join(small_side(linked), "tie").dropDuplicates(["tie"]).select("tie", "text"), "texts")
     # The last join leaves the pairs of one text together, so that it is split once.
     found = (links.join(texts.select(F.col("tie").alias("source"), F.col("text").alias("b")), "source")
              .join(texts.withColumnRenamed("text", "a"), "tie")
-             .select("tie", "source", "spans", "a", "b").mapInArrow(
-        verify, "tie long, source long, shift int, first_word int, n_words int, equal double"))
+             .select("tie", "source", "seeds", "a", "b").mapInArrow(
+        verify, "tie long, source long, first_word int, n_words int, source_word int, source_words int, equal double"))
     found = staged(found, "passages")
-    own = found.groupBy("source", (F.col("first_word") - F.col("shift")).alias("first_word")).agg(
-        F.max("n_words").alias("n_words")).select(
+    own = found.groupBy("source", F.col("source_word").alias("first_word")).agg(
+        F.max("source_words").alias("n_words")).select(
         F.col("source").alias("tie"), "source", "first_word", "n_words", F.lit(1.0).alias("equal"))
     passages = found.select("tie", "source", "first_word", "n_words", "equal").union(own)
 

@@ -205,6 +205,12 @@ def test_every_exact_passage_shares_a_signature():
     assert not any(missed.values())
 
 
+def test_a_passage_may_have_an_inserted_word(spark):
+    passage = made_up("p", 60)
+    longer = passage[:30] + ["more"] + passage[30:]
+    assert shared(spark, made_up("a", 9) + passage, longer + made_up("b", 30)) == {(0, 9, 60), (1, 0, 61)}
+
+
 def test_languages_of_unseen_documents(odd_docs, no_docs):
     model = language_id.fit(odd_docs.where("doc_id % 2 = 0"))
     predict = language_id.predict_language(model, odd_docs.sparkSession)
