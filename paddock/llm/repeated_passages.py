@@ -7,7 +7,10 @@ the hashes.  All windows of at least ``least_words`` words are indexed under the
 smallest hash, joined once with the shingle a little before and once with the one a
 little further on, so that a common phrase alone groups nothing; one of the two always
 lies inside the passage.  Within a group every window is compared with one
-representative, never with all others.  From the common shingle on, the equal shingles
+representative, never with all others.  Where a group has more texts, two of them may
+share a longer passage than each does with the representative; so all stretches of
+``least_words`` words around the common shingle are grouped again, by all their words and
+by their first and last ones, each group with its own representative.  From the common shingle on, the equal shingles
 of both texts are followed in either direction, past changed, inserted and missing words.
 
 A passage counts where the equal shingles are at least 8 of 9 of those that the two
@@ -138,6 +141,42 @@ def index_windows(docs: DataFrame, least_words: int) -> DataFrame:
         windows, "tie long, signature long, at int")
 
 
+class Shingles:
+    """The shingles of a text, in order and sorted."""
+
+    def __init__(self, text: bytes, hashes: WordHashes):
+        words = text.lower().split()
+        self.all = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
+        self.order = np.argsort(self.all, kind="stable")
+        self.sorted = self.all[self.order]
+
+
+def index_stretches(crowded: DataFrame, least_words: int) -> DataFrame:
+    """signature, tie and place of all stretches of ``least_words`` words that hold one of ``places``."""
+    least = least_words - SHINGLE + 1
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for tie, text, places in zip(batch["tie"], batch["text"], batch["places"]):
+                shingles = Shingles(text.as_py(), hashes).all
+                near = np.zeros(len(shingles) + 1, dtype=np.int64)
+                at = places.values.to_numpy()
+                np.add.at(near, np.maximum(at - least + 1, 0), 1)
+                np.add.at(near, at + 1, -1)
+                starts = np.flatnonzero(np.cumsum(near)[:len(shingles) - least + 1])
+                ends = mixed(shingles[starts] + mixed(shingles[starts + least - 1]))
+                whole = ends
+                for apart in range(SHINGLE, least - 1, SHINGLE):
+                    whole = mixed(whole + shingles[starts + apart])
+                for signature in (ends, whole):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(starts), tie.as_py())), pa.array(signature.view(np.int64)),
+                         pa.array(starts.astype(np.int32))], names=["tie", "signature", "at"])
+
+    return crowded.select("tie", "text", "places").mapInArrow(stretches, "tie long, signature long, at int")
+
+
 def longest_run(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """First and last of the longest run of equal shingles that is similar enough.
 
@@ -165,16 +204,6 @@ def similar_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, in
     return runs
 
 
-class Shingles:
-    """The shingles of a text, in order and sorted."""
-
-    def __init__(self, text: bytes, hashes: WordHashes):
-        words = text.lower().split()
-        self.all = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
-        self.order = np.argsort(self.all, kind="stable")
-        self.sorted = self.all[self.order]
-
-
 def longest_rising(values: np.ndarray) -> np.ndarray:
     """Places of the longest strictly rising subsequence."""
     if (np.diff(values) > 0).all():
@@ -193,7 +222,8 @@ def longest_rising(values: np.ndarray) -> np.ndarray:
 def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tuple[int, int, int, int, float]]:
     """Start and words in ``a``, the same in ``b``, and share of equal shingles of each common passage.
 
-    ``seeds`` are places of equal shingles in both; each passage holds one of them.
+    ``seeds`` are sorted places of equal shingles in both; each passage holds one of them.
+    Those inside a passage already found, in both texts, are repeats within it.
     """
     low, high = (np.searchsorted(b.sorted, a.all, side=side) for side in ("left", "right"))
     common = np.flatnonzero(low < high)
@@ -219,15 +249,17 @@ def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tupl
         fits = np.flatnonzero(np.sign(common - at) == np.sign(places - source_at))
         fits = fits[longest_rising(places[fits])]
         ours, theirs = common[fits], places[fits]
-        on = np.searchsorted(ours, seeds[:, 0])
-        held = np.minimum(on, len(ours) - 1)
-        passed = (ours[held] == seeds[:, 0]) & (theirs[held] == seeds[:, 1])
+        held = np.minimum(np.searchsorted(ours, seeds[:, 0]), len(ours) - 1)
+        on_way = (ours[held] == seeds[:, 0]) & (theirs[held] == seeds[:, 1])
+        passed = on_way.copy()
         for first, last in similar_runs(ours, theirs, least):
-            if ((first <= on) & (on <= last) & passed).any():
+            inside = ((ours[first] <= seeds[:, 0]) & (seeds[:, 0] <= ours[last])
+                      & (theirs[first] <= seeds[:, 1]) & (seeds[:, 1] <= theirs[last]))
+            if (inside & on_way).any():
+                passed |= inside
                 sizes = [int(x[last] - x[first]) + 1 for x in (ours, theirs)]
                 found.add((int(ours[first]), sizes[0] + SHINGLE - 1, int(theirs[first]), sizes[1] + SHINGLE - 1,
                            2 * (last - first + 1) / sum(sizes)))
-        passed[0] = True
         seeds = seeds[~passed]
     return found
 
@@ -248,7 +280,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     row of its own, with itself as the source.
     """
     windows = staged(index_windows(docs, least_words), "windows")
-    links = staged(same_signature(windows).groupBy("tie", "source").agg(F.collect_set("seed").alias("seeds")), "links")
+    links = staged(same_signature(windows), "links")
+    named = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary"))
+    linked = staged(links.select("tie").union(links.select("source")).distinct(), "linked-texts")
+    texts = staged(named.join(small_side(linked), "tie").dropDuplicates(["tie"]).select("tie", "text"), "texts")
+
+    crowded = staged(links.groupBy("signature").agg(F.min("tie").alias("one"), F.max("tie").alias("other"))
+                     .where("one != other").select("signature"), "crowded")
+    places = staged(links.join(small_side(crowded), "signature").groupBy("tie").agg(F.collect_set("at").alias("places")),
+                    "places")
+    stretches = staged(index_stretches(texts.join(places, "tie"), least_words), "stretches")
+    links = staged(links.union(same_signature(stretches)).groupBy("tie", "source").agg(
+        F.collect_set("seed").alias("seeds")), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -256,7 +299,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         for batch in batches:
             rows = []
             for tie, source, seeds, a, b in zip(*batch.columns):
-                seeds = seeds.values.to_numpy()
+                seeds = np.sort(seeds.values.to_numpy())
                 found = matches(shingles(a.as_py()), shingles(b.as_py()),
                                 np.stack([seeds >> 32, seeds & 0xFFFFFFFF], axis=1), least_words - SHINGLE + 1)
                 rows += [(tie.as_py(), source.as_py(), *match) for match in found]
@@ -264,9 +307,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     schema = pa.schema([("tie", pa.int64()), ("source", pa.int64()), ("first_word", pa.int32()), ("n_words", pa.int32()),
                         ("source_word", pa.int32()), ("source_words", pa.int32()), ("equal", pa.float64())])
-    named = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), F.col("text").cast("binary"))
-    linked = staged(links.select("tie").union(links.select("source")).distinct(), "linked-texts")
-    texts = staged(named.join(small_side(linked), "tie").dropDuplicates(["tie"]).select("tie", "text"), "texts")
     # The last join leaves the pairs of one text together, so that it is split once.
     found = (links.join(texts.select(F.col("tie").alias("source"), F.col("text").alias("b")), "source")
              .join(texts.withColumnRenamed("text", "a"), "tie")

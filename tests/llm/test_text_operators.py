@@ -211,6 +211,24 @@ def test_a_passage_may_have_an_inserted_word(spark):
     assert shared(spark, made_up("a", 9) + passage, longer + made_up("b", 30)) == {(0, 9, 60), (1, 0, 61)}
 
 
+def test_passages_around_a_common_notice_are_found(spark):
+    # Each notice of 40 words also stands alone in many texts; two texts share ten words more.
+    texts, expected = [], set()
+    for i in range(12):
+        notice = made_up(f"n{i}x", 40)
+        for k in range(8):
+            more = made_up(f"m{i}x", 10) if k < 2 else []
+            expected |= {(len(texts), 20, 50)} if more else set()
+            texts.append(made_up(f"a{i}x{k}x", 20) + notice + more + made_up(f"b{i}x{k}x", 30))
+    assert shared(spark, *texts) == expected
+
+
+def test_repeats_within_a_passage_are_one_passage():
+    text = repeated_passages.Shingles(" ".join(made_up("r", 9) * 20).encode(), repeated_passages.WordHashes())
+    seeds = np.array([[9 * k, 0] for k in range(19)])
+    assert repeated_passages.matches(text, text, seeds, 46) == {(0, 180, 0, 180, 1.0)}
+
+
 def test_languages_of_unseen_documents(odd_docs, no_docs):
     model = language_id.fit(odd_docs.where("doc_id % 2 = 0"))
     predict = language_id.predict_language(model, odd_docs.sparkSession)
