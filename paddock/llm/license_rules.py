@@ -15,7 +15,7 @@ VERSION = r" licen[cs]e(?: v| version| ver)?"
 
 # Every match has one of these, before or after words are set apart, or "cc by".
 OPENERS = ("licen", "gpl", "spdx", "cc0", "creative", "clause", "domain", "reserved", "granted",
-           "redistribution", "warranty", "confidential", "commercial", "openrail", "wtfpl")
+           "redistribution", "warranty", "confidential", "commercial", "openrail", "wtfpl", "attribution")
 
 # Grants that name a license by its identifier; nothing overrides them.
 TAGS = """
@@ -178,7 +178,7 @@ bsd-2-clause | clause | (?:2|two) clause bsd(?: license)?
 bsd-2-clause | simplified | simplified bsd license
 bsd-2-clause | freebsd | freebsd license
 bsd-3-clause | clause | (?:3|three) clause bsd(?: license)?
-bsd-3-clause | revised | (?:new|modified|revised) or (?:new|modified|revised) bsd license
+bsd-3-clause | bsd | (?:new|modified|revised) or (?:new|modified|revised) bsd license
 bsd-3-clause | revised | revised bsd license
 bsd-3-clause | modified | modified bsd license
 bsd-4-clause | clause | (?:4|four) clause bsd(?: license)?
@@ -202,7 +202,7 @@ isc | isc | isc license
 apache | apache | apache software license
 apache | apache | apache licensed
 bsd | bsd | bsd(?: style)? licen[cs]ed?
-bsd | bsd | berkeley software distribution license
+bsd | berkeley | berkeley software distribution license
 gpl | gpl | (?:gnu )?gpl licen[cs]ed?
 gpl | gpl | (?:under|of) the (?:gnu )?gpl
 gpl | general | gnu general public licence
@@ -253,9 +253,9 @@ cc-by-nd | cc | cc by nd
 cc-by-nc-sa | cc | cc by nc sa
 cc-by-nc-nd | cc | cc by nc nd
 cc-by | attribution | creative commons attribution(?: licen[cs]e)?
-cc-by-sa | sharealike | creative commons attribution share ?alike(?: licen[cs]e)?
-cc-by-nc | noncommercial | creative commons attribution non ?commercial(?: licen[cs]e)?
-cc-by-nd | noderivatives | creative commons attribution no ?deriv(?:ative)?s?(?: licen[cs]e)?
+cc-by-sa | alike | creative commons attribution share ?alike(?: licen[cs]e)?
+cc-by-nc | commercial | creative commons attribution non ?commercial(?: licen[cs]e)?
+cc-by-nd | deriv | creative commons attribution no ?deriv(?:ative)?s?(?: licen[cs]e)?
 """
 
 # Signs of terms that name no license.

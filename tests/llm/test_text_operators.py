@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
@@ -42,10 +43,42 @@ def test_a_longer_license_name_covers_the_shorter(odd_docs):
     assert labels == {104: {"apache-2.0"}, 109: {"cc-by-nc-4.0", "license-notice", "cc-by"}}
 
 
-def test_every_license_rule_has_an_opener():
+def shortest_matches(parsed):
+    """What a pattern matches when every optional part is left out, for all its alternatives."""
+    found = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts = [chr(value)]
+        elif kind == "IN":
+            parts = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value]
+        elif kind == "BRANCH":
+            parts = [match for branch in value[1] for match in shortest_matches(branch)]
+        elif kind == "SUBPATTERN":
+            parts = shortest_matches(value[-1])
+        else:
+            assert kind == "MAX_REPEAT", kind
+            parts = ["".join(p) for p in itertools.product(shortest_matches(value[2]), repeat=value[0])]
+        found = [start + part for start in found for part in parts]
+    return found
+
+
+def test_shortest_matches_have_keyword_and_opener():
+    missed = []
     for rule in license_rules.rules():
-        assert "cc by" in rule.pattern or any(
-            o in rule.pattern.replace("[cs]", "") for o in license_rules.OPENERS), rule
+        for match in shortest_matches(re._parser.parse(rule.pattern)):
+            assert re.fullmatch(rule.pattern, match)
+            if rule.keyword not in match or not ("cc by" in match or any(o in match for o in license_rules.OPENERS)):
+                missed.append((rule.label, rule.keyword, match))
+    assert not missed
+
+
+def test_license_names_in_separate_words(spark):
+    names = {"Creative Commons Attribution-Non-Commercial": "cc-by-nc", "Creative Commons Attribution-Share Alike": "cc-by-sa",
+             "Creative Commons Attribution-No Derivative Works": "cc-by-nd", "MIT No Attribution": "mit-0"}
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    found = {r.doc_id: {d["label"] for d in r.detections} for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: {label} for i, label in enumerate(names.values())}
 
 
 def test_benchmark_words_are_covered_exactly(spark, odd_docs, no_docs):
