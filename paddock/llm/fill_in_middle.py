@@ -34,17 +34,17 @@ SKIPPED = 0x184D2A5E  # a zstandard frame of this number is skipped by readers
 ENTRY = struct.Struct("<4Q")  # lines, code points, bytes, stored bytes up to a frame's end
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 ORDERS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
+COMPRESSOR, DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 FILLED = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output binary"
 
 
 def store_frames(parts: Iterable[bytes], frame_bytes: int = FRAME_BYTES) -> bytes:
     """Frames of about ``frame_bytes`` of a text given in parts; a longer line is one frame."""
-    compress = zstandard.ZstdCompressor(level=1).compress
     frames, table, ends, waiting = [], [], (0, 0, 0, 0), b""
 
     def add(frame: bytes) -> None:
         nonlocal ends
-        frames.append(compress(frame))
+        frames.append(COMPRESSOR.compress(frame))
         sizes = (frame.count(b"\n") + (frame[-1] != 10), len(frame.decode()), len(frame), len(frames[-1]))
         ends = tuple(map(sum, zip(ends, sizes)))
         table.append(ENTRY.pack(*ends))
@@ -72,10 +72,9 @@ class Frames:
         n, = struct.unpack_from("<I", content, len(content) - 4)
         table = ENTRY.iter_unpack(content[len(content) - 4 - n * ENTRY.size:len(content) - 4])
         self.lines, self.chars, self.bytes, self.stored = ([0, *column] for column in zip(*table)) if n else [[0]] * 4
-        self.decompress = zstandard.ZstdDecompressor().decompress
 
     def frame(self, i: int) -> bytes:
-        return self.decompress(self.content[self.stored[i]:self.stored[i + 1]])
+        return DECOMPRESSOR.decompress(self.content[self.stored[i]:self.stored[i + 1]])
 
     def cut(self, line: int) -> tuple[int, int]:
         """Bytes and code points before a line's start."""
@@ -137,54 +136,66 @@ def restored(output: Frames, form: str) -> Iterator[bytes]:
         yield from output.read(starts[marker] + len(marker), ends[marker])
 
 
+def fill_batches(batches: Iterator[pa.RecordBatch], seed: int, changed: int,
+                 suffix_first: int) -> Iterator[pa.RecordBatch]:
+    """The columns of ``fill_in_middle`` for batches of doc_id and text."""
+    for batch in (piece for whole in batches for piece in pieces(whole)):
+        rows = []
+        for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            raw = value.as_buffer().to_pybytes() if value.is_valid else b""
+            stored = store_frames([raw])
+            text = Frames(stored)
+            form, first, second = choose(doc_id, text.lines[-1], seed, changed, suffix_first)
+            if not raw or any(marker in raw for marker in (PREFIX, SUFFIX, MIDDLE)):
+                form = "plain"
+            sizes = (None, None)
+            if form != "plain":
+                (first, before), (second, upto) = text.cut(first), text.cut(second)
+                stored, sizes = store_frames(rearranged(text, form, first, second)), (before, upto - before)
+            rows.append((doc_id, text.lines[-1], form, *sizes, stored))
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (
+            pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary()))],
+            [column.split()[0] for column in FILLED.split(", ")])
+
+
+def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each output by its SHA-256 and that of the text restored from it."""
+    def digest(parts: Iterator[bytes]) -> str:
+        state = sha256()
+        for part in parts:
+            state.update(part)
+        return state.hexdigest()
+
+    for batch in batches:
+        digests = []
+        for value, form in zip(batch["output"], batch["form"].to_pylist()):
+            output = Frames(value.as_py())
+            digests.append((digest(output.read()), digest(restored(output, form))))
+        outputs, texts = zip(*digests)
+        yield (batch.drop_columns(["output"]).append_column("output_sha256", pa.array(outputs))
+               .append_column("restored_sha256", pa.array(texts)))
+
+
 def fill_in_middle(docs: DataFrame, seed: int = 7, changed: int = 100, suffix_first: int = 50) -> DataFrame:
     """Rearrange ``changed`` percent of all texts, ``suffix_first`` percent of these as spm.
 
     Columns: doc_id, n (lines), form, prefix_chars, middle_chars (null if plain), and
     output, the rearranged text as frames.
     """
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in pieces(whole)):
-            rows = []
-            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                raw = value.as_buffer().to_pybytes() if value.is_valid else b""
-                stored = store_frames([raw])
-                text = Frames(stored)
-                form, first, second = choose(doc_id, text.lines[-1], seed, changed, suffix_first)
-                if not raw or any(marker in raw for marker in (PREFIX, SUFFIX, MIDDLE)):
-                    form = "plain"
-                sizes = (None, None)
-                if form != "plain":
-                    (first, before), (second, upto) = text.cut(first), text.cut(second)
-                    stored, sizes = store_frames(rearranged(text, form, first, second)), (before, upto - before)
-                rows.append((doc_id, text.lines[-1], form, *sizes, stored))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in FILLED.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(fill, FILLED)
-
-
-def with_digests(filled: DataFrame) -> DataFrame:
-    """Replace the output by its SHA-256 and that of the text restored from it."""
-    def digest(parts: Iterator[bytes]) -> str:
-        state = sha256()
-        for part in parts:
-            state.update(part)
-        return state.hexdigest()
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: fill_batches(batches, seed, changed, suffix_first), FILLED)
+
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outputs = [Frames(value.as_py()) for value in batch["output"]]
-            kept = batch.drop_columns(["output"])
-            yield (kept.append_column("output_sha256", pa.array([digest(o.read()) for o in outputs], pa.string()))
-                   .append_column("restored_sha256", pa.array(
-                       [digest(restored(o, form)) for o, form in zip(outputs, batch["form"].to_pylist())], pa.string())))
+def infill_digests(docs: DataFrame, seed: int = 7, changed: int = 100, suffix_first: int = 50) -> DataFrame:
+    """As ``fill_in_middle``, with output_sha256 and restored_sha256 in place of the output.
 
-    schema = FILLED.replace("output binary", "output_sha256 string, restored_sha256 string")
-    return filled.mapInArrow(digests, schema)
+    Outputs never leave the Python worker that made them.
+    """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: digest_batches(fill_batches(batches, seed, changed, suffix_first)),
+        FILLED.replace("output binary", "output_sha256 string, restored_sha256 string"))
 
 
 def document_infills(spark: SparkSession, folder: str) -> DataFrame:
     """Rearrange all documents and report the digests of outputs and restored texts."""
-    return with_digests(fill_in_middle(read_table(spark, folder, "documents")))
+    return infill_digests(read_table(spark, folder, "documents"))

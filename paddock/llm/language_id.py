@@ -16,23 +16,23 @@ row, everything is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from .common import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
-# The same words in Java's notation.
-LETTER_RUN = r"[\p{L}\p{M}]+"
+# A letter, then letters and the marks that combine with them; Python and Java read it alike.
+LETTER_RUN = r"\p{L}[\p{L}\p{M}]*"
+LETTERS = regex.compile(LETTER_RUN)
 LONGEST_RUN = 5
 UNKNOWN = "und"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 WORDS_AT_ONCE = 1 << 16
 
 
@@ -104,26 +104,20 @@ class Predictor(dict):
         return languages[best], float(share[best] / share.sum())
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 2_000, words_per_language: int = 30_000) -> WordModel:
+def fit(labelled: DataFrame, docs_per_language: int = 1_000) -> WordModel:
     """Fit the model on documents (doc_id, text, lang).
 
-    The bounds hold for each language: how many documents are read, on average,
-    and how many of their most frequent words are kept.
+    ``docs_per_language`` bounds, on average, how many documents of each language are
+    read; all their words are kept.
     """
     labelled = labelled.where("lang is not null").select("doc_id", "text", "lang")
     shares = labelled.groupBy("lang").count().select(
         "lang", (F.lit(float(docs_per_language)) / F.col("count")).alias("share"))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(7)), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
-    words = (sample.select("lang", F.explode(F.regexp_extract_all(
+    return WordModel(sample.select("lang", F.explode(F.regexp_extract_all(
         F.lower("text"), F.lit(LETTER_RUN), F.lit(0))).alias("word"))
-        .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    counts = [words.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(words_per_language)
-              for (lang,) in shares.select("lang").collect()]
-    words.persist()
-    frames = [part.toPandas() for part in counts]
-    words.unpersist()
-    return WordModel(pd.concat(frames) if frames else pd.DataFrame(columns=["lang", "word", "n"]))
+        .groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas())
 
 
 def predict_language(model: WordModel, spark: SparkSession):

@@ -42,7 +42,8 @@ HEADER = struct.Struct("<4sIIQ")
 MAGIC = b"PLN1"
 BLOCK_IDS = 1 << 16
 SHARD_IDS = 1 << 20
-CACHED_WORDS = 1_000_000
+# A worker keeps these for its whole life: about 200 bytes each.
+CACHED_WORDS = 200_000
 SHARDS = ("part int, first long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, "
           "content binary")
 

@@ -21,17 +21,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from .common import read_table
+from .common import read_table, small_side, staged
 
 WORDS = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 6, 7, 8)
 LEAST_LIFT = 4
+CHECK_EVERY = 50
 CACHED_WORDS = 300_000
 
 
@@ -67,22 +69,28 @@ class SeverityModel:
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray,
-                n_features: int, steps: int = 400, rate: float = 0.1, shrink: float = 1e-4):
+                n_features: int, rate: float = 0.1, shrink: float = 1e-4, tolerance: float = 1e-4):
     """Weights and ordered thresholds of a sparse matrix, by gradient steps (Adam).
 
-    Later thresholds are the first plus positive gaps, which keeps them in order.
+    Later thresholds are the first plus positive gaps, which keeps them in order.  Steps
+    end where CHECK_EVERY of them lower the loss by less than ``tolerance`` of it.
     """
     n, n_cuts = len(grades), max(1, int(grades.max(initial=0)))
     params = np.zeros(n_features + n_cuts)
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -500, 500)))
-    for step in range(1, steps + 1):
+    loss = np.inf
+    for step in count(1):
         weights, raw = params[:n_features], params[n_features:]
         cuts = np.cumsum(np.concatenate([raw[:1], np.exp(raw[1:])]))
         total = np.bincount(rows, values * weights[columns], n)
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         high, low = sigmoid(edges[grades + 1] - total), sigmoid(edges[grades] - total)
         chance = np.maximum(high - low, 1e-12)
+        if step % CHECK_EVERY == 0:
+            before, loss = loss, -np.log(chance).mean() + shrink / 2 * weights @ weights
+            if before - loss < tolerance * loss:
+                return weights, cuts
         by_high, by_low = high * (1 - high) / chance, low * (1 - low) / chance
         by_cut = (np.bincount(grades, -by_high, n_cuts + 1)[:n_cuts]
                   + np.bincount(grades, by_low, n_cuts + 1)[1:n_cuts + 1]) / n
@@ -92,11 +100,9 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
         slope = np.concatenate([by_weight + shrink * weights, by_raw])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
         params -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-    raw = params[n_features:]
-    return params[:n_features], np.cumsum(np.concatenate([raw[:1], np.exp(raw[1:])]))
 
 
-def _marked_words(sample: DataFrame, least_docs: int, most_features: int) -> pd.DataFrame:
+def _marked_words(sample: DataFrame, least_docs: int) -> pd.DataFrame:
     """Features found in toxic documents at least LEAST_LIFT times as often as in others."""
     @pandas_udf("array<string>")
     def features(texts: pd.Series) -> pd.Series:
@@ -109,23 +115,21 @@ def _marked_words(sample: DataFrame, least_docs: int, most_features: int) -> pd.
              .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count_if(F.col("grade") == 0).alias("clean")))
     lift = (F.col("toxic") / (F.col("clean") + 0.5)) * ratio
     return (found.where((F.col("toxic") >= least_docs) & (lift >= LEAST_LIFT))
-            .orderBy(F.desc("toxic"), "feature").limit(most_features).toPandas())
+            .orderBy("feature").toPandas())
 
 
-def fit(labelled: DataFrame, docs_per_label: int = 4_000, least_docs: int = 4,
-        most_features: int = 20_000) -> SeverityModel:
-    """Fit the model on documents (doc_id, text, grade); the grade 0 is harmless.
+def fit(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000, least_docs: int = 4) -> SeverityModel:
+    """Fit the model on the texts of ``docs`` with the grades of ``labels``; the grade 0 is harmless.
 
-    The sample's size is bounded on average by ``docs_per_label``, the model's
-    by ``most_features``.
+    About ``docs_per_label`` labels of each grade are drawn, and only their texts are read.
     """
-    labelled = labelled.where("grade is not null")
-    shares = labelled.groupBy("grade").count().select(
+    labels = labels.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int"))
+    shares = labels.groupBy("grade").count().select(
         "grade", (F.lit(float(docs_per_label)) / F.col("count")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    sample = (labelled.join(F.broadcast(shares), "grade").where(draw < F.col("share"))
-              .select("doc_id", "text", F.col("grade").cast("int")).persist())
-    marked = _marked_words(sample, least_docs, most_features)
+    drawn = staged(labels.join(F.broadcast(shares), "grade").where(draw < F.col("share")).drop("share"), "labels")
+    sample = docs.select("doc_id", "text").join(small_side(drawn), "doc_id").persist()
+    marked = _marked_words(sample, least_docs)
     place = {f: i for i, f in enumerate(marked["feature"])}
 
     @pandas_udf("array<int>")
@@ -168,5 +172,5 @@ def document_severity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where("toxic is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("grade"))
-    found = score_severity(docs, fit(docs.join(labels, "doc_id")))
+    found = score_severity(docs, fit(docs, labels))
     return found.withColumn("toxic", F.col("toxic_share") > 0.5)

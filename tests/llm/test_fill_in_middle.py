@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from hypothesis import given, strategies as st
 
-from paddock.llm.fill_in_middle import (Frames, choose, fill_in_middle, restored, store_frames, with_digests)
+from paddock.llm.fill_in_middle import Frames, fill_in_middle, infill_digests, store_frames
 
 
 def expected(doc_id, text):
@@ -50,7 +50,7 @@ def test_outputs_equal_string_slices(lined_docs):
 
 def test_texts_are_restored_from_outputs(lined_docs):
     hashed = lambda text: sha256((text or "").encode()).hexdigest()
-    found = [(r.doc_id, r.restored_sha256, r.output_sha256) for r in with_digests(fill_in_middle(lined_docs)).collect()]
+    found = [(r.doc_id, r.restored_sha256, r.output_sha256) for r in infill_digests(lined_docs).collect()]
     wanted = [(r.doc_id, hashed(r.text), hashed(expected(r.doc_id, r.text)[-1])) for r in lined_docs.collect()]
     assert sorted(found, key=repr) == sorted(wanted, key=repr)
 
@@ -64,8 +64,8 @@ def test_shares_of_forms(lined_docs):
 @given(st.text(alphabet="ab\né<PSM>", max_size=80), st.integers(1, 9), st.data())
 def test_frames_give_any_part(text, size, data):
     raw = text.encode()
-    stored = store_frames([raw[:5], raw[5:]], size) if raw[:5].decode(errors="ignore").encode() == raw[:5] else store_frames([raw], size)
-    frames, lines = Frames(stored), re.findall(r"[^\n]*\n|[^\n]+", text)
+    half = len(text[:40].encode())
+    frames, lines = Frames(store_frames([raw[:half], raw[half:]], size)), re.findall(r"[^\n]*\n|[^\n]+", text)
     start, end = sorted(data.draw(st.tuples(st.integers(0, len(raw)), st.integers(0, len(raw)))))
     assert b"".join(frames.read(start, end)) == raw[start:end]
     line = data.draw(st.integers(0, len(lines)))

@@ -184,11 +184,13 @@ def test_toxicity_ranks_insults_above_clean_texts(spark, odd_docs):
     data = [(i, f"plain words number {i % 7} " + ("grumblex zogbrain " * (i % 3 + 1) if i % 4 == 0 else "here"),
              int(i % 4 == 0)) for i in range(200)]
     labelled = spark.createDataFrame(data, "doc_id long, text string, grade int")
-    model = toxicity.fit(labelled)
+    labels = labelled.select("doc_id", "grade")
+    model = toxicity.fit(labelled, labels)
     found = {r.doc_id: r for r in toxicity.score_severity(labelled, model).collect()}
     assert all((found[i].toxic_share > 0.5) == bool(grade) for i, _, grade in data)
     assert toxicity.score_severity(odd_docs, model).where("toxic_share > 0.5").count() == 0
-    assert toxicity.score_severity(odd_docs, toxicity.fit(labelled.limit(0))).where("grade > 0").count() == 0
+    assert toxicity.score_severity(labelled.limit(0), toxicity.fit(labelled.limit(0), labels)).count() == 0
+    assert toxicity.score_severity(odd_docs, toxicity.fit(labelled, labels.limit(0))).where("grade > 0").count() == 0
 
 
 def test_passages_shared_by_documents(odd_docs, no_docs):
@@ -272,6 +274,17 @@ def test_languages_of_unseen_documents(odd_docs, no_docs):
     assert language_id.known_languages(no_docs).count() == 0
 
 
+def test_number_signs_are_no_letters_and_marks_belong_to_words(spark):
+    rows = [(1, "किताब पढ़ो", "hi"), (2, "read a book", "en"), (3, "½ ² ① ٣", None), (4, "\u0301 \u0302", None),
+            (5, "ए किताब", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    assert model.rows_of("किताब") == (model.rows[0]["किताब"],)
+    predict = language_id.predict_language(model, spark)
+    found = dict(docs.select("doc_id", predict("text")["lang"]).collect())
+    assert found == {1: "hi", 2: "en", 3: "und", 4: "und", 5: "hi"}
+
+
 def test_mix_comes_near_its_targets(odd_docs, no_docs):
     found = source_mix.mix_sizes(odd_docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
