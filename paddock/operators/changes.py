@@ -2,12 +2,15 @@
 
 Each returns the next rows of the table; :mod:`paddock.plans.loader` stores
 them with partition-scoped rewrites.  Keys compare with plain equality, so
-NULL keys never match (a row with a NULL key is inserted again on replay).
+NULL keys never match (a row with a NULL key is inserted again on replay),
+unless a function is told that they do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +30,38 @@ class DuplicateSourceKey(ValueError):
     """Several source rows share one merge key."""
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace matched rows, insert new ones, keep the rest."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
-    return kept.unionByName(source.select(*target.columns))
+def same_key(keys: Sequence[str], nulls_match: bool = False) -> Column:
+    """Equality of the keys of two frames with the aliases ``t`` and ``s``."""
+    return reduce(and_, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if nulls_match
+                         else F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], nulls_match: bool = False,
+           newest: str | None = None) -> DataFrame:
+    """Replace matched rows, insert new ones, keep the rest.
+
+    With ``newest`` the greater value of that column wins: source rows older
+    than the target rows of their key stay out, so loading an old delivery
+    again changes nothing.  Several source rows of one key all replace it.
+    """
+    t, s, same = target.alias("t"), source.select(*target.columns).alias("s"), same_key(keys, nulls_match)
+    if newest is None:
+        return t.join(s, same, "left_anti").unionByName(s)
+    kept = t.join(s, same & (F.col(f"s.{newest}") >= F.col(f"t.{newest}")), "left_anti")
+    return kept.unionByName(s.join(t, same & (F.col(f"t.{newest}") > F.col(f"s.{newest}")), "left_anti"))
+
+
+def count_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str],
+                  group: str) -> tuple[int, int, int]:
+    """What an upsert would do: rows inserted, rows updated, and distinct ``group`` values of both.
+
+    A matched row counts as updated if a column of ``compare`` differs; NULLs equal each other.
+    """
+    joined = source.alias("s").join(target.withColumn("_held", F.lit(True)).alias("t"), same_key(keys, True), "left")
+    new = F.col("t._held").isNull()
+    differs = ~new & ~reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in compare])
+    return tuple(joined.agg(F.count_if(new), F.count_if(differs),
+                            F.count_distinct(F.when(new | differs, F.col(f"s.{group}")))).first())
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

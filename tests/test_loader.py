@@ -62,7 +62,9 @@ def test_replace_mode_keeps_every_row_of_the_latest_race_delivery(spark, tiny, d
 def test_load_all_resumes_after_a_stop(spark, delivered):
     root = tempfile.mkdtemp(prefix="paddock-layer-")
     loader.load_all_deliveries(spark, delivered, root, batch=2, stop_after=2)
-    resumed = loader.load_all_deliveries(spark, delivered, root, batch=2, restart=True)
+    with pytest.raises(FileNotFoundError):
+        loader.active_layer(spark, root)
+    resumed = loader.load_all_deliveries(spark, delivered, root, batch=2)
     fresh_root = tempfile.mkdtemp(prefix="paddock-layer-")
     fresh = loader.load_all_deliveries(spark, delivered, fresh_root)
     _same(resumed, fresh)
