@@ -59,7 +59,7 @@ def count_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], com
     """
     joined = source.alias("s").join(target.withColumn("_held", F.lit(True)).alias("t"), same_key(keys, True), "left")
     new = F.col("t._held").isNull()
-    differs = ~new & ~reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in compare])
+    differs = ~new & ~reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in compare], F.lit(True))
     return tuple(joined.agg(F.count_if(new), F.count_if(differs),
                             F.count_distinct(F.when(new | differs, F.col(f"s.{group}")))).first())
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.functions.scalars import lap_time_ms, minute_time_ms
 from paddock.plans.processed import (DRIVERS_STATE_SQL, LAP_TIMES_STATE_SQL,
                                      PIT_STOPS_STATE_SQL, QUALIFYING_STATE_SQL, RACES_STATE_SQL,
-                                     RESULTS_STATE_SQL, processed_layer)
+                                     RESULTS_STATE_SQL, undated_layer)
 
 
 # ---------------------------------------------------------------------------
@@ -222,74 +222,74 @@ def team_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def lap_time_summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return lap_time_summary(processed_layer(spark, folder).lap_times())
+    return lap_time_summary(undated_layer(spark, folder).lap_times())
 
 
 def circuit_lap_records_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return circuit_lap_records(layer.lap_times(), layer.races())
 
 
 def position_changes_report(spark: SparkSession, folder: str) -> DataFrame:
-    return position_changes(processed_layer(spark, folder).lap_times())
+    return position_changes(undated_layer(spark, folder).lap_times())
 
 
 def lap_time_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return lap_time_quantiles(layer.lap_times(), layer.races())
 
 
 def distinct_drivers_per_season_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return distinct_drivers_per_season(layer.lap_times(), layer.races())
 
 
 def neutralised_laps_report(spark: SparkSession, folder: str) -> DataFrame:
-    return neutralised_laps(processed_layer(spark, folder).lap_times())
+    return neutralised_laps(undated_layer(spark, folder).lap_times())
 
 
 def lap_time_text_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    return lap_time_text_check(processed_layer(spark, folder).feeds.raw("lap_times"))
+    return lap_time_text_check(undated_layer(spark, folder).feeds.raw("lap_times"))
 
 
 def pit_stop_summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return pit_stop_summary(processed_layer(spark, folder).pit_stops())
+    return pit_stop_summary(undated_layer(spark, folder).pit_stops())
 
 
 def pit_stop_anomalies_report(spark: SparkSession, folder: str) -> DataFrame:
-    return pit_stop_anomalies(processed_layer(spark, folder).pit_stops())
+    return pit_stop_anomalies(undated_layer(spark, folder).pit_stops())
 
 
 def grid_to_finish_gain_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return grid_to_finish_gain(layer.results(), layer.races())
 
 
 def teammate_qualifying_duels_report(spark: SparkSession, folder: str) -> DataFrame:
-    return teammate_qualifying_duels(processed_layer(spark, folder).qualifying())
+    return teammate_qualifying_duels(undated_layer(spark, folder).qualifying())
 
 
 def qualifying_best_times_report(spark: SparkSession, folder: str) -> DataFrame:
-    return qualifying_best_times(processed_layer(spark, folder).qualifying())
+    return qualifying_best_times(undated_layer(spark, folder).qualifying())
 
 
 def championship_progression_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return championship_progression(layer.results(), layer.races())
 
 
 def race_winner_margins_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return race_winner_margins(layer.results(), layer.races())
 
 
 def driver_career_summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return driver_career_summary(layer.results(), layer.races(), layer.drivers())
 
 
 def team_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return team_reliability(layer.results(), layer.races())
 
 

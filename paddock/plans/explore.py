@@ -13,7 +13,7 @@ from paddock.operators.latest import latest_listing
 from paddock.operators.ranking import rank_in_group
 from paddock.plans import presentation as pres
 from paddock.plans.processed import (CIRCUITS_STATE_SQL, DRIVERS_STATE_SQL, RACES_STATE_SQL,
-                                     processed_layer)
+                                     undated_layer)
 
 DEFAULT_SEASONS = (2019, 2020)
 JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "full": "full"}
@@ -206,13 +206,13 @@ def results_in_seasons_report(spark: SparkSession, folder: str,
 
 
 def races_in_window_report(spark: SparkSession, folder: str) -> DataFrame:
-    return races_in_window(processed_layer(spark, folder).races())
+    return races_in_window(undated_layer(spark, folder).races())
 
 
 def races_at_circuit_report(spark: SparkSession, folder: str, season: int = 2020,
                             circuit_name: str | None = None) -> DataFrame:
     """Races of a season at a circuit; by default the circuit of the season's opening race."""
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     races, circuits = layer.races(), layer.circuits()
     if circuit_name is None:
         opening = (races.where(F.col("race_year") == season)
@@ -224,26 +224,26 @@ def races_at_circuit_report(spark: SparkSession, folder: str, season: int = 2020
 
 
 def race_calendar_report(spark: SparkSession, folder: str) -> DataFrame:
-    return race_calendar(processed_layer(spark, folder).races())
+    return race_calendar(undated_layer(spark, folder).races())
 
 
 def driver_name_parts_report(spark: SparkSession, folder: str) -> DataFrame:
-    return driver_name_parts(processed_layer(spark, folder).feeds.raw("drivers"))
+    return driver_name_parts(undated_layer(spark, folder).feeds.raw("drivers"))
 
 
 def races_with_circuits_report(spark: SparkSession, folder: str, season: int = 2020,
                                how: str = "full") -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return races_with_circuits(layer.races(), layer.circuits(), season, how)
 
 
 def circuits_used_report(spark: SparkSession, folder: str, season: int = 2020) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return circuits_used(layer.races(), layer.circuits(), season)
 
 
 def circuits_unused_report(spark: SparkSession, folder: str, season: int = 2020) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return circuits_unused(layer.races(), layer.circuits(), season)
 
 
@@ -262,7 +262,7 @@ def distinct_seasons_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_overview_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return results_overview(pres.race_results_from_layer(layer), layer.drivers())
 
 
@@ -272,7 +272,7 @@ def nationality_points_report(spark: SparkSession, folder: str,
 
 
 def oldest_drivers_by_nationality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return oldest_drivers_by_nationality(processed_layer(spark, folder).drivers())
+    return oldest_drivers_by_nationality(undated_layer(spark, folder).drivers())
 
 
 def driver_season_summary_report(spark: SparkSession, folder: str,

@@ -7,6 +7,8 @@ rewrites the race-range partitions that hold changed rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from paddock.plans.processed import (FeedTables, dimension_state, fact_state, lo
                                      shape_fact, validated_fact_rows)
 from paddock.session import work_dir
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
-from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, clear_partitions,
-                                    create_table_if_missing, race_range, read_table,
+from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, create_database,
+                                    create_table_if_missing, delete_from_table, race_range, read_table,
                                     read_table_or_empty, rewrite_partitions, touched_values,
                                     write_table)
 
@@ -57,23 +59,6 @@ def update_in_place(spark: SparkSession, path: str, cond, assignments) -> None:
                        RACE_RANGE_COLUMN, "update")
 
 
-def delete_in_place(spark: SparkSession, path: str, cond) -> None:
-    """DELETE … WHERE on a stored table; partitions left empty are cleared."""
-    target = _target(spark, path)
-    touched = touched_values(target.where(F.coalesce(cond, F.lit(False))), RACE_RANGE_COLUMN)
-    if not touched:
-        return
-    current = target.where(F.col(RACE_RANGE_COLUMN).isin(touched))
-    nxt = C.delete_where(current, cond)
-    rewrite_partitions(spark, path, nxt, RACE_RANGE_COLUMN, "delete")
-    remaining = set(touched_values(_target(spark, path)
-                                   .where(F.col(RACE_RANGE_COLUMN).isin(touched)),
-                                   RACE_RANGE_COLUMN))
-    emptied = [v for v in touched if v not in remaining]
-    data_schema = target.drop(RACE_RANGE_COLUMN).schema
-    clear_partitions(spark, path, RACE_RANGE_COLUMN, emptied, data_schema)
-
-
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys, how: str) -> None:
     """Keyed merge of ``source`` into a stored table: ``upsert`` or ``insert_missing``."""
     target = _target(spark, path)
@@ -125,9 +110,12 @@ def delete_lower_finishes(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedTables(spark, folder)
     last = feeds.last_delivery()
     state = fact_state(feeds.raw("results"), FEEDS["results"], last, load_time_value(None, last))
-    path = store_results(spark, state)
-    delete_in_place(spark, path, F.col("position") > 10)
-    return read_results(spark, path).select(*RESULT_BRIEF)
+    database = f"processed_{uuid.uuid4().hex[:12]}"
+    create_database(spark, database, work_dir(spark, database))
+    state.withColumn(RACE_RANGE_COLUMN, race_range("race_id")).write.partitionBy(RACE_RANGE_COLUMN).saveAsTable(
+        f"{database}.results")
+    delete_from_table(spark, f"{database}.results", F.col("position") > 10, RACE_RANGE_COLUMN)
+    return spark.table(f"{database}.results").select(*RESULT_BRIEF)
 
 
 def insert_missing_results(spark: SparkSession, folder: str, first: str | None = None,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import minute_time_ms
 from paddock.operators.ranking import global_rank
-from paddock.plans.processed import processed_layer
+from paddock.plans.processed import undated_layer
 from paddock.sources.tables import stage
 
 STRENGTH_ITERATIONS = 25
@@ -169,14 +169,14 @@ def top_ten_model(features: DataFrame, train_last_season: int = TRAIN_LAST_SEASO
 def era_adjusted_strength(spark: SparkSession, folder: str,
                           iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
     """Driver and team strengths on one scale across all seasons."""
-    drivers, teams = fit_strengths(spark, processed_layer(spark, folder).results(), iterations)
+    drivers, teams = fit_strengths(spark, undated_layer(spark, folder).results(), iterations)
     return strengths_table(drivers, teams)
 
 
 def top_ten_finish_model(spark: SparkSession, folder: str,
                          train_last_season: int = TRAIN_LAST_SEASON) -> DataFrame:
     """Predicted top-ten probability for every car of the held-out seasons."""
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     feats = stage(finish_features(layer.results(), layer.qualifying(), layer.races()),
                   spark, None, "finish-features")
     _, predicted = top_ten_model(feats, train_last_season)

@@ -17,7 +17,7 @@ from paddock.functions.scalars import position_points
 from paddock.operators.ranking import rank_in_group
 from paddock.plans.processed import (CIRCUITS_STATE_SQL, CONSTRUCTORS_STATE_SQL,
                                      DRIVERS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
-                                     ProcessedLayer, processed_layer)
+                                     ProcessedLayer, processed_layer, undated_layer)
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -84,25 +84,19 @@ def constructor_standings(race_results_rows: DataFrame) -> DataFrame:
 
 
 def calculated_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
-                       constructors: DataFrame, keep_ids: bool = False) -> DataFrame:
+                       constructors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Era-neutral scores: every top-ten finish scores eleven minus its position.
 
-    NULL positions are out.  With ``keep_ids`` the driver and race ids stay,
+    NULL positions are out.  ``keep`` names id columns of the results that stay,
     as the merged score table needs them.
     """
     r = results.where(F.col("position") <= 10).select(
-        "race_id", "driver_id", "constructor_id", "position", "points")
+        "result_id", "race_id", "driver_id", "constructor_id", "position", "points")
     ra = races.select("race_id", "race_year")
     dr = drivers.select("driver_id", F.col("name").alias("driver_name"))
     co = constructors.select("constructor_id", F.col("name").alias("team_name"))
     joined = r.join(dr, "driver_id").join(co, "constructor_id").join(ra, "race_id")
-    cols = ["race_year", "team_name"]
-    if keep_ids:
-        cols += ["driver_id"]
-    cols += ["driver_name"]
-    if keep_ids:
-        cols += ["race_id"]
-    return joined.select(*cols, "position", "points",
+    return joined.select("race_year", "team_name", "driver_name", *keep, "position", "points",
                          position_points("position").cast("int").alias("calculated_points"))
 
 
@@ -116,20 +110,20 @@ def race_results_all(spark, folder: str, load_time=None) -> DataFrame:
 
 
 def driver_standings_report(spark, folder: str) -> DataFrame:
-    return driver_standings(race_results_all(spark, folder))
+    return driver_standings(race_results_from_layer(undated_layer(spark, folder)))
 
 
 def driver_standings_by_team_report(spark, folder: str) -> DataFrame:
-    return driver_standings_by_team(race_results_all(spark, folder))
+    return driver_standings_by_team(race_results_from_layer(undated_layer(spark, folder)))
 
 
 def constructor_standings_report(spark, folder: str) -> DataFrame:
-    return constructor_standings(race_results_all(spark, folder))
+    return constructor_standings(race_results_from_layer(undated_layer(spark, folder)))
 
 
 def calculated_race_results(spark, folder: str) -> DataFrame:
     """Full rebuild of the era-neutral scores over the current processed tables."""
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return calculated_results(layer.results(), layer.races(), layer.drivers(),
                               layer.constructors())
 

@@ -308,6 +308,11 @@ def processed_layer(spark: SparkSession, folder: str, as_of: str | None = None,
     return ProcessedLayer(FeedTables(spark, folder), as_of, load_time, source)
 
 
+def undated_layer(spark: SparkSession, folder: str) -> ProcessedLayer:
+    """The processed layer for jobs that return no load times: no feed is read to find one."""
+    return processed_layer(spark, folder, load_time="1970-01-01 00:00:00")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw feeds registered under their names)
 # ---------------------------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.feeds import FACTS, FEEDS
-from paddock.plans.processed import RESULTS_STATE_SQL, FeedTables, processed_layer
+from paddock.plans.processed import RESULTS_STATE_SQL, FeedTables, undated_layer
 
 # The first delivery carries all history up to and including this date.
 FIRST_DELIVERY = "2021-03-21"
@@ -110,7 +110,7 @@ def orphan_results(results: DataFrame, feeds: FeedTables) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def delivery_load_audit_report(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery_load_audit(processed_layer(spark, folder).results())
+    return delivery_load_audit(undated_layer(spark, folder).results())
 
 
 def delivery_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_results_report(spark: SparkSession, folder: str) -> DataFrame:
-    layer = processed_layer(spark, folder)
+    layer = undated_layer(spark, folder)
     return orphan_results(layer.results(), layer.feeds)
 
 

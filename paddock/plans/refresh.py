@@ -177,12 +177,12 @@ def score_segments(layer: ProcessedLayer) -> tuple[DataFrame, DataFrame]:
     return seg, calendar
 
 
-def merged_scores(segments: DataFrame, created: Column) -> DataFrame:
-    """The merged score table after every run.
+def score_spans(segments: DataFrame) -> DataFrame:
+    """The merged score table after every run, with the first and last run that produced each row.
 
     A key (driver, race) is inserted by the first run producing it, which
     fixes its season, team and driver names; each later run producing it
-    overwrites position, points and score and stamps the update time.  Rows
+    overwrites position, points and score.  Rows
     no run produces again keep their last values.  When several result rows
     produce one key in the same run, the lowest result id is taken.
     """
@@ -190,15 +190,20 @@ def merged_scores(segments: DataFrame, created: Column) -> DataFrame:
     last = F.max(F.struct("s_to", (-F.col("result_id")).alias("neg_id"), "position", "points"))
     per_key = (segments.groupBy("driver_id", "race_id")
                .agg(first.alias("_f"), last.alias("_l")))
-    last_run = F.col("_l.s_to") - 1
     return per_key.select(
         F.col("_f.race_year").alias("race_year"), F.col("_f.team_name").alias("team_name"),
         "driver_id", F.col("_f.driver_name").alias("driver_name"), "race_id",
         F.col("_l.position").alias("position"),
         F.col("_l.points").cast("int").alias("points"),
         position_points(F.col("_l.position")).cast("int").alias("calculated_points"),
-        created.alias("created_date"),
-        F.when(last_run > F.col("_f.s_from"), created).alias("updated_date"))
+        F.col("_f.s_from").alias("first_run"), (F.col("_l.s_to") - 1).alias("last_run"))
+
+
+def merged_scores(segments: DataFrame, created: Column) -> DataFrame:
+    """The merged score table; rows that more than one run produced have an update time."""
+    return score_spans(segments).withColumns({
+        "created_date": created, "updated_date": F.when(F.col("last_run") > F.col("first_run"), created)}).drop(
+        "first_run", "last_run")
 
 
 # ---------------------------------------------------------------------------

@@ -23,6 +23,7 @@ from paddock.session import work_dir
 # race, which would make one tiny file per race.
 RACE_RANGE_COLUMN = "race_range"
 RACES_PER_RANGE = 256
+LAYER_MARK = "paddock.layer"
 
 
 def race_range(race_id_col: str = "race_id", width: int = RACES_PER_RANGE) -> F.Column:
@@ -91,6 +92,12 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def in_partitions(col: str, values: Sequence) -> F.Column:
+    """Whether a layout column holds one of ``values``, NULL being a value too."""
+    found = F.col(col).isin([v for v in values if v is not None])
+    return found | F.col(col).isNull() if None in values else found
+
+
 def align_to(df: DataFrame, target: DataFrame) -> DataFrame:
     """Columns in the target's order and types, matched by name."""
     types = dict(target.dtypes)
@@ -131,13 +138,48 @@ def permanent_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """A database whose tables lie below ``location``, marked as made by this library."""
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}' WITH DBPROPERTIES ('{LAYER_MARK}' = 'true')")
+
+
+def drop_database(spark: SparkSession, name: str) -> None:
+    """Let the catalog drop a database with all its tables; only one that ``create_database`` made."""
+    if not spark.catalog.databaseExists(name):
+        return
+    details = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED {name}").collect()}
+    if LAYER_MARK not in details.get("Properties", ""):
+        raise ValueError(f"database {name} was not created as a layer and is not dropped")
+    spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def delete_from_table(spark: SparkSession, name: str, cond: F.Column, partition_by: str) -> None:
+    """DELETE ... WHERE on a catalog table; rows where ``cond`` is NULL stay.
+
+    One pass counts what each partition loses.  Partitions that lose every row are dropped
+    with one command, those that lose some are rewritten, and all others keep their files.
+    """
+    table, hit = spark.table(name), F.coalesce(cond, F.lit(False))
+    # One row per partition.
+    counts = table.groupBy(partition_by).agg(F.count_if(hit).alias("lost"), F.count("*").alias("n")).where("lost > 0").collect()
+    emptied = [r[partition_by] for r in counts if r["lost"] == r["n"]]
+    reduced = [r[partition_by] for r in counts if r["lost"] < r["n"]]
+    if reduced:
+        kept = stage(table.where(in_partitions(partition_by, reduced) & ~hit), spark, partition_by, "kept")
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        # insertInto would overwrite the whole table; files of known partitions need no catalog change.
+        overwrite_partitions(kept, details["Location"], partition_by)
+        spark.catalog.refreshTable(name)
+    if emptied:
+        spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION ({partition_by} = {v})" for v in emptied))
+
+
 def clear_partitions(spark: SparkSession, path: str, partition_col: str, values: Sequence,
                      data_schema) -> None:
-    """Empty the given partitions of a table, so they no longer read back.
+    """Empty the given partitions of a table that is known by its path only.
 
-    Dynamic partition overwrite leaves a partition alone when the new data
-    has no rows for it; a change that removes a partition's last row
-    therefore overwrites that partition's folder with no rows.
+    Dynamic partition overwrite leaves a partition alone when the new data has no rows
+    for it, so a partition that lost its last row is overwritten with no rows.
     """
     empty = spark.createDataFrame([], data_schema)
     for v in values:
