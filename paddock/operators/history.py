@@ -37,6 +37,15 @@ def start_history(state: DataFrame) -> DataFrame:
     return state.withColumns({"valid_from": F.lit(0), "valid_to": F.lit(None).cast("int")})
 
 
+def row_changes(current: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of ``current`` that stay in the new state, those that leave it, and rows of ``state`` that arrive."""
+    cols = [c for c in current.columns if c not in VERSION_COLUMNS]
+    current, new = _occurrence(current, cols), _occurrence(state.select(*cols), cols)
+    same = [current[c].eqNullSafe(new[c]) for c in [*cols, "_occ"]]
+    return tuple(df.drop("_occ") for df in (current.join(new, same, "left_semi"), current.join(new, same, "left_anti"),
+                                            new.join(current, same, "left_anti")))
+
+
 def record_version(history: DataFrame, state: DataFrame, version: int) -> DataFrame:
     """History after the table became ``state`` at ``version``.
 
@@ -44,20 +53,10 @@ def record_version(history: DataFrame, state: DataFrame, version: int) -> DataFr
     the new state absent from the current ones are opened at it.  Closed
     history rows are untouched.
     """
-    cols = [c for c in history.columns if c not in VERSION_COLUMNS]
-    closed = history.where(F.col("valid_to").isNotNull())
-    current = _occurrence(history.where(F.col("valid_to").isNull()), cols)
-    new = _occurrence(state.select(*cols), cols)
-    cond = F.lit(True)
-    for c in cols + ["_occ"]:
-        cond = cond & current[c].eqNullSafe(new[c])
-    stays = current.join(new, cond, "left_semi").drop("_occ")
-    leaves = (current.join(new, cond, "left_anti").drop("_occ")
-              .withColumn("valid_to", F.lit(version)))
-    arrives = (new.join(current, [new[c].eqNullSafe(current[c]) for c in cols + ["_occ"]],
-                        "left_anti").drop("_occ")
-               .withColumns({"valid_from": F.lit(version), "valid_to": F.lit(None).cast("int")}))
-    return (closed.unionByName(stays).unionByName(leaves).unionByName(arrives)
+    stays, leaves, arrives = row_changes(history.where(F.col("valid_to").isNull()), state)
+    return (history.where(F.col("valid_to").isNotNull()).unionByName(stays)
+            .unionByName(leaves.withColumn("valid_to", F.lit(version)))
+            .unionByName(arrives.withColumns({"valid_from": F.lit(version), "valid_to": F.lit(None).cast("int")}))
             .select(*history.columns))
 
 

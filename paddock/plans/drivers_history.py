@@ -1,9 +1,10 @@
 """Version history of the processed drivers table.
 
-Each drivers delivery is a load and therefore a version: version 0 adopts
-the first load, every later load records the rows that left and arrived.
-The history and versions tables are stored below the shared folder, one
-write per version, so each version's plan starts from stored data.
+Each drivers delivery is a load and therefore a version: version 0 adopts the first
+load, every later one records the rows that left and arrived.  Rows that have left are
+appended to a table of closed rows, whose files never change; current rows stand in a
+table of their own.  A new version so reads one delivery and the current rows, however
+long the history is.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import history as H
-from paddock.plans.processed import FeedTables, dimension_state, load_time_value
+from paddock.plans.processed import (FeedTables, latest_dimension_rows, load_time_value,
+                                     shape_dimension)
 from paddock.session import work_dir
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
-from paddock.sources.tables import read_table, write_table
+from paddock.sources.tables import read_table, stage, write_table
 
 DRIVER_COLUMNS = ("driver_id", "driver_ref", "number", "code", "name", "dob", "nationality",
                   "data_source", "file_date")
@@ -29,12 +31,22 @@ DEFAULT_INSTANT = "2021-06-23 15:40:33"
 
 @dataclass
 class DriversHistory:
+    """Closed rows, current rows and versions, stored apart below ``root``."""
+
     spark: SparkSession
-    history_path: str
-    versions_path: str
+    root: str
+    open_path: str = ""
+
+    def __post_init__(self) -> None:
+        self.closed_path, self.versions_path = f"{self.root}/closed", f"{self.root}/versions"
+
+    def open_rows(self) -> DataFrame:
+        return read_table(self.spark, self.open_path)
 
     def history(self) -> DataFrame:
-        return read_table(self.spark, self.history_path)
+        current = self.open_rows().withColumn("valid_to", F.lit(None).cast("int"))
+        closed = read_table(self.spark, self.closed_path)
+        return current if closed is None else closed.select(*current.columns).unionByName(current)
 
     def versions(self) -> DataFrame:
         return read_table(self.spark, self.versions_path)
@@ -42,20 +54,44 @@ class DriversHistory:
     def last_version(self) -> int:
         return int(self.versions().agg(F.max("version")).collect()[0][0])
 
+    def start(self, state: DataFrame, committed_at: str) -> None:
+        """Adopt ``state`` as version 0."""
+        self._replace_open(state.select(*DRIVER_COLUMNS).withColumn("valid_from", F.lit(0)))
+        write_table(H.versions_table(self.spark, [(0, committed_at, "CREATE")]), self.versions_path, "append")
+
     def commit(self, state: DataFrame, committed_at: str, operation: str) -> int:
-        """Record ``state`` as the next version."""
+        """Record ``state``, the whole table, as the next version."""
+        return self._record(self.open_rows(), state, None, committed_at, operation)
+
+    def commit_listing(self, listed: DataFrame, committed_at: str) -> int:
+        """Record a delivery as the next version: its rows replace those of the drivers it lists."""
+        ids = stage(listed.select("driver_id").distinct(), self.spark, None, "listed-drivers")
+        current = self.open_rows()
+        return self._record(current.join(ids, "driver_id", "left_semi"), listed,
+                            current.join(ids, "driver_id", "left_anti"), committed_at, "REPLACE")
+
+    def _record(self, current: DataFrame, state: DataFrame, others: DataFrame | None, committed_at: str,
+                operation: str) -> int:
         version = self.last_version() + 1
-        nxt = H.record_version(self.history(), state.select(*DRIVER_COLUMNS), version)
-        self._store(nxt, self.versions().unionByName(
-            H.versions_table(self.spark, [(version, committed_at, operation)])))
+        stays, leaves, arrives = H.row_changes(current, state)
+        nxt = stays.unionByName(arrives.withColumn("valid_from", F.lit(version)))
+        write_table(leaves.withColumn("valid_to", F.lit(version)), self.closed_path, "append")
+        self._replace_open(nxt if others is None else nxt.unionByName(others))
+        write_table(H.versions_table(self.spark, [(version, committed_at, operation)]), self.versions_path, "append")
         return version
 
-    def _store(self, history: DataFrame, versions: DataFrame) -> None:
-        # Each version goes to a fresh folder: the next plan reads the previous one.
-        self.history_path = work_dir(self.spark, "drivers-history")
-        self.versions_path = work_dir(self.spark, "drivers-versions")
-        write_table(history, self.history_path, "errorifexists")
-        write_table(versions, self.versions_path, "errorifexists")
+    def _replace_open(self, rows: DataFrame) -> None:
+        # A fresh folder: the plan reads the rows it replaces.
+        self.open_path = work_dir(self.spark, "drivers-open")
+        write_table(rows.select(*DRIVER_COLUMNS, "valid_from"), self.open_path, "errorifexists")
+
+    def purge(self, cutoff: F.Column) -> None:
+        """Erase rows superseded before ``cutoff``; only the closed rows are written again."""
+        kept, marked = H.purge(self.history(), self.versions(), cutoff)
+        closed, versions = work_dir(self.spark, "drivers-closed"), work_dir(self.spark, "drivers-versions")
+        write_table(kept.where(F.col("valid_to").isNotNull()), closed, "errorifexists")
+        write_table(marked, versions, "errorifexists")
+        self.closed_path, self.versions_path = closed, versions
 
 
 def build_drivers_history(spark: SparkSession, feeds: FeedTables,
@@ -63,17 +99,15 @@ def build_drivers_history(spark: SparkSession, feeds: FeedTables,
     """Load the drivers deliveries in order, recording one version per load."""
     raw = feeds.raw("drivers")
     dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
-    spec = FEEDS["drivers"]
 
-    def state(d: str) -> DataFrame:
-        return dimension_state(raw, spec, d, load_time_value(None, d), source).select(
-            *DRIVER_COLUMNS)
+    def listed(date: str) -> DataFrame:
+        rows = latest_dimension_rows(raw.where(F.col("file_date") == date), FEEDS["drivers"])
+        return shape_dimension(rows, FEEDS["drivers"], load_time_value(None, date), source).select(*DRIVER_COLUMNS)
 
-    hist = DriversHistory(spark, "", "")
-    hist._store(H.start_history(state(dates[0])),
-                H.versions_table(spark, [(0, f"{dates[0]} 00:00:00", "CREATE")]))
-    for d in dates[1:]:
-        hist.commit(state(d), f"{d} 00:00:00", "REPLACE")
+    hist = DriversHistory(spark, work_dir(spark, "drivers-history"))
+    hist.start(listed(dates[0]), f"{dates[0]} 00:00:00")
+    for date in dates[1:]:
+        hist.commit_listing(listed(date), f"{date} 00:00:00")
     return hist
 
 
@@ -136,6 +170,5 @@ def purge_drivers_history(spark: SparkSession, folder: str,
     if now is None:
         now = hist.versions().agg(F.max("committed_at")).collect()[0][0]
     cutoff = H.purge_cutoff(now, retain_hours, allow_short_retention)
-    kept, marked = H.purge(hist.history(), hist.versions(), cutoff)
-    hist._store(kept, marked)
+    hist.purge(cutoff)
     return hist.history().select(*DRIVER_COLUMNS, "valid_from", "valid_to")
