@@ -1,7 +1,7 @@
 """Cross-era dominance: drivers and teams ranked on era-neutral scores.
 
 One function, :func:`dominance`, serves drivers and teams, all time or
-within a span of seasons.  The grouped rows are few (one per name), but the
+within spans of seasons.  The grouped rows are few (one per name), but the
 global rank still avoids a single-partition window: see
 :func:`paddock.operators.ranking.global_rank`.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ranking import global_rank, top_k_with_ties
 from paddock.plans import refresh
+from paddock.sources.tables import stage
 
 # Span presets of the era reports.  The earlier team span ends in 2011,
 # overlapping the later one; the driver spans do not overlap.
@@ -24,14 +25,10 @@ DRIVER_MIN_RACES = 50
 TEAM_MIN_RACES = 100
 
 
-def dominance(scores: DataFrame, by: str, min_races: int,
-              first: int | None = None, last: int | None = None) -> DataFrame:
+def dominance(scores: DataFrame, by: str, min_races: int, span: Sequence[str] = ()) -> DataFrame:
     """Count, sum and mean of era-neutral scores per name, for names with enough
-    top-ten finishes (counted inside the span when one is given)."""
-    rows = scores
-    if first is not None and last is not None:
-        rows = rows.where(F.col("race_year").between(first, last))
-    return (rows.groupBy(by)
+    top-ten finishes; ``span`` names columns that split the races further."""
+    return (scores.groupBy(*span, by)
             .agg(F.count(F.lit(1)).alias("total_races"),
                  F.sum("calculated_points").cast("bigint").alias("total_points"),
                  F.avg("calculated_points").alias("avg_points"))
@@ -40,13 +37,10 @@ def dominance(scores: DataFrame, by: str, min_races: int,
 
 def dominance_by_era(scores: DataFrame, by: str, min_races: int,
                      eras: Sequence[tuple[int, int]]) -> DataFrame:
-    parts = [dominance(scores, by, min_races, a, b)
-             .select(F.lit(a).alias("first"), F.lit(b).alias("last"), by, "total_races",
-                     "total_points", "avg_points") for a, b in eras]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Dominance within spans of seasons, which may overlap; one pass serves them all."""
+    spans = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("last")) for a, b in eras])
+    within = F.filter(spans, lambda era: F.col("race_year").between(era["first"], era["last"]))
+    return dominance(scores.select("*", F.inline(within)), by, min_races, ("first", "last"))
 
 
 def ranked(scores: DataFrame, by: str, min_races: int, rank_name: str) -> DataFrame:
@@ -107,14 +101,15 @@ def ranked_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_driver_trend(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    scores = _scores(spark, folder)
+    # Staged, since the ranking and the trend both read them.
+    scores = stage(_scores(spark, folder), spark, None, "scores")
     chosen = top_k_with_ties(ranked(scores, "driver_name", DRIVER_MIN_RACES, "driver_rank"),
                              "driver_rank", k)
     return trend(scores, "driver_name", chosen)
 
 
 def top_team_trend(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    scores = _scores(spark, folder)
+    scores = stage(_scores(spark, folder), spark, None, "scores")
     chosen = top_k_with_ties(ranked(scores, "team_name", TEAM_MIN_RACES, "team_rank"),
                              "team_rank", k)
     return trend(scores, "team_name", chosen)

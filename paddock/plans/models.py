@@ -3,11 +3,11 @@
 Strengths are fitted with a Plackett-Luce ranking model: the finishing order
 of a race is read as repeated choices of the next finisher among those still
 running, each car with weight exp(driver strength + team strength).  Its
-gradient needs, per race, only running sums of weights along the finishing
-order, which are windows within a race; no pairs of cars are formed.  Each
-iteration joins the entries with the current strengths, aggregates the
-gradient per driver and per team, and stores the new strengths, so the plan
-of every iteration starts from stored data.
+slope and curvature need, per race, only running sums of weights along the
+finishing order, which are windows within a race; no pairs of cars are formed.
+Each step joins the entries with the current strengths, aggregates slope and
+curvature per driver and per team, and stores the new strengths, so the plan of
+every step starts from stored data.
 
 The top-ten model is a logistic regression (Spark MLlib) on features known
 before the race: grid slot, qualifying gap to the fastest car, and the
@@ -27,9 +27,11 @@ from paddock.operators.ranking import global_rank
 from paddock.plans.processed import undated_layer
 from paddock.sources.tables import stage
 
-STRENGTH_ITERATIONS = 25
+# The fit has settled when no strength moves by more than this in a step.
+STRENGTH_TOLERANCE = 0.005
 STRENGTH_STEP = 0.5
 STRENGTH_PENALTY = 0.01
+MOST_STEPS = 500
 FORM_RACES = 5
 TRAIN_LAST_SEASON = 2018
 
@@ -56,40 +58,42 @@ def _gradients(entries: DataFrame, drivers: DataFrame, teams: DataFrame) -> Data
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_rest = scored.withColumn("_s", F.sum("w").over(rest))
     return (with_rest.withColumn("_inv", F.sum(F.lit(1.0) / F.col("_s")).over(upto))
-            .withColumn("g", F.lit(1.0) - F.col("w") * F.col("_inv")))
+            .withColumn("_inv2", F.sum(F.lit(1.0) / F.col("_s") ** 2).over(upto))
+            .withColumns({"g": F.lit(1.0) - F.col("w") * F.col("_inv"),
+                          "h": F.col("w") * F.col("_inv") - F.col("w") ** 2 * F.col("_inv2")}))
 
 
-def fit_strengths(spark: SparkSession, results: DataFrame,
-                  iterations: int = STRENGTH_ITERATIONS, step: float = STRENGTH_STEP,
-                  penalty: float = STRENGTH_PENALTY) -> tuple[DataFrame, DataFrame]:
-    """Fit (driver strengths, team strengths) by gradient ascent on the
-    Plackett-Luce log-likelihood with a small ridge penalty."""
+def _stepped(grads: DataFrame, strengths: DataFrame, key: str, value: str, n: str, step: float,
+             penalty: float) -> DataFrame:
+    """Strengths after one step along their slope over their curvature, with the size of the move."""
+    sums = grads.groupBy(key).agg(F.sum("g").alias("_g"), F.sum("h").alias("_h"))
+    pull = F.lit(penalty) * F.col(n)
+    move = F.lit(step) * (F.coalesce("_g", F.lit(0.0)) - pull * F.col(value)) / (F.coalesce("_h", F.lit(0.0)) + pull)
+    return (strengths.join(sums, key, "left").withColumn("move", move)
+            .select(key, n, (F.col(value) + F.col("move")).alias(value), "move"))
+
+
+def fit_strengths(spark: SparkSession, results: DataFrame, tolerance: float = STRENGTH_TOLERANCE,
+                  step: float = STRENGTH_STEP, penalty: float = STRENGTH_PENALTY) -> tuple[DataFrame, DataFrame]:
+    """Fit (driver strengths, team strengths) to the Plackett-Luce likelihood with a
+    small ridge penalty, until no strength moves by more than ``tolerance``.
+
+    Raises an error if they don't settle.  The penalty centres both sets.
+    """
     entries = stage(race_entries(results), spark, None, "strength-entries")
     drivers = stage(entries.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n_d"))
                     .withColumn("d", F.lit(0.0)), spark, None, "strength-drivers")
     teams = stage(entries.groupBy("constructor_id").agg(F.count(F.lit(1)).alias("n_t"))
                   .withColumn("t", F.lit(0.0)), spark, None, "strength-teams")
-    for _ in range(iterations):
-        grads = _gradients(entries, drivers.select("driver_id", "d"),
-                           teams.select("constructor_id", "t"))
-        gd = grads.groupBy("driver_id").agg(F.sum("g").alias("gd"))
-        gt = grads.groupBy("constructor_id").agg(F.sum("g").alias("gt"))
-        nd = (drivers.join(gd, "driver_id", "left")
-              .withColumn("d", F.col("d") + F.lit(step) * (
-                  F.coalesce("gd", F.lit(0.0)) / F.col("n_d") - F.lit(penalty) * F.col("d")))
-              .drop("gd"))
-        nt = (teams.join(gt, "constructor_id", "left")
-              .withColumn("t", F.col("t") + F.lit(step) * (
-                  F.coalesce("gt", F.lit(0.0)) / F.col("n_t") - F.lit(penalty) * F.col("t")))
-              .drop("gt"))
-        nd = stage(nd, spark, None, "strength-drivers")
-        nt = stage(nt, spark, None, "strength-teams")
-        # Strengths are defined up to a shift: keep each set centred (one mean each).
-        mean_d = nd.agg(F.avg("d")).first()[0] or 0.0
-        mean_t = nt.agg(F.avg("t")).first()[0] or 0.0
-        drivers = nd.withColumn("d", F.col("d") - F.lit(mean_d))
-        teams = nt.withColumn("t", F.col("t") - F.lit(mean_t))
-    return drivers, teams
+    for _ in range(MOST_STEPS):
+        grads = stage(_gradients(entries, drivers.select("driver_id", "d"), teams.select("constructor_id", "t"))
+                      .select("driver_id", "constructor_id", "g", "h"), spark, None, "strength-slopes")
+        drivers = stage(_stepped(grads, drivers, "driver_id", "d", "n_d", step, penalty), spark, None, "strength-drivers")
+        teams = stage(_stepped(grads, teams, "constructor_id", "t", "n_t", step, penalty), spark, None, "strength-teams")
+        moved = drivers.select("move").union(teams.select("move")).agg(F.max(F.abs("move"))).first()[0]
+        if moved is None or moved <= tolerance:
+            return drivers.drop("move"), teams.drop("move")
+    raise RuntimeError(f"strengths still move by {moved:.3g} after {MOST_STEPS} steps")
 
 
 def strengths_table(drivers: DataFrame, teams: DataFrame) -> DataFrame:
@@ -167,9 +171,9 @@ def top_ten_model(features: DataFrame, train_last_season: int = TRAIN_LAST_SEASO
 # ---------------------------------------------------------------------------
 
 def era_adjusted_strength(spark: SparkSession, folder: str,
-                          iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
+                          tolerance: float = STRENGTH_TOLERANCE) -> DataFrame:
     """Driver and team strengths on one scale across all seasons."""
-    drivers, teams = fit_strengths(spark, undated_layer(spark, folder).results(), iterations)
+    drivers, teams = fit_strengths(spark, undated_layer(spark, folder).results(), tolerance)
     return strengths_table(drivers, teams)
 
 

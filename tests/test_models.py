@@ -46,7 +46,7 @@ def test_strengths_follow_a_clear_order(spark):
             rows.append((race, drv, 100 + drv, pos))
     results = spark.createDataFrame(rows, "race_id long, driver_id long, constructor_id long, "
                                           "position_order int")
-    drivers, teams = M.fit_strengths(spark, results, iterations=30)
+    drivers, teams = M.fit_strengths(spark, results)
     d = {r["driver_id"]: r["d"] + 0.0 for r in drivers.collect()}
     t = {r["constructor_id"]: r["t"] for r in teams.collect()}
     total = {k: d[k] + t[100 + k] for k in d}
