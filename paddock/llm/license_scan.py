@@ -12,6 +12,8 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .common import BETWEEN_WORDS, WORD, lower_ascii, read_table
@@ -19,30 +21,50 @@ from .license_rules import OPENERS, PRIORITIES, rules
 
 # Confidence of a detection by priority.
 CONFIDENCE = (1.0, 0.9, 0.7, 0.3)
+PIECE = 256
 
 
 def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" ")))
 
 
+def _gathered(items: Column, state: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array of any length and gather what ``step`` appends to found.
+
+    Appending copies what was found before.  Within pieces of PIECE items these copies
+    are short, so that a text with very many license names takes no longer for each.
+    """
+    # As the item of an array, whatever is used more than once is computed once.
+    pieces = F.transform(F.array(items), lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(PIECE)),
+        lambda at: F.slice(whole, at + 1, PIECE)))[0]
+    nothing = F.array().cast(f"array<{kind}>").alias("found")
+
+    def fold(so_far: Column, piece: Column) -> Column:
+        folded = F.aggregate(piece, F.struct(so_far["state"].alias("state"), nothing), step)
+        return F.transform(F.array(folded), lambda f: F.struct(
+            f["state"].alias("state"), F.concat(so_far["found"], F.array(f["found"])).alias("found")))[0]
+
+    start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+    return F.flatten(F.aggregate(pieces, start, fold)["found"])
+
+
 def _places(words: Column, rule: Column) -> Column:
     """Where a rule matches: first word, end, and what the rule says."""
     pattern = F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )"))
     found = F.regexp_extract_all(words, pattern, F.lit(0))
-    nothing = F.array().cast("array<struct<first:int,end:int>>")
     # Each match comes after a piece of text without one; blanks count the words before.
-    start = F.struct(F.lit(-1).alias("blanks"), nothing.alias("places"))
     pairs = F.arrays_zip(F.split(words, pattern).alias("before"), found.alias("match"))
 
     def step(so_far: Column, pair: Column) -> Column:
-        first = so_far["blanks"] + _blanks(pair["before"])
+        first = so_far["state"] + _blanks(pair["before"])
         end = first + _blanks(pair["match"]) + 1
         return F.when(pair["match"].isNull(), so_far).otherwise(F.struct(
-            (end - 1).alias("blanks"),
-            F.concat(so_far["places"], F.array(F.struct(first.alias("first"), end.alias("end")))).alias("places")))
+            (end - 1).alias("state"),
+            F.concat(so_far["found"], F.array(F.struct(first.alias("first"), end.alias("end")))).alias("found")))
 
     return F.when(F.size(found) == 0, F.array().cast("array<struct<first:int,reach:int,priority:int,label:string,phrase:boolean>>")).otherwise(
-        F.transform(F.aggregate(pairs, start, step)["places"], lambda p: F.struct(
+        F.transform(_gathered(pairs, F.lit(-1), "struct<first:int,end:int>", step), lambda p: F.struct(
             p["first"].alias("first"), (-p["end"]).alias("reach"), rule["priority"].alias("priority"),
             rule["label"].alias("label"), rule["phrase"].alias("phrase"))))
 
@@ -54,22 +76,21 @@ def _uncovered(places: Column) -> Column:
     it; so the furthest end of each priority so far tells.
     """
     ends = [f"end{p}" for p in range(1, PRIORITIES + 1)]
-    start = F.struct(*[F.lit(-1).alias(e) for e in ends],
-                     F.array().cast("array<struct<label:string,first_word:int,end_word:int,priority:int>>").alias("kept"))
 
     def step(so_far: Column, place: Column) -> Column:
-        end = -place["reach"]
+        end, reached = -place["reach"], so_far["state"]
         covered = F.lit(False)
         for p, name in enumerate(ends, 1):
-            covered = covered | ((place["priority"] >= p) & (so_far[name] >= end))
+            covered = covered | ((place["priority"] >= p) & (reached[name] >= end))
         one = F.struct(place["label"].alias("label"), place["first"].alias("first_word"),
                        end.alias("end_word"), place["priority"].alias("priority"))
         return F.struct(
-            *[F.when(place["priority"] == p, F.greatest(so_far[name], end)).otherwise(so_far[name]).alias(name)
-              for p, name in enumerate(ends, 1)],
-            F.when(covered, so_far["kept"]).otherwise(F.concat(so_far["kept"], F.array(one))).alias("kept"))
+            F.struct(*[F.when(place["priority"] == p, F.greatest(reached[name], end)).otherwise(reached[name]).alias(name)
+                       for p, name in enumerate(ends, 1)]).alias("state"),
+            F.when(covered, so_far["found"]).otherwise(F.concat(so_far["found"], F.array(one))).alias("found"))
 
-    return F.aggregate(F.sort_array(places), start, step)["kept"]
+    return _gathered(F.sort_array(places), F.struct(*[F.lit(-1).alias(e) for e in ends]),
+                     "struct<label:string,first_word:int,end_word:int,priority:int>", step)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

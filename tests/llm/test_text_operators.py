@@ -43,6 +43,13 @@ def test_a_longer_license_name_covers_the_shorter(odd_docs):
     assert labels == {104: {"apache-2.0"}, 109: {"cc-by-nc-4.0", "license-notice", "cc-by"}}
 
 
+def test_very_many_license_names_are_all_found(spark):
+    n = 30_000
+    docs = spark.createDataFrame([(1, "mit license and apache license 2.0 x " * n)], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).select(F.size("phrases"), F.size("detections"), F.col("phrases")[2 * n - 1]["first"]).first()
+    assert found[:2] == (2 * n, 2 * n) and found[2] in (8 * (n - 1), 8 * (n - 1) + 3)
+
+
 def shortest_matches(parsed):
     """What a pattern matches when every optional part is left out, for all its alternatives."""
     found = [""]
