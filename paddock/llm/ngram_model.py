@@ -1,41 +1,52 @@
-"""A language model over blank-separated tokens, held in an Elias-Fano n-gram trie.
+"""A language model over blank-separated tokens, held in Elias-Fano n-gram tries.
 
-Level 1 of the trie is the vocabulary.  Below it, a node's children are its
-successors in the corpus, sorted, in one array for each level; where a node's
-children start is a monotone sequence of pointers in Elias-Fano code.  A lookup
-searches the word among the successors of its context.  Each node keeps the log
-probability of its n-gram and the weight it leaves to shorter contexts, both as one
-byte that points into a table of 256 values.
+All n-grams of the corpus are kept, up to ``ORDER`` tokens.  They are dealt by their
+words to as many tries as the corpus needs, each built by one task.  In a trie a node's
+children are its successors in that trie, sorted, in one array for each level; where they
+start is a monotone sequence of pointers in Elias-Fano code.  A lookup searches each word
+among the successors of its context.  A leaf keeps the smoothed share of its n-gram in the
+corpus, rounded to a 1024th of an octave; those of single tokens are kept exactly.
 
-Probabilities are interpolated with absolute discounts, down to smoothed single
-tokens.  All tokens of the corpus are counted.  The trie holds those n-grams that
-make up at least ``least_share`` of the corpus, so no level exceeds 1 / least_share
-nodes; what it leaves out is scored by shorter contexts, and rare tokens by a join
-with the table of all counts.
+Texts are cut into batches.  A batch sends each of its different n-grams once, with its
+count, to the trie that holds it, and gets its share back; so a frequent n-gram is no hot
+key.  The successors of frequent contexts are spread over all tries.  Each probability is
+interpolated: a context seen n times weighs n against ``PRIOR`` for the next shorter one,
+down to smoothed single tokens.
 
 Rows: a null or blank text has only the end token; a null id trains; equal rows all
-count and are all scored; without training rows every token has the same chance.
+count and are all scored; without training rows every token has the same chance.  Lost
+tasks are run again, so ``docs`` must give its rows in the same order each time, as a
+stored table does.
 """
 
 from __future__ import annotations
 
-import io
 import tempfile
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from xxhash import xxh64_intdigest
 
 from .common import lower_ascii, pieces, read_table, staged
 
-DISCOUNT = 0.75
 END = b""
-MAGIC = b"TRIE".ljust(64, b"\0")
 ORDER = 3
+PRIOR = 4.0
+# Words with at least this share of all tokens get short numbers; all others are told by their hashes.
+SHORT_SHARE = 1e-6
+RARE = 1 << 61
+BATCH_BYTES = 1 << 23
+# Different n-grams of all batches that one trie answers, about.
+TRIE_NGRAMS = 1 << 21
+STEPS = 1024
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# For each byte, the places of its ones from the left, then those of its zeros.
+PLACES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable")
 
 
 class EliasFano:
@@ -58,288 +69,239 @@ class EliasFano:
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """The values at several places: find each one's bit, and count the zeros before it."""
         cell = np.searchsorted(self.ones, at, side="right") - 1
-        upto = np.cumsum(np.unpackbits(self.high[cell], axis=1), axis=1, dtype=np.int16)
-        inside = (upto <= (at - self.ones[cell])[:, None]).sum(axis=1)
+        cells, rest = self.high[cell], at - self.ones[cell]
+        upto = np.cumsum(np.bitwise_count(cells), axis=1, dtype=np.int8)
+        part = (upto <= rest[:, None]).sum(axis=1)
+        rows = np.arange(len(at))
+        rest -= np.where(part > 0, upto[rows, part - 1], 0)
+        inside = 8 * part + PLACES[cells[rows, part], rest]
         return (cell * 64 + inside - at << 8 * self.low.dtype.itemsize) | self.low[at]
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the table of means that the bytes point into."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256, np.float32)
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1]))
-    codes = np.searchsorted(edges, values, side="right").astype(np.uint8)
-    sizes = np.maximum(np.bincount(codes, minlength=256), 1)
-    return codes, (np.bincount(codes, values, 256) / sizes).astype(np.float32)
+def mapped(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    """The same arrays in one memory-mapped file, which goes when they do."""
+    with tempfile.TemporaryFile() as file:
+        places = []
+        for array in arrays:
+            file.write(b"\0" * (-file.tell() % 64 or 64))
+            places.append(file.tell())
+            file.write(array.tobytes())
+        file.flush()
+        view = np.asarray(np.memmap(file, mode="r"))
+    return [view[at:at + a.nbytes].view(a.dtype).reshape(a.shape) for at, a in zip(places, arrays)]
 
 
 class Trie:
-    """The levels below the vocabulary, read from one memory-mapped file."""
-
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.a = arrays
-        self.order = 1 + sum(name.startswith("words") for name in arrays)
-        self.pointers = {k: EliasFano(*(arrays[f"{part}{k}"] for part in ("low", "high", "ones")))
-                         for k in range(2, self.order + 1)}
-
-    def dump(self) -> bytes:
-        """All arrays one after another, each in numpy's own file format."""
-        out = io.BytesIO()
-        out.write(MAGIC)
-        for name, array in self.a.items():
-            np.save(out, np.array(name))
-            out.write(b"\0" * (-out.tell() % 64))
-            np.save(out, array)
-        return out.getvalue()
-
-    @classmethod
-    def load(cls, content: bytes) -> Trie:
-        arrays = {}
-        with tempfile.TemporaryFile() as file:
-            file.write(content)
-            file.flush()
-            view = np.memmap(file, mode="r")
-            file.seek(len(MAGIC))
-            while file.tell() < len(content):
-                name = str(np.load(file))
-                file.seek(-file.tell() % 64, 1)
-                np.lib.format.read_magic(file)
-                shape, _, dtype = np.lib.format.read_array_header_1_0(file)
-                size = int(np.prod(shape)) * dtype.itemsize
-                arrays[name] = view[file.tell():file.tell() + size].view(dtype).reshape(shape)
-                file.seek(size, 1)
-        return cls(arrays)
-
-    def find(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Nodes of ``words`` among the successors of ``parents``; -1 where there is none."""
-        found = np.full(len(parents), -1, dtype=np.int64)
-        asked = np.flatnonzero((parents >= 0) & (words >= 0))
-        children = self.a[f"words{level}"]
-        if not len(asked) or not len(children):
-            return found
-        # Each distinct pair is searched once; a node's pairs stand together.
-        pairs, back = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
-        nodes, word = pairs >> 32, pairs & 0xFFFFFFFF
-        first = np.flatnonzero(np.diff(nodes, prepend=-1))
-        times = np.diff(np.append(first, len(nodes)))
-        low = np.repeat(self.pointers[level][nodes[first]], times)
-        end = np.repeat(self.pointers[level][nodes[first] + 1], times)
-        high = end.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) >> 1
-            less = open_ & (children[np.minimum(middle, len(children) - 1)] < word)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        hit = (low < end) & (children[np.minimum(low, len(children) - 1)] == word)
-        found[asked] = np.where(hit, low, -1)[back]
-        return found
-
-    def contexts(self, ids: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """For each level, the node of the n-gram that ends at each token, or -1.
-
-        ``starts`` marks first tokens of texts, which no n-gram crosses.
-        """
-        nodes = ids
-        yield nodes
-        for level in range(2, self.order + 1):
-            before = np.concatenate([[-1], nodes[:-1]])
-            before[starts] = -1
-            nodes = self.find(level, before, ids)
-            yield nodes
-
-    def extra(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probabilities apart from those of single tokens, and where these are needed.
-
-        The longest known n-gram gives the probability; each longer context that is
-        known but lacks the token multiplies its left-over weight.
-        """
-        total, single = np.zeros(len(ids)), np.ones(len(ids), dtype=bool)
-        levels = list(self.contexts(ids, starts))
-        for level in range(2, self.order + 1):
-            nodes = levels[level - 1]
-            before = np.concatenate([[-1], levels[level - 2][:-1]])
-            before[starts] = -1
-            rest = np.where(before >= 0, self.a[f"rest{level}"][self.a[f"rest_code{level}"][before]], 0.0)
-            known = nodes >= 0
-            chance = self.a[f"chance{level}"][self.a[f"chance_code{level}"][np.maximum(nodes, 0)]] \
-                if len(self.a[f"words{level}"]) else 0.0
-            total = np.where(known, chance, total + rest)
-            single &= ~known
-        return total, single
-
-
-def add_level(trie: Trie, counts: np.ndarray, parents: np.ndarray, words: np.ndarray, n: np.ndarray,
-              lower: np.ndarray) -> tuple[Trie, np.ndarray]:
-    """The trie with one more level, and the probabilities of its n-grams.
-
-    ``counts`` are those of the parents, ``lower`` the probabilities of the n-grams
-    without their first token.
-    """
-    level = trie.order + 1
-    order = np.lexsort((words, parents))
-    parents, words, n, lower = parents[order], words[order], n[order], lower[order]
-    seen = (n - DISCOUNT) / counts[parents]
-    rest = np.maximum(1 - np.bincount(parents, seen, len(counts)), 1e-9)
-    chance = np.minimum(seen + rest[parents] * lower, 1.0)
-    pointers = EliasFano.build(np.concatenate([[0], np.cumsum(np.bincount(parents, minlength=len(counts)))]))
-    chance_code, chances = quantise(np.log10(chance))
-    rest_code, rests = quantise(np.log10(rest))
-    return Trie(trie.a | {
-        f"words{level}": words.astype("<u4"), f"low{level}": pointers.low, f"high{level}": pointers.high,
-        f"ones{level}": pointers.ones, f"chance_code{level}": chance_code, f"chance{level}": chances,
-        f"rest_code{level}": rest_code, f"rest{level}": rests}), chance
-
-
-class Places(dict):
-    """The place of each common word in the vocabulary; -1 for all others."""
+    """N-grams of equal length, one level for each word, with a value at each leaf."""
+
+    def __init__(self, ngrams: np.ndarray, values: np.ndarray):
+        """``ngrams`` has one row for each word; columns are sorted and differ."""
+        new = np.zeros(ngrams.shape[1], dtype=bool)
+        new[:1] = True
+        arrays, above = [], None
+        for column in ngrams:
+            new[1:] |= column[1:] != column[:-1]
+            nodes = np.flatnonzero(new)
+            if above is not None:
+                pointers = EliasFano.build(np.append(np.searchsorted(nodes, above), len(nodes)))
+                arrays += [pointers.low, pointers.high, pointers.ones]
+            arrays.append(column[nodes])
+            above = nodes
+        first, *others, self.values = mapped([*arrays, values])
+        self.roots = first
+        self.levels = [(EliasFano(*others[i:i + 3]), others[i + 3]) for i in range(0, len(others), 4)]
+
+    def find(self, ngrams: np.ndarray) -> np.ndarray:
+        """The leaf of each n-gram, or -1; ``ngrams`` are sorted too, so that each beginning is searched once."""
+        new = np.diff(ngrams[0], prepend=-1) != 0
+        wanted = ngrams[0, new]
+        nodes = np.searchsorted(self.roots, wanted)
+        nodes[self.roots[np.minimum(nodes, len(self.roots) - 1)] != wanted] = -1
+        for (pointers, words), column in zip(self.levels, ngrams[1:]):
+            above, new = np.cumsum(new) - 1, new | (np.diff(column, prepend=-1) != 0)
+            above, wanted = above[new], column[new]
+            low, end = pointers[np.maximum(nodes, 0)][above], pointers[np.maximum(nodes, 0) + 1][above]
+            end = np.where(nodes[above] < 0, low, end)
+            high, open_ = end.copy(), np.flatnonzero(low < end)
+            while len(open_):
+                middle = (low[open_] + high[open_]) >> 1
+                less = words[middle] < wanted[open_]
+                low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+                open_ = open_[low[open_] < high[open_]]
+            nodes = np.where((low < end) & (words[np.minimum(low, len(words) - 1)] == wanted), low, -1)
+        return nodes[np.cumsum(new) - 1]
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Whole numbers as compressed byte planes, column by column."""
+    columns = np.ascontiguousarray(columns, dtype="<i8")
+    return zstandard.compress(columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def unpack(content: bytes, n_columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(n_columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+
+
+def pack_ngrams(ngrams: np.ndarray) -> bytes:
+    """A row for each word and one for counts; first words rise, so their differences take little room."""
+    return pack(np.concatenate([np.diff(ngrams[:1], prepend=0), ngrams[1:]]))
+
+
+def unpack_ngrams(content: bytes) -> np.ndarray:
+    rows = unpack(content, ORDER + 1)
+    return np.concatenate([np.cumsum(rows[:1], axis=1), rows[1:]])
+
+
+class Numbers(dict):
+    """The number of each common word; others are told by their hashes."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1
-
-
-@lru_cache(maxsize=1)
-def _built(build, model):
-    """What ``build`` makes of a broadcast value, once for all tasks of a Python worker."""
-    return build(*model.value)
-
-
-def _vocabulary(words: list[bytes]) -> Places:
-    return Places(zip(words, range(len(words))))
-
-
-def _model(content: bytes, singles: np.ndarray) -> tuple[Trie, np.ndarray]:
-    # One more value for rare tokens, at -1: their part comes from the table of all counts.
-    return Trie.load(content), np.append(singles, 0.0)
-
-
-class _ByValue:
-    """A broadcast value that workers recognise by its number."""
-
-    def __init__(self, spark: SparkSession, *parts):
-        self.sent = spark.sparkContext.broadcast(parts)
-        self.key = self.sent._jbroadcast.id()
-
-    def __reduce__(self):
-        return _Received, (self.sent, self.key)
-
-
-class _Received:
-    def __init__(self, sent, key):
-        self.sent, self.key = sent, key
-
-    value = property(lambda self: self.sent.value)
-    __hash__ = lambda self: hash(self.key)
-    __eq__ = lambda self, other: self.key == other.key
-
-
-def encode_documents(docs: DataFrame, trains: Column, words: list[bytes]) -> DataFrame:
-    """Each text as the places of its tokens in the vocabulary, and its rare tokens with their counts.
-
-    Texts are split once, here; all later passes read the places.
+        return RARE | xxh64_intdigest(word) >> 3
+
+
+class Ngrams:
+    """The different n-grams of a batch of texts, and where they end."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, n_tries: int, n_frequent: int):
+        words, at = np.unique(ids, return_inverse=True)
+        # In longer n-grams 32 bits of a hash are enough to tell rare words apart.
+        short = np.where(words < RARE, words, 1 << 32 | words & 0xFFFFFFFF) + 1
+        first_words = np.cumsum(sizes) - sizes
+        parts, rows, self.ends = [words[None] + 1], short[None], [at]
+        for _ in range(1, ORDER):
+            before = np.roll(self.ends[-1], 1)
+            before[first_words] = -1
+            has = np.flatnonzero(before >= 0)
+            keys, found = np.unique(before[has] << 32 | at[has], return_inverse=True)
+            ends = np.full(len(ids), -1)
+            ends[has] = found
+            self.ends.append(ends)
+            rows = np.concatenate([rows[:, keys >> 32], short[None, keys & 0xFFFFFFFF]])
+            parts.append(rows)
+        self.first = np.cumsum([0] + [part.shape[1] for part in parts])
+        self.rows = np.zeros((ORDER, self.first[-1]), dtype=np.int64)
+        for part, low, high in zip(parts, self.first, self.first[1:]):
+            self.rows[-len(part):, low:high] = part
+        # A trie holds all successors of a context, unless all its words are frequent.
+        *context, last = self.rows.view(np.uint64)
+        mix = np.where(np.max(context, axis=0) <= n_frequent, last, 0)
+        for column in context:
+            mix = (mix ^ column) * FACTOR
+            mix ^= mix >> np.uint64(29)
+        trie = ((mix * FACTOR >> np.uint64(32)) % np.uint64(n_tries)).astype(np.int32)
+        self.order = np.argsort(trie, kind="stable")
+        self.cuts = np.searchsorted(trie[self.order], np.arange(n_tries + 1))
+
+    def counts(self, trains: np.ndarray) -> np.ndarray:
+        """How often each n-gram ends at one of the marked tokens."""
+        return np.concatenate([np.bincount(ends[trains & (ends >= 0)], minlength=high - low)
+                               for ends, low, high in zip(self.ends, self.first, self.first[1:])])
+
+
+def answer_ngrams(asked: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Build the trie of all n-grams that batches sent with their counts, and look up those of each batch.
+
+    Single tokens get their count back, longer n-grams one more than the logarithm of theirs in steps, or 0.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _built(_vocabulary, vocabulary)
-        for batch in chain.from_iterable(map(pieces, batches)):
-            ids, rare = [], []
-            for text in batch["text"]:
-                tokens = (text.as_py() or b"").lower().split() + [END]
-                found = np.fromiter(map(places.__getitem__, tokens), dtype="<i4", count=len(tokens))
-                ids.append(found.tobytes())
-                others = Counter(tokens[i] for i in np.flatnonzero(found < 0))
-                rare.append([{"word": w.decode(), "times": n} for w, n in others.items()])
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"], pa.array(ids, pa.binary()),
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))],
-                names=["row", "doc_id", "held_out", "ids", "rare"])
-
-    vocabulary = _ByValue(docs.sparkSession, words)
-    return staged(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), (~trains).alias("held_out"),
-        F.col("text").cast("binary")).mapInArrow(
-        encode, "row long, doc_id long, held_out boolean, ids binary, rare array<struct<word:string,times:long>>"),
-        "encoded-texts")
-
-
-def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all texts in a row, and where each text starts; the end comes last."""
-    ids = [np.frombuffer(text.as_buffer(), "<i4") for text in texts]
-    return np.concatenate(ids).astype(np.int64), np.cumsum([0] + [len(x) for x in ids])
-
-
-def _count_next(encoded: DataFrame, model: _ByValue) -> DataFrame:
-    """Counts of n-grams one longer than the trie's: context node, token, node without the first token."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, _ = _built(_model, model)
-        for batch in batches:
-            for piece in pieces(batch, "ids"):
-                ids, starts = _joined(piece["ids"])
-                *_, nodes = trie.contexts(ids, starts[:-1])
-                before = np.concatenate([[-1], nodes[:-1]])
-                before[starts[:-1]] = -1
-                # An n-gram can only be frequent if the one without its first token is.
-                ok = (before >= 0) & (nodes >= 0)
-                found, first, n = np.unique(before[ok] << 32 | ids[ok], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(nodes[ok][first]), pa.array(n)], names=["key", "shorter", "n"])
-
-    return (encoded.select("ids").mapInArrow(count, "key long, shorter long, n long")
-            .groupBy("key").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")))
-
-
-def score_documents(docs: DataFrame, trains: Column, least_share: float = 1e-6, order: int = ORDER) -> DataFrame:
+    ngrams = np.concatenate(asked, axis=1)
+    ngrams = ngrams[:, ngrams[-1] > 0]
+    ngrams = ngrams[:, np.lexsort(ngrams[-2::-1])]
+    first = np.flatnonzero(np.append(True, (ngrams[:-1, 1:] != ngrams[:-1, :-1]).any(axis=0))[:ngrams.shape[1]])
+    if not len(first):
+        yield from (np.zeros(x.shape[1], dtype=np.int64) for x in asked)
+        return
+    counts, ngrams = np.add.reduceat(ngrams[-1], first), ngrams[:-1, first]
+    single = ngrams[-2] == 0
+    trie = Trie(ngrams, np.where(single, counts, np.rint(STEPS * np.log2(counts)).astype(np.int64) + 1))
+    for x in asked:
+        leaves = np.concatenate([trie.find(x[:-1, i:i + (1 << 16)]) for i in range(0, x.shape[1], 1 << 16)])
+        yield np.where(leaves >= 0, trie.values[leaves], 0)
+
+
+def log_chances(ngrams: Ngrams, values: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, ...]:
+    """For each token: whether it is known, log10 of its smoothed share, and log10 of its chance in its context."""
+    levels = [values[low:high] for low, high in zip(ngrams.first, ngrams.first[1:])]
+    counts = [levels[0], *(np.where(v > 0, np.exp2((v - 1) / STEPS), 0.0) for v in levels[1:])]
+    seen = counts[0][ngrams.ends[0]]
+    base = (seen + 0.5) / (total + 0.5 * (distinct + 1))
+    chance, context = base, seen
+    for n, ends in zip(counts[1:], ngrams.ends[1:]):
+        has = np.flatnonzero(ends >= 0)
+        longer = n[ends[has]]
+        better = chance.copy()
+        better[has] = (longer + PRIOR * chance[has]) / (np.maximum(context[has - 1], longer) + PRIOR)
+        chance, context = better, np.zeros(len(ends))
+        context[has] = longer
+    return seen > 0, np.log10(base), np.log10(chance)
+
+
+def score_documents(docs: DataFrame, trains: Column, trie_ngrams: int = TRIE_NGRAMS) -> DataFrame:
     """Log10 probability of each text, with that of its single tokens, learned where ``trains``."""
-    spark = docs.sparkSession
     tokens = F.concat(F.array_remove(F.split(F.coalesce(lower_ascii(F.col("text")), F.lit("")), r"[\x20\x09-\x0D]+"), ""),
                       F.array(F.lit("")))
     counts = staged(docs.where(trains).select(F.explode(tokens).alias("word")).groupBy("word")
                     .agg(F.count("*").alias("n")), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    whole = total + 0.5 * (distinct + 1)
-    least = max(1.0, least_share * total)
-    common = counts.where(F.col("n") >= least).select(F.col("word").cast("binary"), "n").toPandas()
-    words, n = [bytes(w) for w in common["word"]], common["n"].to_numpy(dtype=np.int64)
-    singles = np.log10((n + 0.5) / whole)
-    encoded = encode_documents(docs, trains, words)
-
-    trie, level_counts, chance = Trie({}), n, 10 ** singles
-    for _ in range(2, order + 1):
-        model = _ByValue(spark, trie.dump(), singles)
-        found = _count_next(encoded.where(~F.col("held_out")), model).where(F.col("n") >= max(least, 2)).toPandas()
-        key = found["key"].to_numpy(dtype=np.int64)
-        if not len(key):
-            break
-        rows = np.argsort(key)
-        parents, last = key[rows] >> 32, key[rows] & 0xFFFFFFFF
-        seen = found["n"].to_numpy(dtype=np.int64)[rows]
-        trie, chance = add_level(trie, level_counts, parents, last, seen,
-                                 chance[found["shorter"].to_numpy(dtype=np.int64)[rows]])
-        level_counts = seen
-    model = _ByValue(spark, trie.dump(), singles)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, singles = _built(_model, model)
-        for batch in batches:
-            for piece in pieces(batch, "ids"):
-                ids, starts = _joined(piece["ids"])
-                extra, single = trie.extra(ids, starts[:-1])
-                base = singles[ids]
-                # Every text has an end token, so none is empty.
-                sums = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [piece["row"], piece["doc_id"], piece["held_out"], pa.array(np.diff(starts)),
-                     sums((ids >= 0).astype(np.int64)), sums(base), sums(extra + np.where(single, base, 0.0))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
-
-    parts = encoded.select("row", "doc_id", "held_out", "ids").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
-    # Rare tokens are no hot keys; each document brings one row for each.
-    rare = (encoded.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / whole)).alias("rare_base"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known")))
-    more = F.coalesce("rare_base", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+    common = (counts.where(F.col("n") >= max(2.0, SHORT_SHARE * total)).select(F.col("word").cast("binary"), "n").toPandas()
+              .sort_values(["n", "word"], ascending=False))
+    numbers = docs.sparkSession.sparkContext.broadcast(Numbers(zip(map(bytes, common["word"]), range(len(common)))))
+    n_tries = 2 * total // trie_ngrams + 1
+    n_frequent = int((common["n"] > trie_ngrams // 4).sum())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, part = numbers.value.__getitem__, TaskContext.get().partitionId() << 32
+        for i, batch in enumerate(chain.from_iterable(pieces(b, size=BATCH_BYTES) for b in batches)):
+            ids = []
+            for text in batch["text"]:
+                words = (text.as_py() or b"").lower().split() + [END]
+                ids.append(np.fromiter(map(number, words), dtype=np.int64, count=len(words)))
+            sizes, ids = np.array([len(x) for x in ids]), np.concatenate(ids)
+            ngrams = Ngrams(ids, sizes, n_tries, n_frequent)
+            counts = ngrams.counts(np.repeat(batch["trains"].to_numpy(False), sizes))
+            rows = np.concatenate([ngrams.rows, counts[None]])[:, ngrams.order]
+            filled = np.flatnonzero(np.diff(ngrams.cuts))
+            packed = [pack_ngrams(rows[:, ngrams.cuts[k]:ngrams.cuts[k + 1]]) for k in filled]
+            # The batch itself goes along under a number of its own, below those of the tries.
+            words, at = np.unique(ids, return_inverse=True)
+            own = {"trie": -1 - (part | i), "batch": part | i, "content": pack(at[None]), "words": pack(words[None]), "docs": [
+                       {"doc_id": doc, "trains": kept, "size": size} for doc, kept, size in
+                       zip(batch["doc_id"].to_pylist(), batch["trains"].to_pylist(), sizes.tolist())]}
+            yield pa.RecordBatch.from_pylist(
+                [own, *({"trie": k, "batch": part | i, "content": x} for k, x in zip(filled.tolist(), packed))], schema)
+
+    def answer(table: pa.Table) -> pa.Table:
+        if table["trie"][0].as_py() < 0:
+            return table
+        found = answer_ngrams([unpack_ngrams(x.as_py()) for x in table["content"]])
+        return table.set_column(table.schema.get_field_index("content"), "content",
+                                pa.array([pack(x[None]) for x in found], pa.binary()))
+
+    def combine(table: pa.Table) -> pa.Table:
+        rows = {row["trie"]: row for row in table.to_pylist()}
+        own = rows.pop(min(rows))
+        sizes = np.array([doc["size"] for doc in own["docs"]])
+        ids = unpack(own["words"])[0][unpack(own["content"])[0]]
+        ngrams = Ngrams(ids, sizes, n_tries, n_frequent)
+        values = np.zeros(ngrams.first[-1], dtype=np.int64)
+        for k, row in rows.items():
+            values[ngrams.order[ngrams.cuts[k]:ngrams.cuts[k + 1]]] = unpack(row["content"])[0]
+        # Every text has an end token, so none is empty.
+        known, base, chance = (np.add.reduceat(x, np.cumsum(sizes) - sizes, dtype=kind) for x, kind in zip(
+            log_chances(ngrams, values, total, distinct), (np.int64, float, float)))
+        return pa.table({"doc_id": pa.array([doc["doc_id"] for doc in own["docs"]], pa.int64()),
+                         "held_out": [not doc["trains"] for doc in own["docs"]], "n_tokens": sizes, "n_known": known,
+                         "train_tokens": np.full(len(sizes), total), "base_score": base, "score": chance})
+
+    doc = pa.struct([("doc_id", pa.int64()), ("trains", pa.bool_()), ("size", pa.int64())])
+    schema = pa.schema([("trie", pa.int64()), ("batch", pa.int64()), ("content", pa.binary()), ("words", pa.binary()),
+                        ("docs", pa.list_(doc))])
+    sent = ("trie long, batch long, content binary, words binary, "
+            "docs array<struct<doc_id:long,trains:boolean,size:long>>")
+    return (docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), F.col("text").cast("binary"))
+            .mapInArrow(send, sent).groupBy("trie").applyInArrow(answer, sent).groupBy("batch").applyInArrow(
+        combine, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+                 "score double"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,20 +123,32 @@ def test_near_passages_need_play(spark):
     assert {r.exact for r in near.collect()} <= {False}
 
 
-def test_language_model_counts_and_trie(odd_docs, no_docs):
+def test_language_model_equals_plain_counts(odd_docs, no_docs):
     trains = F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True))
     tokens = lambda text: (text or "").encode().lower().split() + [b""]
-    counts = Counter(w for d in odd_docs.collect() if d.doc_id is None or d.doc_id % 5 != 1 for w in tokens(d.text))
-    total, whole = sum(counts.values()), sum(counts.values()) + 0.5 * (len(counts) + 1)
-    expected = sorted((len(tokens(d.text)), sum(w in counts for w in tokens(d.text)),
-                       round(sum(math.log10((counts[w] + 0.5) / whole) for w in tokens(d.text)), 3))
-                      for d in odd_docs.collect())
-    for share in (1e-6, 1e-3):  # with nearly all tokens in the trie, and with few
-        found = ngram_model.score_documents(odd_docs, trains, least_share=share).collect()
-        assert sorted((r.n_tokens, r.n_known, round(r.base_score, 3)) for r in found) == expected
+    counts = Counter(tuple(t[i - n:i]) for d in odd_docs.collect() if d.doc_id is None or d.doc_id % 5 != 1
+                     for t in [tokens(d.text)] for n in (1, 2, 3) for i in range(n, len(t) + 1))
+    singles = {gram: n for gram, n in counts.items() if len(gram) == 1}
+    total, whole = sum(singles.values()), sum(singles.values()) + 0.5 * (len(singles) + 1)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / whole
+        prior = ngram_model.PRIOR
+        return (counts[gram] + prior * chance(gram[1:])) / (counts[gram[:-1]] + prior)
+
+    expected = sorted((len(t), sum((w,) in singles for w in t), sum(math.log10(chance((w,))) for w in t),
+                       sum(math.log10(chance(tuple(t[max(i - 3, 0):i]))) for i in range(1, len(t) + 1)))
+                      for t in (tokens(d.text) for d in odd_docs.collect()))
+    for size in (1 << 21, 100):  # one trie, and many that share the successors of frequent words
+        found = ngram_model.score_documents(odd_docs, trains, trie_ngrams=size).collect()
         assert {r.train_tokens for r in found} == {total}
-        assert all(r.score <= 0 for r in found)
+        found = sorted((r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+        assert np.array(found) == pytest.approx(np.array(expected), rel=1e-3)
+        assert [r[2] for r in found] == pytest.approx([r[2] for r in expected], rel=1e-9)
     assert ngram_model.score_documents(no_docs, trains).count() == 0
+    untrained = ngram_model.score_documents(odd_docs, F.lit(False)).collect()
+    assert all(r.n_known == 0 and r.score == pytest.approx(0) for r in untrained)
 
 
 def test_elias_fano_gives_back_its_values():
