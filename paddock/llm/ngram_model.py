@@ -40,7 +40,7 @@ PRIOR = 4.0
 # Words with at least this share of all tokens get short numbers; all others are told by their hashes.
 SHORT_SHARE = 1e-6
 RARE = 1 << 61
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 # Different n-grams of all batches that one trie answers, about.
 TRIE_NGRAMS = 1 << 21
 STEPS = 1024
@@ -144,7 +144,7 @@ def unpack(content: bytes, n_columns: int = 1) -> np.ndarray:
 
 
 def pack_ngrams(ngrams: np.ndarray) -> bytes:
-    """A row for each word and one for counts; first words rise, so their differences take little room."""
+    """Sorted n-grams with counts in the last row; first words rise, so their steps take little room."""
     return pack(np.concatenate([np.diff(ngrams[:1], prepend=0), ngrams[1:]]))
 
 
@@ -168,13 +168,13 @@ class Ngrams:
         # In longer n-grams 32 bits of a hash are enough to tell rare words apart.
         short = np.where(words < RARE, words, 1 << 32 | words & 0xFFFFFFFF) + 1
         first_words = np.cumsum(sizes) - sizes
-        parts, rows, self.ends = [words[None] + 1], short[None], [at]
+        parts, rows, self.ends = [words[None] + 1], short[None], [at.astype(np.int32)]
         for _ in range(1, ORDER):
             before = np.roll(self.ends[-1], 1)
             before[first_words] = -1
             has = np.flatnonzero(before >= 0)
-            keys, found = np.unique(before[has] << 32 | at[has], return_inverse=True)
-            ends = np.full(len(ids), -1)
+            keys, found = np.unique(before[has].astype(np.int64) << 32 | at[has], return_inverse=True)
+            ends = np.full(len(ids), -1, dtype=np.int32)
             ends[has] = found
             self.ends.append(ends)
             rows = np.concatenate([rows[:, keys >> 32], short[None, keys & 0xFFFFFFFF]])
@@ -199,24 +199,27 @@ class Ngrams:
                                for ends, low, high in zip(self.ends, self.first, self.first[1:])])
 
 
-def answer_ngrams(asked: list[np.ndarray]) -> Iterator[np.ndarray]:
+def answer_ngrams(asked: list[np.ndarray]) -> list[np.ndarray]:
     """Build the trie of all n-grams that batches sent with their counts, and look up those of each batch.
 
     Single tokens get their count back, longer n-grams one more than the logarithm of theirs in steps, or 0.
     """
+    cuts = np.cumsum([x.shape[1] for x in asked])[:-1]
     ngrams = np.concatenate(asked, axis=1)
-    ngrams = ngrams[:, ngrams[-1] > 0]
-    ngrams = ngrams[:, np.lexsort(ngrams[-2::-1])]
-    first = np.flatnonzero(np.append(True, (ngrams[:-1, 1:] != ngrams[:-1, :-1]).any(axis=0))[:ngrams.shape[1]])
-    if not len(first):
-        yield from (np.zeros(x.shape[1], dtype=np.int64) for x in asked)
-        return
-    counts, ngrams = np.add.reduceat(ngrams[-1], first), ngrams[:-1, first]
-    single = ngrams[-2] == 0
-    trie = Trie(ngrams, np.where(single, counts, np.rint(STEPS * np.log2(counts)).astype(np.int64) + 1))
-    for x in asked:
-        leaves = np.concatenate([trie.find(x[:-1, i:i + (1 << 16)]) for i in range(0, x.shape[1], 1 << 16)])
-        yield np.where(leaves >= 0, trie.values[leaves], 0)
+    order = np.lexsort(ngrams[-2::-1])
+    ngrams = ngrams[:, order]
+    new = np.append(True, (ngrams[:-1, 1:] != ngrams[:-1, :-1]).any(axis=0))
+    counts, ngrams = np.add.reduceat(ngrams[-1], np.flatnonzero(new)), ngrams[:-1, new]
+    seen, found = counts > 0, np.zeros(len(counts), dtype=np.int64)
+    if seen.any():
+        trie = Trie(ngrams[:, seen], np.where(ngrams[-2, seen] == 0, counts[seen],
+                                              np.rint(STEPS * np.log2(counts[seen])).astype(np.int64) + 1))
+        for i in range(0, len(found), 1 << 16):
+            leaves = trie.find(ngrams[:, i:i + (1 << 16)])
+            found[i:i + (1 << 16)] = np.where(leaves >= 0, trie.values[leaves], 0)
+    answers = np.empty(len(order), dtype=np.int64)
+    answers[order] = found[np.cumsum(new) - 1]
+    return np.split(answers, cuts)
 
 
 def log_chances(ngrams: Ngrams, values: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, ...]:
@@ -249,39 +252,43 @@ def score_documents(docs: DataFrame, trains: Column, trie_ngrams: int = TRIE_NGR
     n_tries = 2 * total // trie_ngrams + 1
     n_frequent = int((common["n"] > trie_ngrams // 4).sum())
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
         number, part = numbers.value.__getitem__, TaskContext.get().partitionId() << 32
         for i, batch in enumerate(chain.from_iterable(pieces(b, size=BATCH_BYTES) for b in batches)):
             ids = []
             for text in batch["text"]:
                 words = (text.as_py() or b"").lower().split() + [END]
                 ids.append(np.fromiter(map(number, words), dtype=np.int64, count=len(words)))
-            sizes, ids = np.array([len(x) for x in ids]), np.concatenate(ids)
+            yield part | i, batch, np.concatenate(ids), np.array([len(x) for x in ids])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, batch, ids, sizes in encoded(batches):
             ngrams = Ngrams(ids, sizes, n_tries, n_frequent)
             counts = ngrams.counts(np.repeat(batch["trains"].to_numpy(False), sizes))
-            rows = np.concatenate([ngrams.rows, counts[None]])[:, ngrams.order]
-            filled = np.flatnonzero(np.diff(ngrams.cuts))
-            packed = [pack_ngrams(rows[:, ngrams.cuts[k]:ngrams.cuts[k + 1]]) for k in filled]
-            # The batch itself goes along under a number of its own, below those of the tries.
-            words, at = np.unique(ids, return_inverse=True)
-            own = {"trie": -1 - (part | i), "batch": part | i, "content": pack(at[None]), "words": pack(words[None]), "docs": [
-                       {"doc_id": doc, "trains": kept, "size": size} for doc, kept, size in
-                       zip(batch["doc_id"].to_pylist(), batch["trains"].to_pylist(), sizes.tolist())]}
-            yield pa.RecordBatch.from_pylist(
-                [own, *({"trie": k, "batch": part | i, "content": x} for k, x in zip(filled.tolist(), packed))], schema)
+            for trie in np.flatnonzero(np.diff(ngrams.cuts)).tolist():
+                mine = ngrams.order[ngrams.cuts[trie]:ngrams.cuts[trie + 1]]
+                packed = pack_ngrams(np.concatenate([ngrams.rows[:, mine], counts[None, mine]]))
+                yield pa.RecordBatch.from_pydict({"trie": [trie], "batch": [name], "content": [packed]})
 
     def answer(table: pa.Table) -> pa.Table:
-        if table["trie"][0].as_py() < 0:
-            return table
         found = answer_ngrams([unpack_ngrams(x.as_py()) for x in table["content"]])
-        return table.set_column(table.schema.get_field_index("content"), "content",
-                                pa.array([pack(x[None]) for x in found], pa.binary()))
+        return table.set_column(2, "content", pa.array([pack(x[None]) for x in found], pa.binary()))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches themselves, which wait for their answers."""
+        for name, batch, ids, sizes in encoded(batches):
+            words, at = np.unique(ids, return_inverse=True)
+            rows = [{"doc_id": doc, "trains": kept, "size": size} for doc, kept, size in
+                    zip(batch["doc_id"].to_pylist(), batch["trains"].to_pylist(), sizes.tolist())]
+            yield pa.RecordBatch.from_pylist([{
+                "trie": -1, "batch": name, "content": pack(at[None]), "words": pack(np.diff(words, prepend=0)[None]),
+                "docs": rows}], schema)
 
     def combine(table: pa.Table) -> pa.Table:
         rows = {row["trie"]: row for row in table.to_pylist()}
         own = rows.pop(min(rows))
         sizes = np.array([doc["size"] for doc in own["docs"]])
-        ids = unpack(own["words"])[0][unpack(own["content"])[0]]
+        ids = np.cumsum(unpack(own["words"])[0])[unpack(own["content"])[0]]
         ngrams = Ngrams(ids, sizes, n_tries, n_frequent)
         values = np.zeros(ngrams.first[-1], dtype=np.int64)
         for k, row in rows.items():
@@ -296,12 +303,13 @@ def score_documents(docs: DataFrame, trains: Column, trie_ngrams: int = TRIE_NGR
     doc = pa.struct([("doc_id", pa.int64()), ("trains", pa.bool_()), ("size", pa.int64())])
     schema = pa.schema([("trie", pa.int64()), ("batch", pa.int64()), ("content", pa.binary()), ("words", pa.binary()),
                         ("docs", pa.list_(doc))])
-    sent = ("trie long, batch long, content binary, words binary, "
-            "docs array<struct<doc_id:long,trains:boolean,size:long>>")
-    return (docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), F.col("text").cast("binary"))
-            .mapInArrow(send, sent).groupBy("trie").applyInArrow(answer, sent).groupBy("batch").applyInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), F.col("text").cast("binary"))
+    asked = "trie long, batch long, content binary"
+    answers = texts.mapInArrow(ask, asked).groupBy("trie").applyInArrow(answer, asked)
+    waiting = texts.mapInArrow(keep, f"{asked}, words binary, docs array<struct<doc_id:long,trains:boolean,size:long>>")
+    return waiting.unionByName(answers, allowMissingColumns=True).groupBy("batch").applyInArrow(
         combine, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-                 "score double"))
+                 "score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
