@@ -31,7 +31,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from xxhash import xxh64_intdigest
 
 from .common import read_table, small_side, staged, text_hash
@@ -42,6 +42,8 @@ APART = 12
 FUNCTIONS = 4
 WORDS_AT_ONCE = 1 << 17
 CACHED_WORDS = 300_000
+# Share of windows read to find frequent signatures.
+SAMPLE = 0.01
 FACTORS = np.random.default_rng(5).integers(1 << 62, size=SHINGLE + FUNCTIONS, dtype=np.uint64) * 2 + 1
 
 
@@ -208,11 +210,18 @@ def longest_rising(values: np.ndarray) -> np.ndarray:
     """Places of the longest strictly rising subsequence."""
     if (np.diff(values) > 0).all():
         return np.arange(len(values))
-    ends, places, before = [], [], []
-    for k, value in enumerate(values.tolist()):
-        at = bisect_left(ends, value)
-        before.append(places[at - 1] if at else -1)
-        ends[at:at + 1], places[at:at + 1] = [value], [k]
+    # The part before the first fall is rising as it stands.
+    rising = int(np.argmax(np.diff(values) <= 0)) + 1
+    ends, places, before = values[:rising].tolist(), list(range(rising)), list(range(-1, rising - 1))
+    for k, value in enumerate(values[rising:].tolist(), rising):
+        if value > ends[-1]:
+            before.append(places[-1])
+            ends.append(value)
+            places.append(k)
+        else:
+            at = bisect_left(ends, value)
+            before.append(places[at - 1] if at else -1)
+            ends[at], places[at] = value, k
     kept = [places[-1]]
     while before[kept[-1]] >= 0:
         kept.append(before[kept[-1]])
@@ -264,12 +273,30 @@ def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tupl
     return found
 
 
+def frequent_signatures(windows: DataFrame) -> DataFrame:
+    """Signatures that make up over a ten-thousandth of a sample of the windows: fewer than ten thousand.
+
+    They only decide how a signature's windows are brought together, not what comes out.
+    """
+    drawn = staged(windows.select("signature").sample(SAMPLE, seed=1).groupBy("signature").count(), "drawn")
+    total = drawn.agg(F.sum("count")).first()[0] or 0
+    return drawn.where(F.col("count") > max(total / 10_000, 20)).select("signature")
+
+
 def same_signature(windows: DataFrame) -> DataFrame:
-    """Windows with the one that stands for their signature: tie, source, and both places as one seed."""
-    groups = windows.groupBy("signature").agg(F.min(F.struct("tie", "at")).alias("rep"), F.max("tie").alias("other"))
-    groups = staged(groups.where(F.col("rep.tie") != F.col("other")).select("signature", "rep"), "groups")
+    """Windows with the one that stands for their signature: tie, source, and both places as one seed.
+
+    Most signatures occur once, so windows are shuffled a single time and compared where
+    they meet.  Windows of frequent signatures stay where they are and get their
+    representative sent, so no task has to take all of them.
+    """
+    first = F.min(F.struct("tie", "at"))
+    frequent = F.broadcast(frequent_signatures(windows))
+    rare = windows.join(frequent, "signature", "left_anti").withColumn("rep", first.over(Window.partitionBy("signature")))
+    often = windows.join(frequent, "signature", "left_semi")
+    often = often.join(F.broadcast(often.groupBy("signature").agg(first.alias("rep"))), "signature")
     seed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("rep.at")
-    return (windows.join(small_side(groups), "signature").where(F.col("tie") != F.col("rep.tie"))
+    return (rare.unionByName(often).where(F.col("tie") != F.col("rep.tie"))
             .select("signature", "tie", "at", F.col("rep.tie").alias("source"), seed.alias("seed")))
 
 
