@@ -228,6 +228,20 @@ def longest_rising(values: np.ndarray) -> np.ndarray:
     return np.array(kept[::-1])
 
 
+def near_seed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which equal shingles may lie in one passage with the seed; ``a`` and ``b`` are their distances from it.
+
+    A passage has at most a quarter as many unequal shingles as equal ones, so its shift
+    cannot change by more.
+    """
+    fits, shift = np.flatnonzero(np.sign(a) == np.sign(b)), abs(a - b)
+    while True:
+        close = fits[4 * shift[fits] <= len(fits)]
+        if len(close) == len(fits):
+            return fits
+        fits = close
+
+
 def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tuple[int, int, int, int, float]]:
     """Start and words in ``a``, the same in ``b``, and share of equal shingles of each common passage.
 
@@ -255,7 +269,7 @@ def matches(a: Shingles, b: Shingles, seeds: np.ndarray, least: int) -> set[tupl
             right = b.order[np.minimum(after, high[several] - 1)]
             left = b.order[np.maximum(after - 1, low[several])]
             places[several] = np.where(abs(left - wanted) < abs(right - wanted), left, right)
-        fits = np.flatnonzero(np.sign(common - at) == np.sign(places - source_at))
+        fits = near_seed(common - at, places - source_at)
         fits = fits[longest_rising(places[fits])]
         ours, theirs = common[fits], places[fits]
         held = np.minimum(np.searchsorted(ours, seeds[:, 0]), len(ours) - 1)
@@ -286,17 +300,17 @@ def frequent_signatures(windows: DataFrame) -> DataFrame:
 def same_signature(windows: DataFrame) -> DataFrame:
     """Windows with the one that stands for their signature: tie, source, and both places as one seed.
 
-    Most signatures occur once, so windows are shuffled a single time and compared where
-    they meet.  Windows of frequent signatures stay where they are and get their
-    representative sent, so no task has to take all of them.
+    Windows are shuffled a single time and compared where they meet.  Those of frequent
+    signatures get their representative sent beforehand and are spread over all tasks.
     """
     first = F.min(F.struct("tie", "at"))
-    frequent = F.broadcast(frequent_signatures(windows))
-    rare = windows.join(frequent, "signature", "left_anti").withColumn("rep", first.over(Window.partitionBy("signature")))
-    often = windows.join(frequent, "signature", "left_semi")
-    often = often.join(F.broadcast(often.groupBy("signature").agg(first.alias("rep"))), "signature")
+    known = windows.join(F.broadcast(frequent_signatures(windows)), "signature", "left_semi")
+    known = known.groupBy("signature").agg(first.alias("known"))
+    apart = F.when(F.col("known").isNotNull(), F.hash("tie", "at"))
+    meeting = first.over(Window.partitionBy("signature", apart))
     seed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("rep.at")
-    return (rare.unionByName(often).where(F.col("tie") != F.col("rep.tie"))
+    return (windows.join(F.broadcast(known), "signature", "left").withColumn("rep", F.coalesce("known", meeting))
+            .where(F.col("tie") != F.col("rep.tie"))
             .select("signature", "tie", "at", F.col("rep.tie").alias("source"), seed.alias("seed")))
 
 
