@@ -88,3 +88,24 @@ def test_emptied_partitions_are_dropped_and_others_keep_their_files(spark):
     assert sorted(r["id"] for r in spark.table("deletes.t").collect()) == [1, 2, 6]
     assert {f for f in before if f.startswith("part=0")} <= files() and not os.path.exists(f"{folder}/part=1")
     drop_database(spark, "deletes")
+
+
+def test_published_analyses_replace_those_of_an_earlier_run(spark, stored):
+    store, _ = stored
+    create_database(spark, "analyses", work_dir(spark, "analyses"))
+    spark.sql("CREATE TABLE analyses.other USING parquet AS SELECT 1 AS x")
+    first = layers.publish_analyses(spark, store, "analyses").collect()
+    assert layers.publish_analyses(spark, store, "analyses").collect() == first
+    assert {t.name for t in spark.catalog.listTables("analyses") if not t.isTemporary} == {*layers.ANALYSES, "other"}
+    assert {r["table_name"]: r["rows"] for r in first}["pit_stop_summary"] == (
+        store.read("pit_stops").select("race_id", "driver_id").distinct().count())
+    drop_database(spark, "analyses")
+
+
+def test_drift_matches_equal_rows_one_to_one(spark):
+    schema = "race_year int, name string, points int, created_date string"
+    stored = [(2000, "a", 1, "x"), (2000, "a", 1, "x"), (2000, None, 2, "x"), (2001, "b", 1, "x"), (None, "c", 1, "x")]
+    rebuilt = [(2000, "a", 1, "y"), (2000, None, 2, "y"), (2000, "d", 1, "y"), (2001, "b", 1, "y"), (None, "c", None, "y")]
+    got = layers.drift(spark.createDataFrame(stored, schema), spark.createDataFrame(rebuilt, schema))
+    assert sorted(map(tuple, got.collect()), key=str) == [(2000, 3, 3, 1, 1), (None, 1, 1, 1, 1)]
+    assert layers.drift(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).isEmpty()
