@@ -16,8 +16,9 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Tokens are whatever stands between ASCII blanks.
 TOKEN = r"[^\x20\x09-\x0D]+"
 
-# A table of at most this many rows may be sent to every task.
+# A table of at most this many rows, and this many bytes written as text, may be sent to every task.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def lower_ascii(text: Column) -> Column:
@@ -48,12 +49,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a staged table for broadcast if it has at most ``most`` rows.
+def small_side(table: DataFrame, most: int = BROADCAST_ROWS, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a staged table for broadcast if it has at most ``most`` rows and ``most_bytes`` bytes.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
-    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
+    if table.limit(most + 1).count() > most:
+        return table
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= most_bytes else table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -95,8 +95,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         F.collect_set(F.struct("phrase", "start")).alias("found"))
         .withColumnsRenamed({"doc_id": "found_id", "tie": "found_tie"}), "candidates")
 
-    texts = docs.select("doc_id", text_hash(F.col("text")).alias("tie"), "text").join(
-        small_side(candidates), F.expr("doc_id <=> found_id and tie = found_tie"))
+    # Only keys are sent to every task: the phrases to confirm grow with the documents, and
+    # meet the texts of the documents that are left.
+    same = F.expr("doc_id <=> found_id and tie = found_tie")
+    texts = (docs.select("doc_id", text_hash(F.col("text")).alias("tie"), "text")
+             .join(small_side(candidates.select("found_id", "found_tie")), same, "left_semi").join(candidates, same))
     checked = texts.select("doc_id", "tie", "found", words_of(F.col("text")).alias("words")).select(
         "doc_id", "tie", F.explode(F.transform("found", lambda c: F.struct(
             c["phrase"].alias("phrase"), c["start"].alias("start"),

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import (decontamination, language_id, license_rules, license_scan, ngram_model,
+from paddock.llm import (common, decontamination, language_id, license_rules, license_scan, ngram_model,
                          repeated_passages, simhash_groups, source_mix, token_files, toxicity, vector_search)
 
 
@@ -115,6 +115,13 @@ def test_benchmark_words_are_covered_exactly(spark, odd_docs, no_docs):
     assert clean.count() == sum(hit == 0 for _, _, hit, _ in expected)
 
 
+def test_tables_of_few_but_long_rows_are_not_sent_to_every_task(spark):
+    table = spark.range(20).select(F.expr("repeat('x', 1000)").alias("text"))
+    assert common.small_side(table, most_bytes=10_000) is table
+    assert common.small_side(table, most=10) is table
+    assert common.small_side(table) is not table
+
+
 def test_near_passages_need_play(spark):
     docs = spark.createDataFrame([(1, "alpha beta and gamma delta"), (2, "filler")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "alpha beta gamma delta")], "item_id long, text string")
