@@ -3,8 +3,8 @@
 Each drivers delivery is a load and therefore a version: version 0 adopts the first
 load, every later one records the rows that left and arrived.  Rows that have left are
 appended to a table of closed rows, whose files never change; current rows stand in a
-table of their own.  A new version so reads one delivery and the current rows, however
-long the history is.
+table of their own.  New versions so read their deliveries and the current rows, however
+long the history is; a backlog of deliveries is recorded in one pass.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import history as H
@@ -61,25 +61,34 @@ class DriversHistory:
 
     def commit(self, state: DataFrame, committed_at: str, operation: str) -> int:
         """Record ``state``, the whole table, as the next version."""
-        return self._record(self.open_rows(), state, None, committed_at, operation)
-
-    def commit_listing(self, listed: DataFrame, committed_at: str) -> int:
-        """Record a delivery as the next version: its rows replace those of the drivers it lists."""
-        ids = stage(listed.select("driver_id").distinct(), self.spark, None, "listed-drivers")
-        current = self.open_rows()
-        return self._record(current.join(ids, "driver_id", "left_semi"), listed,
-                            current.join(ids, "driver_id", "left_anti"), committed_at, "REPLACE")
-
-    def _record(self, current: DataFrame, state: DataFrame, others: DataFrame | None, committed_at: str,
-                operation: str) -> int:
         version = self.last_version() + 1
-        stays, leaves, arrives = H.row_changes(current, state)
-        nxt = stays.unionByName(arrives.withColumn("valid_from", F.lit(version)))
+        stays, leaves, arrives = H.row_changes(self.open_rows(), state)
         write_table(leaves.withColumn("valid_to", F.lit(version)), self.closed_path, "append")
-        self._replace_open(nxt if others is None else nxt.unionByName(others))
+        self._replace_open(stays.unionByName(arrives.withColumn("valid_from", F.lit(version))))
         write_table(H.versions_table(self.spark, [(version, committed_at, operation)]), self.versions_path, "append")
         return version
 
+    def commit_listings(self, listed: DataFrame, dates: list[str]) -> int:
+        """Record deliveries, oldest first and newer than all before, as one version each.
+
+        A delivery's rows replace those of the drivers it lists.  ``listed`` holds the rows
+        of all these deliveries, so each is read once, however many versions they make.
+        """
+        if not dates:
+            return self.last_version()
+        first = self.last_version() + 1
+        commits = [(first + i, f"{date} 00:00:00", "REPLACE") for i, date in enumerate(dates)]
+        numbers = self.spark.createDataFrame([(date, first + i) for i, date in enumerate(dates)],
+                                             "file_date string, valid_from int")
+        rows = self.open_rows().unionByName(listed.join(F.broadcast(numbers), "file_date"))
+        # Newest first, so a row sees the later listings of its driver; the last of them ends it.
+        later = Window.partitionBy("driver_id").orderBy(F.desc("valid_from")).rangeBetween(Window.unboundedPreceding, -1)
+        spans = stage(rows.withColumn("valid_to", F.min("valid_from").over(later)), self.spark, None, "drivers-spans")
+        write_table(spans.where("valid_to is not null"), self.closed_path, "append")
+        self._replace_open(spans.where("valid_to is null"))
+        write_table(H.versions_table(self.spark, commits), self.versions_path, "append")
+        return commits[-1][0]
+
     def _replace_open(self, rows: DataFrame) -> None:
         # A fresh folder: the plan reads the rows it replaces.
         self.open_path = work_dir(self.spark, "drivers-open")
@@ -100,14 +109,14 @@ def build_drivers_history(spark: SparkSession, feeds: FeedTables,
     raw = feeds.raw("drivers")
     dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
 
-    def listed(date: str) -> DataFrame:
-        rows = latest_dimension_rows(raw.where(F.col("file_date") == date), FEEDS["drivers"])
-        return shape_dimension(rows, FEEDS["drivers"], load_time_value(None, date), source).select(*DRIVER_COLUMNS)
+    def shaped(rows: DataFrame) -> DataFrame:
+        return shape_dimension(rows, FEEDS["drivers"], load_time_value(None, dates[0]), source).select(*DRIVER_COLUMNS)
 
     hist = DriversHistory(spark, work_dir(spark, "drivers-history"))
-    hist.start(listed(dates[0]), f"{dates[0]} 00:00:00")
-    for date in dates[1:]:
-        hist.commit_listing(listed(date), f"{date} 00:00:00")
+    hist.start(shaped(latest_dimension_rows(raw.where(F.col("file_date") == dates[0]), FEEDS["drivers"])),
+               f"{dates[0]} 00:00:00")
+    later = raw.where((F.col("file_date") > dates[0]) & F.col("driverId").isNotNull()).distinct()
+    hist.commit_listings(shaped(later), dates[1:])
     return hist
 
 

@@ -39,6 +39,32 @@ def test_recorded_history_equals_listing_versions(spark, odd, hist):
           expected.select(*DH.DRIVER_COLUMNS, "valid_from", "valid_to"))
 
 
+def test_backlog_of_listings_equals_one_by_one(spark):
+    def row(driver, number, date):
+        return driver, "ref", number, "C", "A B", None, "X", "feed", date
+
+    schema = ("driver_id long, driver_ref string, number int, code string, name string, dob date, "
+              "nationality string, data_source string, file_date string")
+    first = spark.createDataFrame([row(1, 1, "d0"), row(2, 2, "d0"), row(2, 2, "d0")], schema)
+    listed = spark.createDataFrame([row(1, 5, "d1"), row(1, 6, "d1"), row(3, 3, "d1"), row(1, 5, "d3"), row(3, None, "d3")],
+                                   schema)
+    dates = {"d1": "2021-01-02", "d2": "2021-01-09", "d3": "2021-01-16"}
+    listed = listed.replace(dates, subset="file_date")
+    stored = []
+    for backlogs in ([list(dates.values())], [[d] for d in dates.values()]):
+        hist = DH.DriversHistory(spark, DH.work_dir(spark, "backlog"))
+        hist.start(first, "2021-01-01 00:00:00")
+        for backlog in backlogs:
+            hist.commit_listings(listed.where(F.col("file_date").isin(backlog)), backlog)
+        stored.append(hist)
+    _same(stored[0].history(), stored[1].history())
+    _same(stored[0].versions(), stored[1].versions())
+    spans = [(r.driver_id, r.number, r.valid_from, r.valid_to) for r in stored[0].history().collect()]
+    assert sorted(spans, key=repr) == sorted([
+        (1, 1, 0, 1), (1, 5, 1, 3), (1, 6, 1, 3), (1, 5, 3, None), (2, 2, 0, None), (2, 2, 0, None), (3, 3, 1, 3),
+        (3, None, 3, None)], key=repr)
+
+
 def test_every_version_reads_as_its_load(spark, odd, hist):
     raw = FeedTables(spark, odd).raw("drivers")
     dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
