@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.processed import fact_state, load_time_value, processed_columns
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
-from paddock.sources.tables import (RACE_RANGE_COLUMN, overwrite_partitions, race_range, read_table,
+from paddock.sources.tables import (RACE_RANGE_COLUMN, gathered, overwrite_partitions, race_range, read_table,
                                     stage, touched_values)
 
 RESULT_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position",
@@ -62,7 +62,8 @@ class DeliveryUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(
-            batch.withColumns({RACE_RANGE_COLUMN: race_range("raceId"), "batch_id": F.lit(batch_id)}),
+            gathered(batch.withColumns({RACE_RANGE_COLUMN: race_range("raceId"), "batch_id": F.lit(batch_id)}),
+                     RACE_RANGE_COLUMN),
             self.landing, ["batch_id", RACE_RANGE_COLUMN])
         landed = read_table(self.spark, self.landing)
         if landed is None:
@@ -82,7 +83,7 @@ class DeliveryUpserter:
             totals = state.groupBy(RACE_RANGE_COLUMN, *PARTIAL_KEY).agg(
                 F.sum(F.col("points").cast("double")).alias("points"),
                 F.count_if(F.col("position") == 1).alias("wins"))
-            overwrite_partitions(totals, self.partials_path, RACE_RANGE_COLUMN)
+            overwrite_partitions(gathered(totals, RACE_RANGE_COLUMN), self.partials_path, RACE_RANGE_COLUMN)
 
     def results(self) -> DataFrame | None:
         stored = read_table(self.spark, self.results_path)

@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from paddock.session import work_dir
 from paddock.sources import feeds, tables as T
@@ -56,3 +57,11 @@ def test_views_are_seen_by_their_own_sessions(spark, name):
     assert rows(other.table(f"{name}_p")) == [(1,), (2,)]
     spark.sql(f"DROP VIEW {name}_p")
     T.drop_table(spark, f"{name}_base")
+
+
+def test_partitions_have_few_files_however_many_tasks_write(spark):
+    path = work_dir(spark, "laid-out")
+    numbers = spark.range(0, 4000, 1, 8).withColumn("part", F.col("id") % 5)
+    T.write_table(numbers, path, partition_by="part")
+    assert len(spark.read.parquet(path).inputFiles()) == 5
+    assert rows(spark.read.parquet(path)) == rows(numbers)
