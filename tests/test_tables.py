@@ -65,3 +65,17 @@ def test_partitions_have_few_files_however_many_tasks_write(spark):
     T.write_table(numbers, path, partition_by="part")
     assert len(spark.read.parquet(path).inputFiles()) == 5
     assert rows(spark.read.parquet(path)) == rows(numbers)
+
+
+@pytest.mark.parametrize("feed", ["qualifying", "lap_times"])
+def test_deliveries_have_few_files_however_many_tasks_write(spark, feed):
+    spec = feeds.FEEDS[feed]
+    names = spec.schema.fieldNames()
+    delivered = spark.range(0, 4000, 1, 8).select(
+        *[F.when(F.lit(c in ("raceId", "driverId", spec.first_column)), F.col("id")).cast(spec.schema[c].dataType).alias(c)
+          for c in names], F.concat(F.lit("2021-03-2"), F.col("id") % 4).alias("file_date"))
+    path = work_dir(spark, feed)
+    feeds.write_delivered(delivered, path, spec, **({"races_per_document": 500} if feed == "qualifying" else {}))
+    read = feeds.read_delivered(spark, path, spec).withColumn("file_date", F.col("file_date").cast("string"))
+    assert len(read.inputFiles()) <= 12
+    assert rows(read) == rows(delivered)
