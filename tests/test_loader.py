@@ -47,6 +47,14 @@ def test_stored_load_equals_computed_state(spark, tiny, delivered, feed):
     _same(stored, processed_layer(spark, tiny).table(feed))
 
 
+def test_a_feed_loads_without_the_files_of_other_feeds(spark, tiny):
+    root, landed = tempfile.mkdtemp(prefix="paddock-only-"), FeedTables(spark, tiny)
+    write_delivered(landed.raw("races"), f"{root}/races", FEEDS["races"])
+    stored = loader.ingest_feed(spark, FeedTables(spark, root, delivered=True), tempfile.mkdtemp(), "races",
+                                as_of=landed.last_delivery())
+    _same(stored, processed_layer(spark, tiny).races())
+
+
 def test_one_by_one_equals_compacted(spark, delivered):
     a = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results", batch=1)
     b = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results")
