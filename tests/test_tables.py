@@ -79,3 +79,7 @@ def test_deliveries_have_few_files_however_many_tasks_write(spark, feed):
     read = feeds.read_delivered(spark, path, spec).withColumn("file_date", F.col("file_date").cast("string"))
     assert len(read.inputFiles()) <= 12
     assert rows(read) == rows(delivered)
+
+
+def test_partitions_hold_thousands_of_races(spark):
+    assert spark.range(4000).select(T.race_range("id")).distinct().count() == 1
