@@ -29,14 +29,18 @@ from paddock.sources.tables import (RACE_RANGE_COLUMN, gathered, overwrite_parti
 RESULT_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position",
                          "points", "file_date")
 PARTIAL_KEY = ("race_id", "driver_id")
+BATCH_SIZE = 1 << 30
 
 
-def results_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """The delivered results files as a stream, oldest files first."""
+def results_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The delivered results files as a stream, oldest files first.
+
+    A batch takes files up to ``BATCH_SIZE`` bytes unless their number is given: every batch
+    renews the race ranges it touches, so hundreds of small deliveries share one.
+    """
     spec = FEEDS["results"]
-    return (spark.readStream.schema(spec.with_file_date())
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .json(feed_dir))
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(spec.with_file_date()).option(*limit).json(feed_dir)
 
 
 @dataclass
@@ -95,7 +99,7 @@ class DeliveryUpserter:
 
 
 def run_results_upsert(spark: SparkSession, feed_dir: str, root: str, checkpoint: str,
-                       max_files_per_trigger: int = 8, season_points: bool = False,
+                       max_files_per_trigger: int | None = None, season_points: bool = False,
                        stop_after_batches: int | None = None) -> DeliveryUpserter:
     """Run the upsert stream until the source is drained (or ``stop_after_batches``).
 

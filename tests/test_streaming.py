@@ -52,6 +52,15 @@ def test_results_upsert_stream_survives_a_restart(spark, tiny, raw_root):
     _same(season, batch)
 
 
+def test_small_deliveries_share_a_batch(spark, tiny):
+    root = tempfile.mkdtemp(prefix="paddock-weekly-")
+    weekly = FeedTables(spark, tiny).raw("results").withColumn(
+        "file_date", F.date_add(F.lit("2021-03-21"), (F.col("raceId") % 20 * 7).cast("int")).cast("string"))
+    write_delivered(weekly, f"{root}/raw", FEEDS["results"])
+    handler = results.run_results_upsert(spark, f"{root}/raw", root, f"{root}/_checkpoint")
+    assert spark.read.parquet(handler.landing).select("batch_id").distinct().count() == 1
+
+
 def test_live_positions_stream(spark, tiny, raw_root):
     root = tempfile.mkdtemp(prefix="paddock-laps-")
     table, ckpt = f"{root}/positions", f"{root}/_checkpoint"
