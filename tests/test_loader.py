@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import loader
-from paddock.plans.processed import FeedTables, processed_layer
+from paddock.plans.processed import FeedTables, processed_layer, validated_fact_rows
 from paddock.sources.feeds import FEEDS, write_delivered
 from tests.conftest import data_root
 
@@ -55,6 +55,12 @@ def test_a_feed_loads_without_the_files_of_other_feeds(spark, tiny):
     _same(stored, processed_layer(spark, tiny).races())
 
 
+def test_a_delivery_is_checked_and_loaded_from_one_shuffle(spark, delivered):
+    accepted, _ = validated_fact_rows(delivered.raw("lap_times"), FEEDS["lap_times"])
+    accepted.collect()  # what is reused is decided while the plan runs
+    assert "ReusedExchange" in accepted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_by_one_equals_compacted(spark, delivered):
     a = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results", batch=1)
     b = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results")
