@@ -11,6 +11,7 @@ from paddock.plans import layers
 from paddock.plans import presentation as P
 from paddock.plans.processed import FeedTables, ProcessedLayer
 from paddock.session import work_dir
+from paddock.sources import tables
 from paddock.sources.feeds import FEEDS
 from paddock.sources.tables import create_database, delete_from_table, drop_database
 from tests.conftest import data_root
@@ -75,6 +76,20 @@ def test_withdrawn_delivery_never_came(spark, odd_dir, stored):
         assert same(store.read(feed), ProcessedLayer(store.feeds, dates[-1]).table(feed)), feed
 
 
+def test_rows_left_by_a_withdrawal_are_staged_once(spark, stored, monkeypatch):
+    store, dates = stored
+    date = sorted(r[0] for r in store.feeds.raw("results").select("file_date").distinct().collect())[1]
+    staged, stage = [], layers.stage
+    record = lambda df, spark, partition_by, name: staged.append(name) or stage(df, spark, partition_by, name)
+    monkeypatch.setattr(layers, "stage", record)
+    monkeypatch.setattr(tables, "stage", record)
+    layers._withdraw_from(store, "results", date)
+    monkeypatch.undo()
+    assert staged == ["gone-results", "back-results", "left-results"]
+    store.load([date], feeds=("results",))
+    assert same(store.read("results"), ProcessedLayer(store.feeds, dates[-1]).results())
+
+
 def test_emptied_partitions_are_dropped_and_others_keep_their_files(spark):
     location = work_dir(spark, "deletes")
     create_database(spark, "deletes", location)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import loader
-from paddock.plans.processed import FeedTables, processed_layer, validated_fact_rows
+from paddock.plans.processed import FeedTables, latest_fact_rows, processed_layer, validated_fact_rows
 from paddock.sources.feeds import FEEDS, write_delivered
 from tests.conftest import data_root
 
@@ -61,6 +61,19 @@ def test_a_delivery_is_checked_and_loaded_from_one_shuffle(spark, delivered):
     assert "ReusedExchange" in accepted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_differing_rows_of_a_key_reject_a_delivery_and_copies_do_not(spark):
+    rows = [(1, 1, 1, 5, None, None, "2021-03-21"), (1, 1, 1, 5, None, None, "2021-03-21"),
+            (1, 1, 1, None, None, 5, "2021-03-28"), (1, 1, 1, 5, None, None, "2021-03-28")]
+    raw = spark.createDataFrame(rows, FEEDS["lap_times"].with_file_date())
+    accepted, rejected = validated_fact_rows(raw, FEEDS["lap_times"])
+    assert [r["file_date"] for r in rejected.collect()] == ["2021-03-28"]
+    assert [tuple(r) for r in accepted.collect()] == [rows[0]]
+    latest = latest_fact_rows(raw, FEEDS["lap_times"])
+    assert [tuple(r) for r in latest.collect()] == [rows[0]]
+    # Keys are grouped, then the rejected dates; whole rows never are.
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+
+
 def test_one_by_one_equals_compacted(spark, delivered):
     a = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results", batch=1)
     b = loader.ingest_feed(spark, delivered, tempfile.mkdtemp(), "results")
