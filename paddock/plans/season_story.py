@@ -10,6 +10,7 @@ from paddock.plans.analysis import NEUTRALISED_LAPS_SQL, neutralised_laps
 from paddock.plans.processed import (LAP_TIMES_STATE_SQL, PIT_STOPS_STATE_SQL, RACES_STATE_SQL, RESULTS_STATE_SQL,
                                      undated_layer)
 from paddock.plans.race_analysis import CAR, dated_results, stop_laps
+from paddock.sources.tables import stage
 
 # The delivery that holds all races up to its date; later ones come each Sunday.
 HISTORY_DELIVERY = "2021-03-21"
@@ -121,7 +122,9 @@ def title_deciders_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def pit_stop_cost_report(spark: SparkSession, folder: str) -> DataFrame:
     layer = undated_layer(spark, folder)
-    return pit_stop_cost(layer.lap_times(), layer.pit_stops(), layer.races())
+    # Laps are read for usual laps, stops and safety cars; stored once, they are not checked anew for each.
+    laps = stage(layer.lap_times().select(*CAR, "lap", "milliseconds"), spark, None, "laps")
+    return pit_stop_cost(laps, layer.pit_stops(), layer.races())
 
 
 def race_results_as_raced_report(spark: SparkSession, folder: str) -> DataFrame:

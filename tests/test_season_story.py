@@ -24,6 +24,12 @@ def test_job_matches_reference_sql(spark, job, sql, tables):
     assert_same_rows(job(spark, folder), duck_for(folder).execute(sql).df())
 
 
+def test_laps_are_checked_once_for_pit_stop_costs(spark):
+    costs = S.pit_stop_cost_report(spark, os.path.join(data_root(), "sf0.001"))
+    plan = costs._jdf.queryExecution().toString()
+    assert "pit_stops.parquet" in plan and "lap_times.parquet" not in plan
+
+
 def test_a_title_is_decided_once_nobody_can_catch_up(spark):
     # Driver 1 leads by 20 after race 2, with 10 points left; in the second season it stays open to the end.
     results = [(1, 1, 1, 10.0), (1, 2, 2, 0.0), (2, 1, 1, 10.0), (2, 2, 2, None), (3, 2, 1, 10.0),
