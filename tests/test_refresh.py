@@ -66,6 +66,24 @@ def test_refresh_calculated_race_results(spark, odd_dir, replay):
     assert got_rows == want_rows
 
 
+def test_backlogs_share_what_deliveries_write(spark, monkeypatch):
+    from paddock.plans import presentation_store as PS
+    from paddock.plans.processed import FeedTables
+    from paddock.session import work_dir
+
+    folder, calls = os.path.join(data_root(), "sf0.001"), []
+    writes = refresh.race_results_writes
+    monkeypatch.setattr(refresh, "race_results_writes", lambda layer: calls.append(layer.as_of) or writes(layer))
+    dates = sorted(r[0] for r in FeedTables(spark, folder).delivery_dates().collect())
+    store = PS.refresh_presentation(spark, FeedTables(spark, folder), work_dir(spark, "shared"), dates,
+                                    f"{dates[-1]} 00:00:00", tables=("race_results",))
+    assert len(dates) > 1 and calls == [dates[-1]]
+    monkeypatch.undo()
+    want = refresh.race_results_refresh(spark, folder, load_time=f"{dates[-1]} 00:00:00")
+    got = store.read("race_results")
+    assert got.exceptAll(want.select(*got.columns)).isEmpty() and want.select(*got.columns).exceptAll(got).isEmpty()
+
+
 def test_stored_refresh_in_backlogs_equals_one_plan(spark, odd_dir):
     import tempfile
 
