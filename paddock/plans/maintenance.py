@@ -19,7 +19,7 @@ from paddock.plans.processed import (FeedTables, dimension_state, fact_state, lo
 from paddock.session import work_dir
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
 from paddock.sources.tables import (RACE_RANGE_COLUMN, align_to, create_database,
-                                    create_table_if_missing, delete_from_table, race_range, read_table,
+                                    create_table_if_missing, delete_from_table, gathered, race_range, read_table,
                                     read_table_or_empty, rewrite_partitions, touched_values,
                                     write_table)
 
@@ -112,8 +112,8 @@ def delete_lower_finishes(spark: SparkSession, folder: str) -> DataFrame:
     state = fact_state(feeds.raw("results"), FEEDS["results"], last, load_time_value(None, last))
     database = f"processed_{uuid.uuid4().hex[:12]}"
     create_database(spark, database, work_dir(spark, database))
-    state.withColumn(RACE_RANGE_COLUMN, race_range("race_id")).write.partitionBy(RACE_RANGE_COLUMN).saveAsTable(
-        f"{database}.results")
+    laid_out = gathered(state.withColumn(RACE_RANGE_COLUMN, race_range("race_id")), RACE_RANGE_COLUMN)
+    laid_out.write.partitionBy(RACE_RANGE_COLUMN).saveAsTable(f"{database}.results")
     delete_from_table(spark, f"{database}.results", F.col("position") > 10, RACE_RANGE_COLUMN)
     return spark.table(f"{database}.results").select(*RESULT_BRIEF)
 
