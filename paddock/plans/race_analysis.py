@@ -160,18 +160,19 @@ def race_gap_trace(laps: DataFrame) -> DataFrame:
 def race_feed_reconciliation(results: DataFrame, laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Cars whose results, lap times and pit stops contradict each other.
 
-    Each feed brings what it knows of a car; cars that only one of them has count too.
+    Each feed brings what it knows of a car; cars that only one of them has count too.  Laps
+    are the largest feed and are gone through once: a car keeps the numbers of the laps it
+    drove, which are as many as a race has, and its stops are looked up among them.
     """
-    def known(df: DataFrame, **values) -> DataFrame:
-        columns = {"result_laps": F.lit(None).cast("int"), "lap_rows": F.lit(0), "stray_stops": F.lit(0)} | values
-        return df.select(*CAR, *[column.alias(name) for name, column in columns.items()])
-
-    stray = stops.where("lap is not null").join(laps.select(*CAR, "lap"), [*CAR, "lap"], "left_anti")
-    cars = (known(results, result_laps=F.col("laps")).unionByName(known(laps, lap_rows=F.lit(1)))
-            .unionByName(known(stops)).unionByName(known(stray, stray_stops=F.lit(1)))
-            .groupBy(*CAR).agg(F.max("result_laps").alias("result_laps"), F.sum("lap_rows").alias("lap_rows"),
-                               F.sum("stray_stops").alias("stray_stops")))
-    return cars.join(laps.select("race_id").distinct(), "race_id", "left_semi").where(
+    finished = results.groupBy(*CAR).agg(F.max("laps").alias("result_laps"))
+    driven = laps.groupBy(*CAR).agg(F.count("*").alias("lap_rows"), F.collect_list("lap").alias("driven"))
+    halted = stops.groupBy(*CAR).agg(F.collect_list("lap").alias("stopped"))
+    stray = F.filter("stopped", lambda lap: ~F.array_contains(F.coalesce("driven", F.array().cast("array<int>")), lap))
+    timed = F.max("lap_rows").over(Window.partitionBy("race_id"))
+    cars = driven.join(finished, list(CAR), "full").join(halted, list(CAR), "full").withColumn("_timed", timed)
+    return cars.where("_timed is not null").select(
+        *CAR, "result_laps", F.coalesce("lap_rows", F.lit(0)).cast("bigint").alias("lap_rows"),
+        F.when(F.col("stopped").isNull(), 0).otherwise(F.size(stray)).cast("bigint").alias("stray_stops")).where(
         F.col("result_laps").isNull() | (F.col("result_laps") != F.col("lap_rows")) | (F.col("stray_stops") > 0))
 
 

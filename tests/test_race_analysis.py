@@ -106,6 +106,16 @@ def test_feeds_that_contradict_each_other(spark):
         (1, 2, 2, 1, 0), (1, 3, None, 1, 0), (1, 4, 1, 1, 1), (1, 5, None, 0, 1)]
 
 
+def test_feeds_are_reconciled_in_one_pass_over_laps(spark):
+    laps = spark.range(1, 41).selectExpr("1L race_id", "id % 4 driver_id", "cast(id as int) lap")
+    results = spark.createDataFrame([(1, 1, driver, 1, 1, 0.0, 10) for driver in range(4)], RESULTS)
+    # Two stops of one car on a lap that another car drove are two stray stops.
+    stops = spark.createDataFrame([(1, 1, "1", 2), (1, 1, "2", 2), (1, 2, "1", 2)], STOPS)
+    got = R.race_feed_reconciliation(results, laps, stops)
+    assert found(got, "race_id", "driver_id", "result_laps", "lap_rows", "stray_stops") == [(1, 1, 10, 10, 2)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (1, 41") == 1
+
+
 def test_overtakes_leave_out_cars_that_stop(odd_layer):
     laps, stops = odd_layer.lap_times().collect(), odd_layer.pit_stops().collect()
     at = {(r.race_id, r.driver_id, r.lap): r.position for r in laps if r.position is not None}
